@@ -1,0 +1,37 @@
+"""Tables declared in Spark's catalog, whose column types Spark enforces on insert."""
+
+from collections.abc import Mapping
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
+
+from epistats import schemas
+from epistats.sinks.warehouse import quoted
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def replace_declared_table(
+    rows: DataFrame, namespace: str, name: str, columns: Mapping[str, str], path: str
+) -> DataFrame:
+    """Declare ``namespace.name`` if need be, replace its rows and return it.
+
+    The rows are inserted into a twin in a new folder under ``path``, and the table is then
+    pointed at that folder, so readers never see it half loaded.
+    """
+    spark, load = rows.sparkSession, uuid4().hex
+    table, twin = quoted(namespace, name), quoted(namespace, f"{name}_{load}")
+    folder = _literal(f"{path}/{load}")
+    definition = f"({schemas.ddl(columns)}) USING parquet LOCATION {folder}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)} LOCATION {_literal(path)}")
+    spark.sql(f"CREATE TABLE {twin} {definition}")
+    try:
+        rows.select(*columns).write.insertInto(twin)
+    finally:
+        # The twin is an external table: dropping it leaves its files in place.
+        spark.sql(f"DROP TABLE {twin}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {folder}")
+    return spark.table(table)
