@@ -78,26 +78,37 @@ def waves(
 
 
 def continent_month_totals(rates: DataFrame) -> DataFrame:
-    """Total each indicator by continent and month, by either, and overall."""
-    per_country = (
+    """Total each indicator by continent and month, by either, and overall.
+
+    Each country is totalled at all four levels in one task. Counting those totals then counts the
+    distinct countries, without the large shuffle that a distinct count under a cube needs.
+    """
+    levels = F.expr("""
+        stack(4,
+            'continent_month', continent, month,
+            'continent', continent, NULL,
+            'month', NULL, month,
+            'all', NULL, NULL
+        ) AS (level, continent, month)
+    """)
+    cell, total = ["level", "indicator", "continent", "month"], F.sum("count").alias("count")
+    return (
         weekly.series(rates)
-        .withColumns({"continent": strip_to_null("continent"), "month": F.trunc("date", "month")})
+        .select(
+            *SERIES,
+            strip_to_null("continent").alias("continent"),
+            F.trunc("date", "month").alias("month"),
+            F.col("weekly_count").alias("count"),
+        )
+        .repartition("country_code")
         .groupBy(*SERIES, "continent", "month")
-        .agg(F.sum("weekly_count").alias("count"))
-    )
-    levels = {
-        "continent_month": ["indicator", "continent", "month"],
-        "continent": ["indicator", "continent"],
-        "month": ["indicator", "month"],
-        "all": ["indicator"],
-    }
-    grouping = levels["continent_month"]
-    totals = per_country.groupingSets(list(levels.values()), *grouping).agg(
-        F.lit(list(levels))[F.grouping_id()].alias("level"),
-        F.sum("count").alias("total_count"),
-        F.count_distinct("country_code").alias("countries"),
+        .agg(total)
+        .select(*SERIES, "count", levels)
+        .groupBy("country_code", *cell)
+        .agg(total)
+        .groupBy(*cell)
+        .agg(F.sum("count").alias("total_count"), F.count("*").alias("countries"))
     )
-    return totals.select("level", *grouping, "total_count", "countries")
 
 
 def weekly_leaders(rates: DataFrame, count: int = 3) -> DataFrame:

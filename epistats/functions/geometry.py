@@ -12,40 +12,36 @@ def following_vertices(ring: Column) -> Column:
     return F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
 
 
-def ring_moments(ring: Column) -> Column:
-    """Give a ring's ``area`` and first moments ``x`` and ``y``, whichever way it runs.
+def ring_moments(ring: str) -> Column:
+    """Give the ``area`` and first moments ``x`` and ``y`` of a named ring, whichever way it runs.
 
     The ring is cut into triangles that share its first vertex, which keeps small shapes far from
     the origin accurate. ``scale`` is the size of the terms that were summed to get the area, so
     that callers can tell a true area from floating-point residue.
     """
-    origin = F.get(ring, 0)
-
-    def add_triangle(total: Column, vertex: Column) -> Column:
-        x, y = vertex[0] - origin[0], vertex[1] - origin[1]
-        forward, backward = total.last_x * y, x * total.last_y
-        area = (forward - backward) / 2
-        return F.struct(
-            (total.area + area).alias("area"),
-            (total.x + area * (total.last_x + x) / 3).alias("x"),
-            (total.y + area * (total.last_y + y) / 3).alias("y"),
-            (total.scale + F.abs(forward)).alias("scale"),
-            x.alias("last_x"),
-            y.alias("last_y"),
+    x0, y0 = f"get(`{ring}`, 0)[0]", f"get(`{ring}`, 0)[1]"
+    x, y = f"(vertex[0] - {x0})", f"(vertex[1] - {y0})"
+    triangle = f"(sums.last_x * {y} - {x} * sums.last_y) / 2"
+    return F.expr(f"""
+        aggregate(
+            `{ring}`,
+            struct(0D AS area, 0D AS x, 0D AS y, 0D AS scale, 0D AS last_x, 0D AS last_y),
+            (sums, vertex) -> struct(
+                sums.area + {triangle} AS area,
+                sums.x + {triangle} * (sums.last_x + {x}) / 3 AS x,
+                sums.y + {triangle} * (sums.last_y + {y}) / 3 AS y,
+                sums.scale + abs(sums.last_x * {y}) AS scale,
+                {x} AS last_x,
+                {y} AS last_y
+            ),
+            sums -> struct(
+                abs(sums.area) AS area,
+                sign(sums.area) * (sums.x + sums.area * {x0}) AS x,
+                sign(sums.area) * (sums.y + sums.area * {y0}) AS y,
+                sums.scale AS scale
+            )
         )
-
-    def from_origin(total: Column) -> Column:
-        direction = F.signum(total.area)
-        return F.struct(
-            F.abs(total.area).alias("area"),
-            (direction * (total.x + total.area * origin[0])).alias("x"),
-            (direction * (total.y + total.area * origin[1])).alias("y"),
-            total.scale.alias("scale"),
-        )
-
-    sums = ("area", "x", "y", "scale", "last_x", "last_y")
-    nothing = F.struct(*(F.lit(0.0).alias(name) for name in sums))
-    return F.aggregate(ring, nothing, add_triangle, from_origin)
+    """)
 
 
 def unit_vector(longitude: Column, latitude: Column) -> Column:

@@ -1,13 +1,13 @@
 """Numbers read from untrusted text, and ratios. A bad value gives null, never an error."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from epistats.functions.text import strip
-
 INTEGER = r"\A-?[0-9]+\z"
 DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
-DECIMAL_WITH_COMMA_OR_POINT = r"\A-?[0-9]+([.,][0-9]+)?\z"
+PADDED_DECIMAL = r"\A\p{IsWhite_Space}*(-?[0-9]+([.,][0-9]+)?)\p{IsWhite_Space}*\z"
 
 
 def parse_integer(text: Column) -> Column:
@@ -27,21 +27,25 @@ def parse_whole_part(text: Column) -> Column:
 
 def parse_decimal_comma(text: Column | str) -> Column:
     """Read a possibly padded number whose decimal mark is a comma or a point."""
-    bare = strip(text)
-    number = F.replace(bare, F.lit(","), F.lit(".")).try_cast("double")
-    return F.when(bare.rlike(DECIMAL_WITH_COMMA_OR_POINT), number)
+    number = F.regexp_extract(text, PADDED_DECIMAL, 1)
+    return F.replace(number, F.lit(","), F.lit(".")).try_cast("double")
+
+
+def _from_variant(value: Column, kind: str, parse_text: Callable[[Column], Column]) -> Column:
+    held = F.schema_of_variant(value)
+    return F.when(~held.isin("STRING", "BOOLEAN"), value.try_cast(kind)).when(
+        held == "STRING", parse_text(value.cast("string"))
+    )
 
 
 def json_number(value: Column) -> Column:
     """Read a variant that holds a JSON number, or a plain decimal number in quotes."""
-    is_plain = value.cast("string").rlike(DECIMAL)
-    has_exponent = F.schema_of_variant(value) == "DOUBLE"
-    return F.when(is_plain | has_exponent, value.try_cast("double"))
+    return _from_variant(value, "double", parse_decimal)
 
 
 def json_whole_part(value: Column) -> Column:
     """Read a variant as :func:`json_number` does, truncated toward zero."""
-    return F.coalesce(parse_whole_part(value.cast("string")), json_number(value).try_cast("bigint"))
+    return _from_variant(value, "bigint", parse_whole_part)
 
 
 def whole_count(name: str) -> Column:

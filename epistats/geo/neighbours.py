@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epistats.functions.geometry import following_vertices, z_order
+from epistats.operators.joins import join_exploded
 from epistats.operators.nearest import nearest_neighbours
 from epistats.plans.centroids import country_points
 from epistats.schemas import UNCODED_SHAPE
@@ -36,9 +37,10 @@ def borders(shapes: DataFrame) -> DataFrame:
     close together next to each other.
     """
     segments = _segments(shapes)
-    shared = segments.join(segments.withColumnRenamed("country_code", "neighbour_code"), SEGMENT)
+    theirs = segments.withColumnRenamed("country_code", "neighbour_code")
     return (
-        shared.where(F.col("country_code") != F.col("neighbour_code"))
+        join_exploded(segments, theirs, SEGMENT)
+        .where(F.col("country_code") != F.col("neighbour_code"))
         .groupBy("country_code", "neighbour_code")
         .agg(
             F.count("*").alias("shared_segments"),

@@ -8,6 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LOGISTIC_TOLERANCE = 1e-3
+
 
 def _labelled(examples: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
     vector = array_to_vector(F.array(*features))
@@ -42,5 +44,5 @@ def fit_logistic(
     labelled = _labelled(examples, features, label)
     if (constant := _constant_answer(labelled)) is not None:
         return constant
-    model = LogisticRegression(regParam=penalty, tol=1e-4).fit(labelled)
+    model = LogisticRegression(regParam=penalty, tol=LOGISTIC_TOLERANCE).fit(labelled)
     return 1 / (1 + F.exp(-_weighted_sum(model, features)))

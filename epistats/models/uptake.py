@@ -1,5 +1,7 @@
 """Where each country's vaccination campaign is heading."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -16,11 +18,15 @@ TARGET_SHARE = 0.7
 MIN_WEEKS = 6
 HORIZON_DAYS = 3650
 
-# The search covers campaigns that take from a month to some years, and narrows in on the best.
-GROWTH_PER_DAY = (0.004, 0.25)
-GRID_POINTS = 17
-ZOOMS = 9
-ZOOM_FACTOR = 0.5
+# Campaigns may take from a month to some years; the fit starts from a typical pace.
+SLOWEST_GROWTH, TYPICAL_GROWTH, FASTEST_GROWTH = 0.004, 0.03, 0.25
+REWEIGHTINGS = 4
+STEPS_PER_WEIGHTING = 10
+
+CURVES = (
+    "country_code string, weeks int, last_day double, share double, "
+    "ceiling double, growth double, midpoint double, error double"
+)
 
 ship_with_tasks(__name__)
 
@@ -45,30 +51,50 @@ def weekly_shares(
     )
 
 
-def _fit_curve(weeks: pd.DataFrame) -> pd.DataFrame:
-    """Fit ``ceiling / (1 + exp(-growth * (day - midpoint)))`` to one country's weekly shares.
+def _logistic(curves: np.ndarray, day: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give each curve's values on its days, and their slopes in ceiling, growth and midpoint."""
+    ceiling, growth, midpoint = curves.T[:, :, None]
+    shape = (1 + np.tanh(growth * (day - midpoint) / 2)) / 2
+    bend = ceiling * shape * (1 - shape)
+    return ceiling * shape, np.stack([shape, bend * (day - midpoint), -bend * growth], axis=1)
+
 
-    For a given growth and midpoint the best ceiling has a closed form, so only those two are
-    searched. Weeks far off the curve lose weight as the search narrows.
+def _fit(day: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fit one logistic curve per row by Levenberg-Marquardt; give the curves and their mean error.
+
+    Weeks far off a curve lose weight, and a ceiling lies between what is attained and everybody.
     """
-    weeks = weeks.sort_values("day")
-    day, share = weeks["day"].to_numpy(), weeks["share"].to_numpy()
-    slowest, fastest = np.log(GROWTH_PER_DAY)
-    centre = np.array([(slowest + fastest) / 2, day[-1]])
-    reach = np.array([(fastest - slowest) / 2, day[-1] - day[0] + 90])
-    grid = np.mgrid[-1 : 1 : GRID_POINTS * 1j, -1 : 1 : GRID_POINTS * 1j].reshape(2, -1).T
-    weight, attained = np.ones(len(day)), np.median(share[-3:])
-    for _ in range(ZOOMS):
-        tried = centre + grid * reach
-        shape = (1 + np.tanh(np.exp(tried[:, :1]) * (day - tried[:, 1:]) / 2)) / 2
-        ceiling = np.clip(shape @ (weight * share) / (shape**2 @ weight + 1e-300), attained, 1)
-        residual = ceiling[:, None] * shape - share
-        best = np.argmin(residual**2 @ weight)
-        miss = np.abs(residual[best])
-        weight = 1 / (1 + (miss / (5 * np.median(miss) + 1e-9)) ** 2)
-        centre, reach = tried[best], reach * ZOOM_FACTOR
-    observed = (weeks["country_code"].iat[0], len(day), day[-1], share[-1])
-    return pd.DataFrame([(*observed, ceiling[best], np.exp(centre[0]), centre[1], miss.mean())])
+    attained = np.median(share[:, -3:], axis=1)
+    halfway = day[np.arange(len(day)), (share < attained[:, None] / 2).sum(axis=1)]
+    curves = np.column_stack([attained, np.full(len(day), TYPICAL_GROWTH), halfway])
+    lowest = np.column_stack(np.broadcast_arrays(attained, SLOWEST_GROWTH, halfway - HORIZON_DAYS))
+    highest = np.column_stack(np.broadcast_arrays(1, FASTEST_GROWTH, halfway + HORIZON_DAYS))
+    weight = np.ones_like(share)
+    for _ in range(REWEIGHTINGS):
+        damping = np.full((len(day), 1, 1), 0.01)
+        for _ in range(STEPS_PER_WEIGHTING):
+            value, slopes = _logistic(curves, day)
+            weighted = slopes * weight[:, None]
+            normal = (weighted @ slopes.mT) * (1 + damping * np.eye(3)) + 1e-30 * np.eye(3)
+            step = np.linalg.solve(normal, weighted @ (share - value)[:, :, None])[:, :, 0]
+            tried = np.clip(curves + step, lowest, highest)
+            gain = (share - value) ** 2 - (share - _logistic(tried, day)[0]) ** 2
+            better = (weight * gain).sum(axis=1) > 0
+            curves[better] = tried[better]
+            damping *= np.where(better, 0.25, 4)[:, None, None]
+        miss = np.abs(share - _logistic(curves, day)[0])
+        weight = 1 / (1 + (miss / (5 * np.median(miss, axis=1, keepdims=True) + 1e-9)) ** 2)
+    return curves, miss.mean(axis=1)
+
+
+def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fit all countries of a batch that have equally many weeks as one array."""
+    for batch in batches:
+        for weeks, countries in batch.groupby(batch["days"].map(len)):
+            day, share = np.stack(countries["days"]), np.stack(countries["shares"])
+            curves, error = _fit(day, share)
+            observed = countries["country_code"], weeks, day[:, -1], share[:, -1]
+            yield pd.DataFrame(dict(enumerate([*observed, *curves.T, error])))
 
 
 def _as_date(day: Column) -> Column:
@@ -82,11 +108,10 @@ def project(shares: DataFrame, target: float = TARGET_SHARE) -> DataFrame:
     ``reached``, ``on_course`` or ``falls_short``; ``too_early`` before the campaign's fastest day,
     when the ceiling is only a guess; or ``too_few_weeks``, in which case nothing is projected.
     """
-    fits = shares.groupBy("country_code").applyInPandas(
-        _fit_curve,
-        "country_code string, weeks int, last_day double, share double, "
-        "ceiling double, growth double, midpoint double, error double",
-    )
+    # A country has one share per calendar week, which bounds its list.
+    weeks = F.sort_array(F.collect_list(F.struct("day", "share")))
+    series = shares.groupBy("country_code").agg(weeks.day.alias("days"), weeks.share.alias("shares"))
+    fits = series.mapInPandas(_fit_batches, CURVES)
     ceiling, midpoint, last_day = F.col("ceiling"), F.col("midpoint"), F.col("last_day")
     crossing = midpoint - F.log(ceiling / target - 1) / F.col("growth")
     target_day = F.when(crossing <= last_day + HORIZON_DAYS, crossing)

@@ -18,13 +18,24 @@ def lookup(
     There is no broadcast hint: Spark broadcasts the table while it is small and shuffles it beyond
     that. Adaptive execution then splits a hot key over many tasks, but only if both sides come
     straight from a shuffle, which a table just aggregated on the same key would not. A null-safe
-    comparison shuffles on a key of its own, so it is used even where nulls must not match.
+    comparison shuffles on a key of its own, so the first key column always gets one.
     """
     if not match_nulls:
         table = table.dropna(subset=list(key))
     theirs = {name: f"_lookup_{name}" for name in key}
-    matches = [F.equal_null(name, other) for name, other in theirs.items()]
-    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+    matches = " AND ".join(
+        f"`{name}` {'<=>' if match_nulls or name == key[0] else '='} `{other}`"
+        for name, other in theirs.items()
+    )
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(matches), how).drop(*theirs.values())
+
+
+def join_exploded(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Inner-join rows that were multiplied by ``explode``, never broadcasting either side.
+
+    Spark's size estimates ignore such growth, so it could take a huge side for a small one.
+    """
+    return left.join(right.hint("merge"), list(key))
 
 
 def trailing_join(

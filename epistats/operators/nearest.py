@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistats.functions.geometry import chord, great_circle_km, unit_vector, z_order
+from epistats.operators.joins import join_exploded
 from epistats.operators.keys import top_per_key
 from epistats.operators.ranking import with_position
 from epistats.runtime import materialize
@@ -67,7 +68,7 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     )
 
     in_reach = (F.col("id") != F.col("neighbour")) & (chord(point, other) <= radius)
-    pairs = probes.join(filed, ["size", *AXES]).where(in_reach)
+    pairs = join_exploded(probes, filed, ["size", *AXES]).where(in_reach)
     measured = pairs.select("id", "neighbour", great_circle_km(point, other).alias("distance_km"))
     nearest = top_per_key(measured, ["id"], [F.round("distance_km", KM_DECIMALS), "neighbour"], count)
     return nearest.select("id", "place", "neighbour", "distance_km")

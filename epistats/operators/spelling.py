@@ -9,6 +9,7 @@ text, and common wording doesn't pull many texts together.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epistats.operators.joins import join_exploded
 from epistats.operators.keys import first_per_key
 
 MAX_EDITS = 2
@@ -44,7 +45,8 @@ def _meet_on_remainders(wanted: DataFrame, offered: DataFrame, max_length: int)
         .groupBy("key", "first_place", "second_place")
         .agg(F.min(F.struct("name", "form")).alias("offer"))
     )
-    return _remainders(wanted, max_length).join(offers, "key").select("name", "form", "offer")
+    probes = _remainders(wanted, max_length)
+    return join_exploded(probes, offers, ["key"]).select("name", "form", "offer")
 
 
 def _meet_on_thirds(wanted: DataFrame, offered: DataFrame, min_length: int) -> DataFrame:
@@ -62,7 +64,7 @@ def _meet_on_thirds(wanted: DataFrame, offered: DataFrame, min_length: int) -> D
         .select("*", numbers.alias("number"), steps.alias("growth"), steps.alias("shift"))
         .withColumn("key", _third(length + F.col("growth"), number, F.col("shift")))
     )
-    return probes.join(offers, "key").select("name", "form", "offer")
+    return join_exploded(probes, offers, ["key"]).select("name", "form", "offer")
 
 
 def closest_spelling(
@@ -76,7 +78,7 @@ def closest_spelling(
     candidates = _meet_on_remainders(wanted, offered, long_above).union(
         _meet_on_thirds(wanted, offered, long_above + 1)
     )
-    measured = candidates.select(
+    measured = candidates.distinct().select(
         "name",
         F.col("offer.name").alias("match"),
         F.levenshtein("form", "offer.form", MAX_EDITS).alias("distance"),

@@ -70,6 +70,16 @@ def file_batch(records: DataFrame, run_time: datetime) -> DataFrame:
     return stamped(newest, run_time).select(*schemas.RATES, "fetched_at", "file_id")
 
 
+def with_row_ids(rates: DataFrame) -> DataFrame:
+    """Give every row of a warehouse's rates table the ``row_id`` that audits and trends order by.
+
+    Rows from the feed have none. They get a negative one, and so come before the imported rows.
+    """
+    from_feed = F.xxhash64(F.to_json(F.struct(*schemas.RATES_KEY))).bitwiseOR(-(2**63))
+    row_id = F.coalesce("row_id", from_feed) if "row_id" in rates.columns else from_feed
+    return rates.withColumn("row_id", row_id).select(*schemas.STORED_RATES)
+
+
 def with_reporter(rows: DataFrame) -> DataFrame:
     """Identify who a row is about by its code or, failing that, its name.
 

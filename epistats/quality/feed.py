@@ -12,8 +12,8 @@ from epistats.runtime import materialize
 from epistats.schemas import COUNTS, INDICATORS
 from epistats.sources.json_documents import explode_objects
 
-# A JSON value's type, by the character that it starts with; anything else starts a number.
-JSON_TYPES = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+# The JSON type for the first letters of each variant type; all the others are numbers.
+JSON_TYPES = {"STR": "string", "OBJ": "object", "ARR": "array", "BOO": "boolean", "VOI": "null"}
 
 
 def faults(feed: DataFrame) -> DataFrame:
@@ -35,15 +35,18 @@ def faults(feed: DataFrame) -> DataFrame:
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """Count each delivery's keys by JSON type, marking the combinations never seen before."""
-    entries = explode_objects(files, "map<string, variant>").select(
-        "fetched_at", "file_id", "record", F.posexplode("record").alias("place", "field", "value")
+    keys = F.map_keys("record")
+    entries = (
+        explode_objects(files, "map<string, variant>")
+        .withColumn("repeats_a_key", F.size(F.array_distinct(keys)) < F.size(keys))
+        .select("*", F.posexplode("record").alias("place", "field", "value"))
     )
-    once_per_object = F.array_position(F.map_keys("record"), F.col("field")) == F.col("place") + 1
+    is_repeat = F.col("repeats_a_key") & (F.array_position(keys, F.col("field")) <= F.col("place"))
     types = F.map_from_arrays(F.lit(list(JSON_TYPES)), F.lit(list(JSON_TYPES.values())))
-    json_type = F.coalesce(types[F.left(F.to_json("value"), F.lit(1))], F.lit("number"))
+    json_type = F.coalesce(types[F.substring(F.schema_of_variant("value"), 1, 3)], F.lit("number"))
     first_seen = F.min("fetched_at").over(Window.partitionBy("field", "json_type"))
     return (
-        entries.where(once_per_object)
+        entries.where(~is_repeat)
         .groupBy("fetched_at", "field", json_type.alias("json_type"))
         .agg(F.count("*").alias("records"), F.count_distinct("file_id").alias("files"))
         .withColumn("is_new", F.col("fetched_at") == first_seen)

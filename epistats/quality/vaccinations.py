@@ -74,7 +74,7 @@ def outliers(
         F.trunc("date", "month").alias("month"),
     )
     is_uneven = (F.count("*") >= min_reports) & (F.max(doses) > factor * F.min(doses))
-    uneven = positive.groupBy(*group).agg(is_uneven.alias("uneven")).where("uneven")
+    uneven = materialize(positive.groupBy(*group).agg(is_uneven.alias("uneven")).where("uneven"))
     suspects = materialize(lookup(positive, uneven, group, "left_semi"))
     judged = lookup(suspects, exact_median(suspects, group, "doses", "median_doses"), group, "inner")
     return judged.where(doses > factor * F.col("median_doses")).drop("month")

@@ -75,12 +75,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:
-    """Deal a file scan out to all cores if it has fewer splits than there are cores.
+    """Deal a file scan out to all cores if its splits would leave half of them idle.
 
     Meant for well-compressed inputs with much work per row. Large inputs aren't shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
+    if scan.rdd.getNumPartitions() * 2 > cores:
         return scan
     return scan.repartition(cores, unique_column)
 

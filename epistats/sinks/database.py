@@ -124,9 +124,11 @@ class Database:
             "batchsize": str(ROWS_PER_INSERT),
             "createTableColumnTypes": f"{ROW_KEY} VARCHAR({ROW_KEY_DIGITS})",
         }
+        # Rows stored in the order of their key make indexing and merging sequential.
+        ordered = rows.repartition(self.connections, ROW_KEY).sortWithinPartitions(ROW_KEY)
         for _ in range(STAGING_ATTEMPTS):
             sent = Observation()
-            counted = rows.repartition(self.connections, ROW_KEY).observe(sent, F.count("*").alias("rows"))
+            counted = ordered.observe(sent, F.count("*").alias("rows"))
             counted.write.jdbc(self.url, staging, "overwrite", {**options, **self.properties})
             with self._transaction() as connection:
                 found = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {staging}")

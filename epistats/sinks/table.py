@@ -8,6 +8,7 @@ at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from epistats import files, schemas
 from epistats.operators.keys import first_per_key, require_key
 
+logger = logging.getLogger(__name__)
+
 MAX_PATCHES = 16
 MAX_PATCH_SHARE = 0.5
 
@@ -128,7 +131,8 @@ class Table:
         version = self.version()
         if version.patches:
             raise ValueError(f"{self.path} has patches, which only Table.read applies")
-        return f"{self.path}/data/{{{','.join(version.folders)}}}"
+        names = ",".join(version.folders)
+        return f"{self.path}/data/" + (names if len(version.folders) == 1 else f"{{{names}}}")
 
     def _takes_patch(self, current: Version, key: list[str], count: int) -> bool:
         return (
@@ -171,6 +175,7 @@ class Table:
         version = replace(changed, number=changed.number + 1)
         name = f"{self.path}/versions/{version.number:010d}.json"
         files.publish_text(self.spark, name, json.dumps(asdict(version)))
+        logger.info("Published %s: %d rows, %d patched", name, version.rows, version.patch_rows)
         if self._on_commit:
             self._on_commit(self)
         return self

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistats import files, schemas
+from epistats.functions.dates import wall_clock
 from epistats.runtime import spread
 from epistats.sources import downloads, rates_feed
 
@@ -18,16 +20,20 @@ class Inputs:
     """Reads each input from ``root`` with its declared schema.
 
     An input is the Parquet table ``NAME.parquet`` or, failing that, the folder ``NAME`` of files
-    as they were downloaded. ``files_per_batch`` bounds how much a stream takes in at a time.
+    as they were downloaded. ``files_per_batch`` bounds how much a stream takes in at a time, and
+    ``delivered_after`` lets a batch refresh skip deliveries that it has already applied.
     """
 
     spark: SparkSession
     root: str
     files_per_batch: int = FILES_PER_BATCH
+    delivered_after: datetime | None = None
 
     def rates_files(self) -> DataFrame:
         """Landed JSON documents of the weekly feed. Those fetched together form a delivery."""
         documents = self._read("rates_files", schemas.LANDED_DOCUMENTS, downloads.documents)
+        if self.delivered_after:
+            documents = documents.where(F.col("fetched_at") > wall_clock(self.delivered_after))
         return spread(documents, "file_id")
 
     def feed_records(self) -> DataFrame:
@@ -66,8 +72,9 @@ class Inputs:
         return self._read("iso_codes", schemas.ISO_CODES)
 
     def rates_files_stream(self) -> DataFrame:
-        """:meth:`rates_files` as a stream of newly landed files."""
-        return self._read("rates_files", schemas.LANDED_DOCUMENTS, downloads.documents, stream=True)
+        """:meth:`rates_files` as a stream, dealt out to all cores as a batch may be one file."""
+        landed = self._read("rates_files", schemas.LANDED_DOCUMENTS, downloads.documents, stream=True)
+        return landed.repartition(self.spark.sparkContext.defaultParallelism, "file_id")
 
     def vaccinations_stream(self) -> DataFrame:
         """:meth:`vaccinations` as a stream of newly landed Parquet files."""

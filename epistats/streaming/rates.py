@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epistats import schemas
 from epistats.operators.keys import fill_missing, first_per_key
 from epistats.plans import history, rates, weekly, wide
-from epistats.runtime import cached, concurrently, materialize, spread
+from epistats.runtime import cached, concurrently, materialize
 from epistats.sinks.table import Table
 from epistats.sinks.warehouse import Warehouse
 from epistats.sources import rates_feed
@@ -42,7 +42,7 @@ def _upsert_as_files_land(
     """Upsert what ``prepare`` makes of each batch's dated records, and quarantine the others."""
 
     def apply(landed: DataFrame, batch_name: str) -> None:
-        with cached(rates_feed.parse_feed(spread(landed, "file_id"))) as feed:
+        with cached(rates_feed.parse_feed(landed)) as feed:
             quarantine.append(rates_feed.rejects(feed), batch_name)
             batch = prepare(rates_feed.dated_records(feed))
             table.upsert(_newer_than_stored(batch, table), schemas.RATES_KEY)

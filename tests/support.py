@@ -4,7 +4,8 @@ import io
 import json
 import math
 import zipfile
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,3 +72,22 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         if ours != theirs and not (len(ours) == len(theirs) and all(map(_same, ours, theirs))):
             assert ours == theirs
     assert len(actual) == len(expected)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
