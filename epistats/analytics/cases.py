@@ -118,3 +118,22 @@ def weekly_leaders(rates: DataFrame, count: int = 3) -> DataFrame:
     order = [F.desc("rate_14_day"), "country_code"]
     leaders = top_per_key(ranked, ["continent", "date"], order, count)
     return leaders.select("continent", "date", "place", "country_code", "rate_14_day")
+
+
+def repaired_totals(rates: DataFrame) -> DataFrame:
+    """Give each series a cumulative count that never falls, and the weekly counts that go with it.
+
+    A fall means that earlier figures were too high, so they are lowered to the corrected total. A
+    total of 0 or less stands for an unknown one, and the last known total is kept.
+    """
+    stated = F.when(F.col("cumulative_count") > 0, F.col("cumulative_count"))
+    from_the_end = Window.partitionBy(*SERIES).orderBy(F.desc("date"))
+    total = F.col("repaired_cumulative_count")
+    return (
+        weekly.series(rates)
+        .select(*SERIES_WEEK, "weekly_count", "cumulative_count")
+        .withColumn("lowered", F.when(stated.isNotNull(), F.min(stated).over(from_the_end)))
+        .withColumn("repaired_cumulative_count", F.zeroifnull(F.max("lowered").over(in_time())))
+        .withColumn("repaired_weekly_count", total - F.lag(total, 1, 0).over(in_time()))
+        .drop("lowered")
+    )

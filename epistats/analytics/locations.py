@@ -33,9 +33,11 @@ def gapless_persons(reports: DataFrame) -> DataFrame:
         .groupBy("location_key", F.col("date").alias("reported_on"))
         .agg(F.max(VACCINATED).alias(VACCINATED))
     )
-    next_report = F.lead("reported_on").over(Window.partitionBy("location_key").orderBy("reported_on"))
+    in_time = Window.partitionBy("location_key").orderBy("reported_on")
+    next_report = F.lead("reported_on").over(in_time)
     spans = daily.withColumn("until", F.coalesce(F.date_sub(next_report, 1), "reported_on"))
-    days = spans.withColumn("age", F.explode(F.sequence(F.lit(0), F.datediff("until", "reported_on"))))
+    ages = F.sequence(F.lit(0), F.datediff("until", "reported_on"))
+    days = spans.withColumn("age", F.explode(ages))
     return days.select(
         "location_key",
         F.date_add("reported_on", "age").alias("date"),

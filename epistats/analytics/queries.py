@@ -18,6 +18,11 @@ def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.growth(Inputs(spark, data_dir).rates_stored())
 
 
+def repair_cumulative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread downward corrections back over earlier weeks, so that no total ever falls."""
+    return cases.repaired_totals(Inputs(spark, data_dir).rates_stored())
+
+
 def case_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put cases and deaths side by side, with deaths as a percentage of cases."""
     return cases.fatality(Inputs(spark, data_dir).rates_stored())

@@ -26,7 +26,7 @@ FREQUENCY_ERROR = 0.001
 
 
 def reporting_locations(reports: DataFrame) -> DataFrame:
-    """Estimate the distinct locations, prefixes and location-days per month and, as null, overall."""
+    """Estimate distinct locations, prefixes and location-days per month and, as null, overall."""
     sketches = (
         F.hll_sketch_agg(F.xxhash64(*columns), DISTINCT_SKETCH_BITS).alias(name)
         for name, columns in DISTINCT_COUNTS.items()

@@ -2,11 +2,14 @@
 WITH marked AS (
     SELECT
         *,
-        (population > 0 AND weekly_count::HUGEINT * 100000 >= 50 * population::HUGEINT) IS TRUE AS high,
+        (population > 0 AND weekly_count::HUGEINT * 100000 >= 50 * population::HUGEINT) IS TRUE
+            AS high,
         date - lag(date) OVER (PARTITION BY country_code ORDER BY date) > 8 AS after_gap
     FROM weekly_cases
 ), numbered AS (
-    SELECT *, count(*) FILTER (NOT high OR after_gap) OVER (PARTITION BY country_code ORDER BY date) AS run
+    SELECT *, count(*) FILTER (NOT high OR after_gap) OVER (
+        PARTITION BY country_code ORDER BY date
+    ) AS run
     FROM marked
 )
 SELECT

@@ -1,6 +1,7 @@
 -- uses: country_burdens
 WITH numbered AS (
-    SELECT *, row_number() OVER (ORDER BY gpd_per_capita, country) - 1 AS number, count(*) OVER () AS n
+    SELECT
+        *, row_number() OVER (ORDER BY gpd_per_capita, country) - 1 AS number, count(*) OVER () AS n
     FROM country_burdens
     WHERE gpd_per_capita > 0
 )

@@ -1,7 +1,9 @@
 -- uses: weekly_cases, national_reports
 WITH reports AS (
     SELECT
-        country_code, date AS reported_on, max(cumulative_persons_fully_vaccinated) AS fully_vaccinated
+        country_code,
+        date AS reported_on,
+        max(cumulative_persons_fully_vaccinated) AS fully_vaccinated
     FROM national_reports
     WHERE date IS NOT NULL AND cumulative_persons_fully_vaccinated IS NOT NULL
     GROUP BY ALL

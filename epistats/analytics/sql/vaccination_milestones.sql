@@ -8,7 +8,8 @@ WITH goals AS (
 SELECT
     country_code,
     milestone_pct,
-    min(date) FILTER (cumulative_persons_vaccinated * 100 >= milestone_pct * population) AS reached_on,
+    min(date) FILTER (cumulative_persons_vaccinated * 100 >= milestone_pct * population)
+        AS reached_on,
     (reached_on - min(date))::INTEGER AS days_taken
 FROM goals JOIN national_reports USING (country_code)
 WHERE date IS NOT NULL AND cumulative_persons_vaccinated > 0

@@ -2,8 +2,9 @@
 SELECT
     continent,
     date,
-    (row_number() OVER (PARTITION BY continent, date ORDER BY rate_14_day DESC, country_code))::INTEGER
-        AS place,
+    (row_number() OVER (
+        PARTITION BY continent, date ORDER BY rate_14_day DESC, country_code
+    ))::INTEGER AS place,
     country_code,
     rate_14_day
 FROM continent_weeks

@@ -36,7 +36,7 @@ REPORT_PARAMETERS = ("cutoff", "indicator", "excluded", "limit")
 OPTIONS = {
     "--inputs": {"required": True, "help": "folder of inputs"},
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
-    "--run-time": {"type": datetime.fromisoformat, "help": "stamp for written rows; default now, UTC"},
+    "--run-time": {"type": datetime.fromisoformat, "help": "stamp for the rows; default now, UTC"},
     "--since": {"type": datetime.fromisoformat, "help": "take only deliveries fetched after this"},
     "--namespace": {"help": "catalog namespace to publish in"},
     "--checkpoint": {"help": "folder for the stream's progress; default inside the warehouse"},
@@ -145,7 +145,8 @@ def refresh_rates(call: Call) -> None:
 @command(*STAMPED_LOAD, "--since")
 def refresh_reporter_rates(call: Call) -> None:
     """Upsert them into the table that keeps every indicator and uncoded country."""
-    ingest.refresh_reporter_rates(call.rates, call.inputs.rates_files(), call.warehouse, call.run_time)
+    files = call.inputs.rates_files()
+    ingest.refresh_reporter_rates(call.rates, files, call.warehouse, call.run_time)
 
 
 @command(*LOAD)
@@ -259,7 +260,8 @@ def export_csv(call: Call) -> None:
 @command("--warehouse", "--namespace")
 def declare_table(call: Call) -> None:
     """Load the rates into a catalog table with length limits and a primary key."""
-    publish.load_declared_table(call.rates, call.warehouse, call.options.get("namespace", "epistats"))
+    namespace = call.options.get("namespace", "epistats")
+    publish.load_declared_table(call.rates, call.warehouse, namespace)
 
 
 @command("--warehouse", "--database")
@@ -271,7 +273,8 @@ def load_database(call: Call) -> None:
 @command(*STAMPED_LOAD, "--since", "--database")
 def refresh_database(call: Call) -> None:
     """Upsert the landed deliveries into the database's rates table."""
-    publish.refresh_database(call.inputs.rates_files(), call.database, call.warehouse, call.run_time)
+    files = call.inputs.rates_files()
+    publish.refresh_database(files, call.database, call.warehouse, call.run_time)
 
 
 @command("report", "--warehouse", "--output", *(f"--{name}" for name in REPORT_PARAMETERS))

@@ -43,7 +43,8 @@ def grid_cases(
     return (
         weeks.join(country_points(shapes), "country_code")
         .withColumn("cell_size", F.explode(F.lit(list(cell_sizes))))
-        .withColumns({"cell_long": _cell_edge("country_long"), "cell_lat": _cell_edge("country_lat")})
+        .withColumn("cell_long", _cell_edge("country_long"))
+        .withColumn("cell_lat", _cell_edge("country_lat"))
         .groupBy("cell_size", "cell_long", "cell_lat", "date")
         .agg(
             F.count("*").alias("countries"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from epistats.operators.graph import connected_components, hops_from
 from epistats.operators.joins import lookup
 from epistats.plans import weekly
+from epistats.plans.rates import WEEK_KEY
 from epistats.runtime import materialize
 
 HOT_RATE = 150.0
@@ -63,3 +64,19 @@ def spread(
     edges = borders.selectExpr("country_code AS source", "neighbour_code AS target", "locality")
     reached = hops_from(origins.selectExpr("country_code AS node"), edges)
     return onsets.join(reached.toDF("country_code", "hops", "origin_code"), "country_code", "left")
+
+
+def neighbour_pressure(rates: DataFrame, borders: DataFrame) -> DataFrame:
+    """Put each country's 14-day case rate beside that of all the people across its land borders."""
+    rate, population = F.col("rate_14_day"), F.col("population")
+    weeks = weekly.cases(rates).where(rate.isNotNull() & (population > 0))
+    theirs = weeks.withColumnRenamed("country_code", "neighbour_code")
+    across = (
+        lookup(borders, theirs, ["neighbour_code"], "inner")
+        .groupBy(*WEEK_KEY)
+        .agg(
+            F.count("*").alias("neighbours"),
+            (F.sum(rate * population) / F.sum(population)).alias("neighbour_rate"),
+        )
+    )
+    return weeks.select(*WEEK_KEY, rate).join(across, list(WEEK_KEY))

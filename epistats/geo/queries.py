@@ -28,6 +28,13 @@ def spread_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return outbreaks.spread(inputs.rates_stored(), neighbours.borders(inputs.country_shapes()))
 
 
+def neighbour_case_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each country's case rate with that across its land borders, week by week."""
+    inputs = Inputs(spark, data_dir)
+    borders = neighbours.borders(inputs.country_shapes())
+    return outbreaks.neighbour_pressure(inputs.rates_stored(), borders)
+
+
 def latest_country_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every country's newest figures, their age and where to draw them."""
     inputs = Inputs(spark, data_dir)

@@ -9,8 +9,9 @@ WITH distances AS (
 )
 SELECT
     country_code,
-    (row_number() OVER (PARTITION BY country_code ORDER BY round(distance_km, 6), neighbour_code))::INTEGER
-        AS place,
+    (row_number() OVER (
+        PARTITION BY country_code ORDER BY round(distance_km, 6), neighbour_code
+    ))::INTEGER AS place,
     neighbour_code,
     distance_km
 FROM distances

@@ -50,7 +50,8 @@ def _examples(rates: DataFrame) -> DataFrame:
         .withColumn("noise", 1 / F.sqrt(F.greatest(previous, F.lit(0)) + 1.0))
         .withColumns({f"noisy_{name}": F.col(name) * F.col("noise") for name in GROWTHS})
     )
-    return materialize(examples.select("country_code", "date", previous, actual, "growth", *FEATURES))
+    needed = "country_code", "date", previous, actual, "growth", *FEATURES
+    return materialize(examples.select(*needed))
 
 
 def weekly_cases(rates: DataFrame, learn_until: date = LEARN_UNTIL) -> DataFrame:
@@ -69,6 +70,7 @@ def surges(rates: DataFrame, learn_until: date = LEARN_UNTIL) -> DataFrame:
     surged = exact_multiple("actual_count", 4) >= exact_multiple("previous_count", 5)
     examples = _examples(rates).where(F.col("previous_count") >= SURGE_MIN_CASES)
     is_past = F.col("date") <= learn_until
-    chance = F.coalesce(fit_logistic(examples.where(is_past), FEATURES, surged, PENALTY), F.lit(0.5))
+    learnt = fit_logistic(examples.where(is_past), FEATURES, surged, PENALTY)
+    chance = F.coalesce(learnt, F.lit(0.5)).alias("surge_chance")
     later = examples.where(~is_past)
-    return later.select("country_code", "date", surged.alias("surged"), chance.alias("surge_chance"))
+    return later.select("country_code", "date", surged.alias("surged"), chance)

@@ -34,7 +34,8 @@ def fit_ridge(
     labelled = _labelled(examples, features, label)
     if (constant := _constant_answer(labelled)) is not None:
         return constant
-    return _weighted_sum(LinearRegression(regParam=penalty, solver="normal").fit(labelled), features)
+    model = LinearRegression(regParam=penalty, solver="normal").fit(labelled)
+    return _weighted_sum(model, features)
 
 
 def fit_logistic(

@@ -21,6 +21,7 @@ MEASURES = (
     "agriculture_rate",
 )
 MAX_STEPS = 100
+SAME_POINT_WITHIN = 1e-12
 
 # The search ends once at most this share of profiles is nearer to another group's mean.
 SETTLED_SHARE = 0.02
@@ -45,25 +46,41 @@ def _nearest(centres: list[Point]) -> Column:
     return F.expr(f"array_min(array({', '.join(option(*each) for each in enumerate(centres))}))")
 
 
-def _step(points: DataFrame, before: Column, after: Column, groups: int) -> tuple[list[Point], float]:
-    """Give the means of the grouping ``after``, and the share of points that ``before`` differs on.
-
-    A group that has run empty starts again from the point farthest from the other means.
-    """
+def _means(points: DataFrame, cluster: Column, before: Column) -> tuple[list[Point], float]:
+    """Give the mean of each cluster that has points, and the share of points that have moved."""
     mean = F.array(*(F.avg(F.col("point")[i]) for i in range(len(MEASURES))))
-    assigned = points.select("point", before.alias("before"), after.alias("after"))
-    summary = assigned.groupBy("after").agg(
-        mean.alias("mean"), F.count("*").alias("size"), F.expr("count_if(before != after) AS moved")
+    assigned = points.select("point", cluster.alias("cluster"), before.alias("before"))
+    summary = assigned.groupBy("cluster").agg(
+        mean, F.count("*"), F.count_if(F.col("cluster") != F.col("before"))
     )
-    found = sorted(summary.collect())
-    centres = [group.mean for group in found]
-    moved = sum(group.moved for group in found) / sum(group.size for group in found)
+    _, means, sizes, moved = zip(*sorted(summary.collect()))
+    return list(means), sum(moved) / sum(sizes)
+
+
+def _topped_up(points: DataFrame, centres: list[Point], groups: int) -> list[Point]:
+    """Restart each cluster that has run empty from the point farthest from the other centres."""
     while len(centres) < groups:
-        distance, point = points.agg(F.max(F.struct(_nearest(centres).distance, "point"))).first()[0]
-        if distance < 1e-12:
+        farthest = F.max(F.struct(_nearest(centres).distance, "point"))
+        distance, point = points.agg(farthest).first()[0]
+        if distance < SAME_POINT_WITHIN:
+            break
+        centres = [*centres, point]
+    return centres
+
+
+def _settle(points: DataFrame, start: Column, groups: int) -> Column:
+    """Move points to the nearest mean until few would move, and give the rule that assigns them."""
+    means, _ = _means(points, start, start)
+    cluster = start
+    for step in range(MAX_STEPS):
+        centres = _topped_up(points, means, groups)
+        may_stop = step > 0 and centres == means
+        proposed = _nearest(centres).cluster
+        means, moved = _means(points, proposed, cluster)
+        if may_stop and moved <= SETTLED_SHARE:
             break
-        centres, moved = [*centres, point], 1.0
-    return centres, moved
+        cluster = proposed
+    return cluster
 
 
 def peer_groups(profiles: DataFrame, groups: int = 4) -> DataFrame:
@@ -73,15 +90,6 @@ def peer_groups(profiles: DataFrame, groups: int = 4) -> DataFrame:
     if complete.isEmpty():
         return numeric.select("profile_id", "country", F.lit(None).cast("int").alias("cluster"))
     point = _standardized(complete)
-    points, by_wealth = complete.withColumn("point", point), equal_part(groups)
-
-    centres, _ = _step(points, by_wealth, by_wealth, groups)
-    cluster = by_wealth
-    for step in range(MAX_STEPS):
-        proposed = _nearest(centres).cluster
-        centres, moved = _step(points, cluster, proposed, groups)
-        if step and moved <= SETTLED_SHARE:
-            break
-        cluster = proposed
+    cluster = _settle(complete.withColumn("point", point), equal_part(groups), groups)
     grouped = F.when(F.forall("point", F.isnotnull), cluster).alias("cluster")
     return numeric.withColumn("point", point).select("profile_id", "country", grouped)

@@ -30,7 +30,8 @@ def impute_gdp(profiles: DataFrame) -> DataFrame:
     )
     # asinh acts like a logarithm on skewed measures but also takes zeros and negatives.
     damped = (F.asinh(name).alias(name) for name in TEXT_MEASURES)
-    rows = materialize(with_numbers(profiles).select("profile_id", role.alias("role"), gdp, *damped))
+    numeric = with_numbers(profiles)
+    rows = materialize(numeric.select("profile_id", role.alias("role"), gdp, *damped))
     is_training = F.col("role") == "train"
     summary = rows.where(is_training).agg(F.min(gdp), F.max(gdp), *map(F.avg, TEXT_MEASURES))
     lowest, highest, *means = summary.first()

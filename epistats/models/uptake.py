@@ -110,7 +110,9 @@ def project(shares: DataFrame, target: float = TARGET_SHARE) -> DataFrame:
     """
     # A country has one share per calendar week, which bounds its list.
     weeks = F.sort_array(F.collect_list(F.struct("day", "share")))
-    series = shares.groupBy("country_code").agg(weeks.day.alias("days"), weeks.share.alias("shares"))
+    series = shares.groupBy("country_code").agg(
+        weeks.day.alias("days"), weeks.share.alias("shares")
+    )
     fits = series.mapInPandas(_fit_batches, CURVES)
     ceiling, midpoint, last_day = F.col("ceiling"), F.col("midpoint"), F.col("last_day")
     crossing = midpoint - F.log(ceiling / target - 1) / F.col("growth")

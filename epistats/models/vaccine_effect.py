@@ -35,10 +35,13 @@ def _wealth(rates: DataFrame, profiles: DataFrame) -> DataFrame:
     return profiled.select("country_code", F.log("gpd_per_capita").alias("wealth")).dropna()
 
 
-def _panel(rates: DataFrame, shares: DataFrame, profiles: DataFrame, lags: Sequence[int]) -> DataFrame:
+def _panel(
+    rates: DataFrame, shares: DataFrame, profiles: DataFrame, lags: Sequence[int]
+) -> DataFrame:
     """Give ``change``, ``coverage`` and ``wealth`` per lag, country and month of the campaign."""
     month = F.trunc(F.date_from_unix_date(F.col("day").cast("int")), "month").alias("month")
-    coverage = materialize(shares.groupBy("country_code", month).agg(F.avg("share").alias("coverage")))
+    monthly = shares.groupBy("country_code", month)
+    coverage = materialize(monthly.agg(F.avg("share").alias("coverage")))
     fatality = F.log((F.sum("deaths") + 0.5) / F.sum("cases"))
     before_campaign = F.col("month") < coverage.agg(F.min("month")).scalar()
     country = Window.partitionBy("country_code", "lag_weeks")

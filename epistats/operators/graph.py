@@ -107,7 +107,8 @@ def hops_from(
     saves passes but doesn't affect the result. Only blocks with an improved node are walked again.
     """
     block = F.expr(f"position div {edges_per_block}").alias("block")
-    blocks = with_position(edges, ["locality", "source", "target"]).select("source", "target", block)
+    in_order = with_position(edges, ["locality", "source", "target"])
+    blocks = in_order.select("source", "target", block)
     reached, improved = materialize_counted(
         origins.selectExpr("node", "0 AS hops", "node AS origin", "true AS improved")
     )

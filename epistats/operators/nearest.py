@@ -48,7 +48,9 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     to the smaller id.
     """
     degrees = F.col("longitude"), F.col("latitude")
-    placed = points.select("id", unit_vector(*degrees).alias("point"), z_order(*degrees).alias("curve"))
+    placed = points.select(
+        "id", unit_vector(*degrees).alias("point"), z_order(*degrees).alias("curve")
+    )
     searches = materialize(_with_search_radius(placed, count))
     point, other, radius = F.col("point"), F.col("other"), F.col("radius")
 
@@ -70,5 +72,6 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     in_reach = (F.col("id") != F.col("neighbour")) & (chord(point, other) <= radius)
     pairs = join_exploded(probes, filed, ["size", *AXES]).where(in_reach)
     measured = pairs.select("id", "neighbour", great_circle_km(point, other).alias("distance_km"))
-    nearest = top_per_key(measured, ["id"], [F.round("distance_km", KM_DECIMALS), "neighbour"], count)
+    closest_first = [F.round("distance_km", KM_DECIMALS), "neighbour"]
+    nearest = top_per_key(measured, ["id"], closest_first, count)
     return nearest.select("id", "place", "neighbour", "distance_km")

@@ -57,7 +57,8 @@ def _meet_on_thirds(wanted: DataFrame, offered: DataFrame, min_length: int) -> D
     offers = (
         offered.where(length >= min_length - MAX_EDITS)
         .withColumn("number", numbers)
-        .select(_third(length, number, F.lit(0)).alias("key"), F.struct("name", "form").alias("offer"))
+        .withColumn("key", _third(length, number, F.lit(0)))
+        .select("key", F.struct("name", "form").alias("offer"))
     )
     probes = (
         wanted.where(length >= min_length)

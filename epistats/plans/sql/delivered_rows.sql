@@ -2,7 +2,9 @@
 -- uses: filled_records
 WITH batches AS (
     SELECT * FROM filled_records
-    QUALIFY row_number() OVER (PARTITION BY fetched_at, country_code, date ORDER BY file_id, pos) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY fetched_at, country_code, date ORDER BY file_id, pos
+    ) = 1
 )
 SELECT b.* EXCLUDE (file_id, fetched_at, pos)
 FROM batches b

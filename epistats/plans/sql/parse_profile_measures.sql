@@ -1,9 +1,14 @@
 -- uses: stripped_profiles
 WITH texts AS (
-    SELECT profile_id, measure, regexp_replace(text, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS text
+    SELECT
+        profile_id,
+        measure,
+        regexp_replace(text, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS text
     FROM (
         UNPIVOT country_profiles
-        ON COLUMNS(* EXCLUDE (profile_id, country, region, population, area_in_sqr_mi, gpd_per_capita))
+        ON COLUMNS(
+            * EXCLUDE (profile_id, country, region, population, area_in_sqr_mi, gpd_per_capita)
+        )
         INTO NAME measure VALUE text
     )
 ), numbers AS (

@@ -15,5 +15,6 @@ SELECT
 FROM candidates
 WHERE known_since <= '2021-08-20' AND country_code <> '' AND indicator IN ('cases', 'deaths')
 QUALIFY row_number() OVER (
-    PARTITION BY country_code, indicator, date ORDER BY known_since DESC, origin, file_id, pos, row_id
+    PARTITION BY country_code, indicator, date
+    ORDER BY known_since DESC, origin, file_id, pos, row_id
 ) = 1

@@ -1,6 +1,7 @@
 -- uses: feed_documents
 WITH objects AS (
-    SELECT file_id, fetched_at, generate_subscripts(objects, 1) - 1 AS pos, unnest(objects) AS record
+    SELECT
+        file_id, fetched_at, generate_subscripts(objects, 1) - 1 AS pos, unnest(objects) AS record
     FROM feed_documents
 ), parsed AS (
     SELECT *, list_transform(

@@ -75,6 +75,11 @@ def week_before(name: str) -> Column:
     return F.when(step <= MAX_WEEK_STEP, F.lag(name).over(in_time()))
 
 
+def fortnight_count() -> Column:
+    """Give the count of a week and the one before it together."""
+    return F.col("weekly_count") + week_before("weekly_count")
+
+
 def newest_date(rates: DataFrame) -> Column:
     """Give the date of the newest week in any series, as a scalar subquery."""
     return coded(rates).agg(F.max("date")).scalar()

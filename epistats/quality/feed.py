@@ -11,6 +11,7 @@ from epistats.plans.rates import READING_ORDER, WEEK_KEY
 from epistats.runtime import materialize
 from epistats.schemas import COUNTS, INDICATORS
 from epistats.sources.json_documents import explode_objects
+from epistats.sources.rates_feed import parse_feed
 
 # The JSON type for the first letters of each variant type; all the others are numbers.
 JSON_TYPES = {"STR": "string", "OBJ": "object", "ARR": "array", "BOO": "boolean", "VOI": "null"}
@@ -81,3 +82,27 @@ def dedup_losses(records: DataFrame) -> DataFrame:
             sum_or_zero(F.when(won, copies - 1)).alias("repeats"),
         )
     )
+
+
+def deliveries(files: DataFrame) -> DataFrame:
+    """Describe each delivery in a line, so that a thin, damaged or doubled one is noticed.
+
+    ``repeated_files`` have the very same body as another file of their delivery.
+    """
+    landed = files.groupBy("fetched_at").agg(
+        F.count("*").alias("files"),
+        (F.count("body") - F.count_distinct(F.sha2("body", 256))).alias("repeated_files"),
+    )
+    contents = (
+        parse_feed(files)
+        .groupBy("fetched_at")
+        .agg(
+            F.count_if(~F.col("readable")).alias("unreadable_files"),
+            F.count("pos").alias("records"),
+            F.count("date").alias("dated_records"),
+            F.count_distinct(strip_to_null("country_code")).alias("countries"),
+            F.min("date").alias("first_week"),
+            F.max("date").alias("last_week"),
+        )
+    )
+    return landed.join(contents, "fetched_at")

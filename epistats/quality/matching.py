@@ -31,7 +31,8 @@ def join_coverage(rates: DataFrame, context: wide.Context) -> DataFrame:
     )
     named = lookup(reporters, profiles, ["country"], match_nulls=True)
     counts = ["row_count", "profile_matches", "shape_matches", "rows_with_vaccinations"]
-    return lookup(named, shapes, ["country_code"]).fillna(0).select("country", "country_code", *counts)
+    located = lookup(named, shapes, ["country_code"])
+    return located.fillna(0).select("country", "country_code", *counts)
 
 
 def _plain_spelling(name: Column) -> Column:
@@ -48,7 +49,8 @@ def _plain_spelling(name: Column) -> Column:
 def suggest_profiles(rates: DataFrame, profiles: DataFrame) -> DataFrame:
     """Suggest for each name without a profile the closest-spelt profile that no name has."""
     name = strip("country").alias("name")
-    names = rates.select(name, F.lit(True).alias("reports")).union(profiles.select(name, F.lit(False)))
+    reporting = rates.select(name, F.lit(True).alias("reports"))
+    names = reporting.union(profiles.select(name, F.lit(False)))
     unmatched = materialize(
         names.where(F.col("name") != "")
         .groupBy("name")

@@ -23,6 +23,11 @@ def validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.temporary(spark).quarantine("feed_faults").replace(faults).read()
 
 
+def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the files, records, countries and weeks of each delivery of the weekly feed."""
+    return feed.deliveries(Inputs(spark, data_dir).rates_files())
+
+
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which keys and value types each delivery of the weekly feed holds."""
     return feed.schema_drift(Inputs(spark, data_dir).rates_files())
@@ -108,3 +113,8 @@ def vaccination_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def vaccination_hierarchy_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each location's daily doses with those of its direct subdivisions."""
     return vaccinations.hierarchy_mismatches(Inputs(spark, data_dir).vaccinations())
+
+
+def vaccination_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per month how many days it takes for the vaccination reports to come in."""
+    return vaccinations.reporting_delays(Inputs(spark, data_dir).vaccinations())

@@ -16,11 +16,10 @@ RATE_TOLERANCE = 0.01
 
 def wrong_14_day_rates(rates: DataFrame, tolerance: float = RATE_TOLERANCE) -> DataFrame:
     """List the weeks whose 14-day rate is missing or isn't what the last two counts give."""
-    fortnight = F.col("weekly_count").cast("double") + week_before("weekly_count")
     compared = weekly.series(rates).select(
         *SERIES_WEEK,
         F.col("rate_14_day").alias("reported_rate"),
-        per_100k(fortnight, F.col("population")).alias("computed_rate"),
+        per_100k(weekly.fortnight_count(), F.col("population")).alias("computed_rate"),
     )
     reported, computed = F.col("reported_rate"), F.col("computed_rate")
     is_off = reported.isNull() | (F.abs(reported - computed) > tolerance)

@@ -3,7 +3,10 @@ WITH objects AS (
     SELECT fetched_at, file_id, unnest(objects) AS record FROM feed_documents
 ), fields AS (
     SELECT
-        fetched_at, file_id, unnest(json_keys(record)) AS field, unnest(json_type(record, '$.*')) AS kind
+        fetched_at,
+        file_id,
+        unnest(json_keys(record)) AS field,
+        unnest(json_type(record, '$.*')) AS kind
     FROM objects
 ), counted AS (
     SELECT

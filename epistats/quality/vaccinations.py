@@ -1,10 +1,11 @@
 """Audits of the vaccination reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistats.functions import locations
 from epistats.functions.aggregates import sum_or_zero
+from epistats.functions.numbers import percent
 from epistats.operators.joins import lookup
 from epistats.operators.ranking import exact_median
 from epistats.plans.vaccinations import (
@@ -76,7 +77,8 @@ def outliers(
     is_uneven = (F.count("*") >= min_reports) & (F.max(doses) > factor * F.min(doses))
     uneven = materialize(positive.groupBy(*group).agg(is_uneven.alias("uneven")).where("uneven"))
     suspects = materialize(lookup(positive, uneven, group, "left_semi"))
-    judged = lookup(suspects, exact_median(suspects, group, "doses", "median_doses"), group, "inner")
+    medians = exact_median(suspects, group, "doses", "median_doses")
+    judged = lookup(suspects, medians, group, "inner")
     return judged.where(doses > factor * F.col("median_doses")).drop("month")
 
 
@@ -85,3 +87,15 @@ def hierarchy_mismatches(reports: DataFrame) -> DataFrame:
     difference = F.col("own_doses") - F.col("child_doses")
     compared = beside_children(daily_doses(reports)).withColumn("difference", difference)
     return compared.where(F.col("difference") != 0)
+
+
+def reporting_delays(reports: DataFrame) -> DataFrame:
+    """Give per month and delay the share of reports then in, which tells when a day is final."""
+    month = Window.partitionBy("month")
+    arrived = F.sum("reports").over(month.orderBy("delay_days"))
+    return (
+        reports.where(is_placed())
+        .groupBy(F.trunc("date", "month").alias("month"), delay_days().alias("delay_days"))
+        .agg(F.count("*").alias("reports"))
+        .withColumn("arrived_pct", percent(arrived, F.sum("reports").over(month)))
+    )

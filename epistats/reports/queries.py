@@ -15,7 +15,8 @@ from epistats.sources.inputs import Inputs
 def _wide_view(inputs: Inputs) -> DataFrame:
     """Read the wide rows through a view of the joins, so filters and pruning reach the inputs."""
     name = f"global_view_{uuid4().hex}"
-    wide.initial_rows(inputs.rates_stored(), history_context(inputs), FIRST_RUN).createTempView(name)
+    rows = wide.initial_rows(inputs.rates_stored(), history_context(inputs), FIRST_RUN)
+    rows.createTempView(name)
     return inputs.spark.table(name)
 
 
@@ -54,3 +55,9 @@ def report_region_latest_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_cases_per_100k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all countries by cumulative cases per 100,000 people at the cutoff."""
     return countries.cases_per_100k(Inputs(spark, data_dir).rates_stored())
+
+
+def report_region_weekly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each region's 14-day rate of cases and deaths per 100,000 people, week by week."""
+    inputs = Inputs(spark, data_dir)
+    return regions.weekly_rates(inputs.rates_stored(), inputs.country_profiles())

@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epistats.functions.numbers import percent
+from epistats.functions.numbers import per_100k, percent
 from epistats.functions.text import strip, stripped
+from epistats.operators.joins import lookup
 from epistats.operators.keys import first_per_key
+from epistats.plans import weekly
 from epistats.plans.profiles import first_per_country
 from epistats.reports.countries import CUTOFF, up_to
 from epistats.schemas import AGGREGATE_COUNTRY, CASES
@@ -29,6 +31,10 @@ def summed_share(view: DataFrame, cutoff: date = CUTOFF, indicator: str = CASES)
     )
 
 
+def _regions(profiles: DataFrame) -> DataFrame:
+    return first_per_country(profiles).select("country", strip("region").alias("region"))
+
+
 def latest_share(
     rates: DataFrame,
     profiles: DataFrame,
@@ -40,10 +46,9 @@ def latest_share(
     weeks = up_to(rates, cutoff, indicator).withColumns(stripped("country"))
     usable = weeks.where((F.col("population") > 0) & ~F.col("country").isin("", excluded))
     latest = first_per_key(usable, ["country"], [F.desc("date"), "row_id"])
-    regions = first_per_country(profiles).select("country", strip("region").alias("region"))
     count, population = F.sum("cumulative_count"), F.sum("population")
     return (
-        latest.join(regions, "country", "left")
+        latest.join(_regions(profiles), "country", "left")
         .groupBy("region")
         .agg(
             F.count("*").alias("countries"),
@@ -52,3 +57,28 @@ def latest_share(
             percent(count, population).alias("share_pct"),
         )
     )
+
+
+def weekly_rates(rates: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Give each region's own 14-day rate per 100,000 people, week by week.
+
+    It is computed from the counts of the countries that reported both weeks, so that a large
+    country weighs more than a small one and a silent one doesn't count as healthy.
+    """
+    weeks = (
+        weekly.series(rates)
+        .withColumns(stripped("country") | {"count_14_day": weekly.fortnight_count()})
+        .where(F.col("count_14_day").isNotNull() & (F.col("population") > 0))
+        .where(~F.col("country").eqNullSafe(AGGREGATE_COUNTRY))
+    )
+    count, population = F.sum("count_14_day"), F.sum("population")
+    return (
+        lookup(weeks, _regions(profiles), ["country"])
+        .groupBy("region", "indicator", "date")
+        .agg(
+            F.count("*").alias("countries"),
+            count.alias("count_14_day"),
+            population.alias("population"),
+            per_100k(count, population).alias("rate_14_day"),
+        )
+    )

@@ -73,7 +73,9 @@ class Inputs:
 
     def rates_files_stream(self) -> DataFrame:
         """:meth:`rates_files` as a stream, dealt out to all cores as a batch may be one file."""
-        landed = self._read("rates_files", schemas.LANDED_DOCUMENTS, downloads.documents, stream=True)
+        landed = self._read(
+            "rates_files", schemas.LANDED_DOCUMENTS, downloads.documents, stream=True
+        )
         return landed.repartition(self.spark.sparkContext.defaultParallelism, "file_id")
 
     def vaccinations_stream(self) -> DataFrame:

@@ -14,7 +14,8 @@ def parse_whole(text: Column, layout: str) -> Column:
     the type doesn't fit.
     """
     envelope = F.concat(F.lit('[{"document":'), text, F.lit(',"complete":true}]'))
-    parsed = F.from_json(envelope, f"array<struct<document {layout}, complete boolean>>", STRICT_JSON)
+    enveloped = f"array<struct<document {layout}, complete boolean>>"
+    parsed = F.from_json(envelope, enveloped, STRICT_JSON)
     return F.get(F.filter(parsed, lambda wrapped: wrapped.complete), 0).document
 
 

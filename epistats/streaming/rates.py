@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epistats import schemas
@@ -22,12 +22,16 @@ ALERT_MIN_CHANGE = 10
 ALERT_MIN_CHANGE_PCT = 10
 
 
-def _newer_than_stored(batch: DataFrame, table: Table) -> DataFrame:
-    """Drop the rows whose key the table already holds from the same file or a newer one."""
+def _newer_than_stored(batch: DataFrame, table: Table, oldest_fetch: Column) -> DataFrame:
+    """Drop the rows whose key the table already holds from the same file or a newer one.
+
+    Only stored rows fetched no earlier than the batch can win. While files arrive in order there
+    are none, and Parquet's statistics spare the scan.
+    """
     if "fetched_at" not in table.version().columns:
         return batch
-    streamed = table.read().where(F.col("fetched_at").isNotNull())
-    stored = streamed.select(*schemas.RATES_KEY, F.struct(*FILE).alias("stored_file"))
+    rivals = table.read().where(F.col("fetched_at") >= oldest_fetch)
+    stored = rivals.select(*schemas.RATES_KEY, F.struct(*FILE).alias("stored_file"))
     is_newer = F.col("stored_file").isNull() | (F.struct(*FILE) > F.col("stored_file"))
     return batch.join(stored, list(schemas.RATES_KEY), "left").where(is_newer).drop("stored_file")
 
@@ -45,7 +49,8 @@ def _upsert_as_files_land(
         with cached(rates_feed.parse_feed(landed)) as feed:
             quarantine.append(rates_feed.rejects(feed), batch_name)
             batch = prepare(rates_feed.dated_records(feed))
-            table.upsert(_newer_than_stored(batch, table), schemas.RATES_KEY)
+            oldest_fetch = feed.agg(F.min("fetched_at")).scalar()
+            table.upsert(_newer_than_stored(batch, table, oldest_fetch), schemas.RATES_KEY)
 
     drain(files, checkpoint, apply)
     return table
@@ -95,5 +100,6 @@ def track_revisions(files: DataFrame, warehouse: Warehouse, checkpoint: str) ->
     first = F.col("first_count").cast("decimal(19,0)")
     change = F.abs(F.col("latest_count") - first)
     is_open = (change >= ALERT_MIN_CHANGE) & (change * 100 >= F.abs(first) * ALERT_MIN_CHANGE_PCT)
-    restated = figures.where(F.col("last_seen") > F.col("first_seen")).withColumn("is_open", is_open)
-    return keep_current(restated, checkpoint, warehouse.table("revision_alerts"), weekly.SERIES_WEEK)
+    restated = figures.where("last_seen > first_seen").withColumn("is_open", is_open)
+    table = warehouse.table("revision_alerts")
+    return keep_current(restated, checkpoint, table, weekly.SERIES_WEEK)

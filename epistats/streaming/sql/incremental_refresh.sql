@@ -10,4 +10,5 @@ WITH per_file AS (
 )
 SELECT * FROM newest
 UNION ALL
-SELECT s.* EXCLUDE (row_id) FROM stored_rates s ANTI JOIN newest USING (country_code, date, indicator)
+SELECT s.* EXCLUDE (row_id)
+FROM stored_rates s ANTI JOIN newest USING (country_code, date, indicator)

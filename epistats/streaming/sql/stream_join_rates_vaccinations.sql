@@ -5,5 +5,6 @@ SELECT
 FROM dated_records r
 JOIN national_reports n
     ON n.date = r.date
-    AND n.country_code = regexp_replace(r.country_code, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')
+    AND n.country_code
+        = regexp_replace(r.country_code, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')
 WHERE indicator = 'cases'

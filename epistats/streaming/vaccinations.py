@@ -99,4 +99,5 @@ def keep_latest(reports: DataFrame, warehouse: Warehouse, checkpoint: str) -> Ta
         )
         .select("location_key", "latest.*", "reports")
     )
-    return keep_current(latest, checkpoint, warehouse.table("latest_vaccinations"), ["location_key"])
+    table = warehouse.table("latest_vaccinations")
+    return keep_current(latest, checkpoint, table, ["location_key"])

@@ -63,7 +63,7 @@ def profiles(archives: Iterable[dict]) -> Iterator[dict]:
         for record in csv.DictReader(io.StringIO(content.decode("utf-8-sig"), newline="")):
             if None not in record and None not in record.values():
                 headers = schemas.PROFILE_HEADERS.items()
-                yield {name: _typed(record.get(header, ""), kind) for header, (name, kind) in headers}
+                yield {name: _typed(record.get(title, ""), kind) for title, (name, kind) in headers}
 
 
 def _typed(text: str, kind: str) -> object:

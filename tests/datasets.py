@@ -70,29 +70,33 @@ def write_rough(sample: Path, folder: Path) -> None:
 
     spoil("rates_stored", "country_code", [code], share=1 / 3)
     spoil("rates_stored", "country", [country], share=1 / 3)
-    spoil("rates_stored", "country_code", [None, "", "　", "-99", "not found", f"\xa0{code}"])
-    spoil("rates_stored", "country", [None, "", "\t", " EU/EEA (total)", "\U0001d400land", "Ａland"])
+    spoil("rates_stored", "country_code", [None, "", "\u3000", "-99", "not found", f"\xa0{code}"])
+    spoil("rates_stored", "country", [None, "", "\t", " EU/EEA (total)", "𝐀land", "Ａland"])
     spoil("rates_stored", "indicator", [None, "", "cases "])
-    spoil("rates_stored", "continent", [None, "", " ", " Nimbrae"])
+    spoil("rates_stored", "continent", [None, "", " ", "\u2003Nimbrae"])
     spoil("rates_stored", "population", [None, 0, -5])
     spoil("rates_stored", "rate_14_day", [None, float("nan"), -1.0, 1e-300])
     spoil("rates_stored", "cumulative_count", [10**15, -3], share=0.001)
-    spoil("rates_stored", "note", ["\r", "a\r\nb", '""', '"', "\\", '\\"', "#", ",", "NULL", "﻿"])
+    spoil("rates_stored", "note", ["\r", "a\r\nb", '""', '"', "\\", '\\"'])
+    spoil("rates_stored", "note", ["#", ",", "NULL", "\ufeff"])
     spoil("rates_stored", "updated_at", [datetime(2021, 3, 14, 2, 30), datetime(2021, 8, 20)])
     spoil("vaccinations", "location_key", [prefix], share=1 / 3)
-    spoil("vaccinations", "location_key", [None, "", "_", "__A", "A__", "A_B_C_D_E_F", "A_B_C", "NA"])
+    spoil("vaccinations", "location_key", [None, "", "_", "__A", "A__"])
+    spoil("vaccinations", "location_key", ["A_B_C_D_E_F", "A_B_C", "NA"], share=0.01)
     for column in ("date", *schemas.VACCINATION_MEASURES):
         spoil("vaccinations", column, [None])
     tables["vaccinations"] += chance.choices(tables["vaccinations"], k=500)
     spoil("country_profiles", "country", [None, "", " ", country], share=0.05)
     spoil("country_profiles", "gpd_per_capita", [5000.0], share=1 / 3)
     spoil("country_profiles", "gpd_per_capita", [None, float("nan"), 0.0, -1.0], share=0.05)
-    spoil("country_profiles", "coastline", ["1.204,5", "\xa07,5\t", "1e3", "-0,5", ",5", "5\n"], 0.1)
+    odd_numbers = ["1.204,5", "\xa07,5\t", "1e3", "-0,5", ",5", "5\n"]
+    spoil("country_profiles", "coastline", odd_numbers, share=0.1)
     spoil("country_shapes", "iso_a3", [code, "", "-99"], share=0.05)
     spoil("iso_codes", "iso3", [f" {code}", " ", "-99"], share=0.05)
 
     newest = max(row["fetched_at"] for row in tables["rates_files"])
-    record = {"country_code": code, "indicator": "cases", "year_week": "2020-60", "weekly_count": 1e9}
+    week = {"country_code": code, "indicator": "cases", "year_week": "2020-60"}
+    record = week | {"weekly_count": 1e9}
     copies = [record | {"cumulative_count": n, "rate_14_day": "1e3"} for n in range(2000)]
     bodies = [json.dumps(copies), json.dumps(record), f"{json.dumps([record])} x", "[1]", "[{}]"]
     tables["rates_files"] += [

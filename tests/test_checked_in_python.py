@@ -7,7 +7,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from epistats import schemas, sql_twins
+from epistats import sql_twins
 from epistats.analytics import queries as analytics
 from epistats.analytics.sketches import heavy_reporters
 from epistats.jobs import queries as jobs
@@ -68,7 +68,8 @@ def test_match_country_names(spark, data_dir):
         {(row["country"] or "").strip() for row in datasets.read(data_dir, table)} - {""}
         for table in ("rates_stored", "country_profiles")
     )
-    wanted, offered = ({name: plain(name) for name in side} for side in (ours - theirs, theirs - ours))
+    wanted = {name: plain(name) for name in ours - theirs}
+    offered = {name: plain(name) for name in theirs - ours}
     found = tuples(quality.match_country_names(spark, data_dir))
     assert_same_rows(found, brute_force.closest_spellings(wanted, offered))
 
@@ -84,7 +85,8 @@ def test_the_sample_is_complete_unbiased_and_independent_of_layout(spark, data_d
     stored = Inputs(spark, data_dir).rates_stored()
     sample = tuples(quality.sample_for_inspection(spark, data_dir))
     assert set(sample) <= set(tuples(stored))
-    again = tables.stratified_sample(stored.repartition(7), ["continent", "indicator"], "row_id", 20)
+    reshuffled = stored.repartition(7)
+    again = tables.stratified_sample(reshuffled, ["continent", "indicator"], "row_id", 20)
     assert_same_rows(tuples(again), sample)
 
     strata, drawn, places = {}, {row[0] for row in sample}, []
@@ -100,9 +102,11 @@ def test_distinct_counts_are_within_five_percent(spark, duck, data_dir):
     exact = duck.sql("""
         SELECT date_trunc('month', date)::DATE AS month, count(*), count(DISTINCT location_key),
             count(DISTINCT split_part(location_key, '_', 1)), count(DISTINCT (location_key, date))
-        FROM vaccinations WHERE date IS NOT NULL AND location_key IS NOT NULL GROUP BY ROLLUP (month)
+        FROM vaccinations WHERE date IS NOT NULL AND location_key IS NOT NULL
+        GROUP BY ROLLUP (month)
     """).fetchall()
-    found = {row[0]: row[1:] for row in tuples(analytics.approx_reporting_locations(spark, data_dir))}
+    estimates = tuples(analytics.approx_reporting_locations(spark, data_dir))
+    found = {row[0]: row[1:] for row in estimates}
     assert len(found) == len(exact)
     for month, rows, *distinct in exact:
         assert found[month][0] == rows

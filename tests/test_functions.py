@@ -13,10 +13,10 @@ from tests.support import tuples
 CASES = {
     text.strip: {
         " a b ": "a b",
-        "\t\xa0France　\n": "France",
+        "\t\xa0France\u3000\n": "France",
         "Åland ": "Åland",
         "~x": "~x",
-        "​x": "​x",
+        "\u200bx": "\u200bx",
         " ": "",
         "": "",
         None: None,

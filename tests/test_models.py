@@ -9,7 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from epistats import schemas, sql_twins
-from epistats.models import forecast, nowcast, peer_groups, profiles, queries, uptake, vaccine_effect
+from epistats.models import (
+    forecast,
+    nowcast,
+    peer_groups,
+    profiles,
+    queries,
+    uptake,
+    vaccine_effect,
+)
 from epistats.plans.profiles import with_numbers
 from epistats.sources.inputs import Inputs
 from tests import datasets
@@ -163,7 +171,8 @@ def test_uptake_curves_are_recovered_despite_a_slip(spark):
 
 def test_uptake_projections_beat_standing_still(inputs):
     reports, cutoff = inputs.vaccinations(), (date(2021, 6, 20) - EPOCH).days
-    shares = uptake.weekly_shares(inputs.rates_stored(), reports, inputs.iso_codes(), schemas.VACCINATED)
+    rates, iso_codes = inputs.rates_stored(), inputs.iso_codes()
+    shares = uptake.weekly_shares(rates, reports, iso_codes, schemas.VACCINATED)
     fits = uptake.project(shares.where(shares.day <= cutoff)).dropna(subset="ceiling_pct")
     later = shares.where(shares.day > cutoff + 28).toPandas().merge(fits.toPandas())
     days = later.day - later.fastest_on.map(lambda day: (day - EPOCH).days)
@@ -178,13 +187,15 @@ def test_a_planted_vaccine_effect_is_told_apart_from_season_and_wealth(spark):
     for number in range(60):
         name, wealth, frailty = f"C{number}", chance.random(), chance.gauss(0, 0.5)
         pace = 0.02 + 0.05 * wealth + 0.05 * chance.random()
-        stored.append({"profile_id": number, "country": name, "gpd_per_capita": math.exp(8 + wealth)})
+        gdp = math.exp(8 + wealth)
+        stored.append({"profile_id": number, "country": name, "gpd_per_capita": gdp})
         for month in range(12):
             day, coverage = date(2021, month + 1, 1), pace * max(0, month - 4)
             drift = 0.3 * math.sin(month) - 0.1 * wealth * month + chance.gauss(0, 0.02)
             deaths = int(10_000 * math.exp(frailty + drift + effect * coverage))
             for indicator, count, delay in (("cases", 10**6, 0), ("deaths", deaths, 14)):
-                week = {"indicator": indicator, "weekly_count": count, "date": day + timedelta(delay)}
+                dated = day + timedelta(delay)
+                week = {"indicator": indicator, "weekly_count": count, "date": dated}
                 rates.append(week | {"row_id": len(rates), "country": name, "country_code": name})
             if coverage:
                 shares.append((name, float((day - EPOCH).days), coverage))

@@ -32,7 +32,8 @@ def test_lookup_matches_nulls_only_on_request(spark, match_nulls, for_null):
 
 
 def test_lookup_into_an_aggregate_splits_a_hot_key(spark):
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "md5(string(id))")
+    ids = spark.range(90_000, numPartitions=8)
+    rows = ids.selectExpr("if(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS payload")
     table = spark.range(90_000).groupBy(F.col("id").alias("key")).count()
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -85,7 +86,7 @@ def test_no_close_spelling_is_missed(spark, long_above):
         return {f"{number:03d}": form for number, form in enumerate(forms)}
 
     wanted, offered = texts(300), texts(80)
-    sides = (spark.createDataFrame(list(side.items()), ["name", "form"]) for side in (wanted, offered))
+    sides = (spark.createDataFrame(side.items(), ["name", "form"]) for side in (wanted, offered))
     expected = list(brute_force.closest_spellings(wanted, offered))
     assert {distance for *_, distance in expected} == {0, 1, 2, None}
     assert_same_rows(tuples(spelling.closest_spelling(*sides, long_above)), expected)
@@ -104,7 +105,8 @@ def test_no_nearer_point_is_missed(spark, monkeypatch, places):
     monkeypatch.setattr(nearest, "POINTS_PER_STRETCH", 16)
     points = {f"{number:03d}": place for number, place in enumerate(places)}
     rows = [(name, *place) for name, place in points.items()]
-    found = nearest.nearest_neighbours(spark.createDataFrame(rows, ["id", "longitude", "latitude"]), 3)
+    located = spark.createDataFrame(rows, ["id", "longitude", "latitude"])
+    found = nearest.nearest_neighbours(located, 3)
     assert_same_rows(tuples(found), brute_force.nearest(points, 3))
 
 

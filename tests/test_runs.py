@@ -74,7 +74,10 @@ def run(site: Path, command: str, *options: str) -> None:
 
 
 def set_up(site: Path) -> Path:
-    features = [{"properties": {"iso_a3": c}, "geometry": json.loads(g)} for c, g in OUTLINES.items()]
+    features = [
+        {"properties": {"iso_a3": code}, "geometry": json.loads(outline)}
+        for code, outline in OUTLINES.items()
+    ]
     download(site, "country_shapes/world.geojson", json.dumps({"features": features}))
     download(site, "profile_archives/profiles.zip", zipped({PROFILE_MEMBER: PROFILES}))
     download(site, "vaccination_files/first.csv", VACCINATIONS)
@@ -147,7 +150,8 @@ def test_a_daily_run_can_be_stopped_at_any_table_and_repeated(tmp_path, warehous
     site = set_up(tmp_path)
     before = tuples(warehouse.view())
     deliver(site, SECOND_DELIVERY, day=2)
-    download(site, "vaccinations/all.csv", "location_key,date,new_persons_vaccinated\nFR,2020-07-29,7")
+    history = "location_key,date,new_persons_vaccinated\nFR,2020-07-29,7"
+    download(site, "vaccinations/all.csv", history)
     daily = "daily-refresh", "--run-time=2027-01-02", "--since=2021-08-01"
     commit = Table._commit
 
@@ -168,7 +172,12 @@ def test_a_daily_run_can_be_stopped_at_any_table_and_repeated(tmp_path, warehous
     assert (rates.count(), rates.where("updated_at = '2027-01-02'").count()) == (10, 3)
     assert (view.count(), view.where("updated_at = '2027-01-02'").count()) == (10, 9)
     assert_same_rows(
-        tuples(view.where(view.date == WEEK_30), "country_code", "cumulative_count", "new_persons_vaccinated"),
+        tuples(
+            view.where(view.date == WEEK_30),
+            "country_code",
+            "cumulative_count",
+            "new_persons_vaccinated",
+        ),
         [("FRA", 31, 22), ("DEU", 45, 0), ("CZE", 0, 0), ("", 75, 0), (None, 75, None)],
     )
     run(site, *daily)

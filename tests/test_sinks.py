@@ -85,7 +85,8 @@ def test_the_view_follows_the_table_without_being_defined_again(spark, tmp_path,
     rows = frame(spark, schemas.WIDE, (week | {"country_code": code} for code in "ABC"))
     warehouse.global_table.replace(rows)
     warehouse.publish_view()
-    revised = rows.where("country_code = 'A'").withColumns({"note": F.lit("new"), "extra": F.lit(1)})
+    changes = {"note": F.lit("new"), "extra": F.lit(1)}
+    revised = rows.where("country_code = 'A'").withColumns(changes)
     warehouse.global_table.upsert(revised, schemas.RATES_KEY)
     seen = spark.newSession().table("shared_view.global_view") if namespace else warehouse.view()
     assert seen.columns == list(schemas.WIDE)
@@ -93,7 +94,8 @@ def test_the_view_follows_the_table_without_being_defined_again(spark, tmp_path,
 
 
 def test_csv_keeps_awkward_text_and_a_second_export_replaces_the_first(spark, tmp_path):
-    texts = [None, "", " ", " a\t", ",", '"', '""', '","', "\\", '\\"', "\n", "\r", "a\r\nb", "#", "暫⚠"]
+    texts = [None, "", " ", " a\t", ",", '"', '""', '","', "\\", '\\"']
+    texts += ["\n", "\r", "a\r\nb", "#", "暫⚠"]
     rows = [(text, text, 2020 + number % 2) for number, text in enumerate(texts)]
     export = CsvExport(spark, str(tmp_path), "year")
     for _ in range(2):
@@ -130,7 +132,8 @@ def test_the_declared_table_and_its_quarantine_share_out_the_input(spark, wareho
 def database(spark, tmp_path_factory) -> Database:
     folder = tmp_path_factory.mktemp("database")
     settings = folder / "settings.json"
-    settings.write_text(json.dumps({"url": Database.embedded(spark, str(folder)).url, "connections": 3}))
+    url = Database.embedded(spark, str(folder)).url
+    settings.write_text(json.dumps({"url": url, "connections": 3}))
     return Database.from_settings(spark, str(settings))
 
 

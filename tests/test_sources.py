@@ -31,7 +31,7 @@ def test_only_a_whole_array_of_objects_is_a_readable_feed(spark):
     assert tuples(rates_feed.all_records(feed), "file_id", "pos") == [(len(unreadable) + 1, 0)]
     assert_same_rows(
         tuples(rates_feed.rejects(feed), "file_id", "reason"),
-        [*((n, "unreadable_file") for n in range(len(unreadable))), (len(unreadable) + 1, "bad_week")],
+        [*enumerate(["unreadable_file"] * len(unreadable)), (len(unreadable) + 1, "bad_week")],
     )
 
 
@@ -48,20 +48,24 @@ def test_feed_numbers_are_json_numbers_or_plain_decimals_in_quotes(spark):
 
 
 def test_feed_text_is_unescaped_and_found_by_its_exact_key(spark):
-    body = r'[{"x": {"country": "no"}, "Country": "no", "continent": " ú", "source": [1], "note": 7}]'
+    body = """[
+        {"x": {"country": "no"}, "Country": "no", "continent": " \\u00fa", "source": [1], "note": 7}
+    ]"""
     feed = rates_feed.parse_feed(documents(spark, body))
     assert tuples(feed, "country", "continent", "source", "note") == [(None, " ú", "[1]", "7")]
 
 
 def test_schema_drift_tells_all_json_types_apart(spark):
-    body = '[{"s": "1", "n": 1.5, "n": 2, "b": false, "z": null, "o": {"inner": 1}, "a": []}, {"n": 1e9}]'
+    body = """[
+        {"s": "1", "n": 1.5, "n": 2, "b": false, "z": null, "o": {"inner": 1}, "a": []}, {"n": 1e9}
+    ]"""
     found = tuples(schema_drift(documents(spark, body)), "field", "json_type", "records")
     types = {"s": "string", "b": "boolean", "z": "null", "o": "object", "a": "array"}
     assert_same_rows(found, [("n", "number", 2), *((key, kind, 1) for key, kind in types.items())])
 
 
 def test_each_vaccination_file_is_read_by_its_own_header(spark):
-    reordered = '﻿new_persons_vaccinated,"location_key",remark,date\r\n\r\n'
+    reordered = '\ufeffnew_persons_vaccinated,"location_key",remark,date\r\n\r\n'
     reordered += '12.7,NA,"a, ""b""",2021-08-16\r\n"",""," ",2021-02-30\r\n1,short\r\n'
     plain = '\ndate,location_key\n2021-8-1," A,""B"\n2021-08-17,x"y\n,,\n,\n'
     lines = vaccination_feed.parse_lines(documents(spark, reordered, plain, "date", "", None))
@@ -80,10 +84,11 @@ def test_each_vaccination_file_is_read_by_its_own_header(spark):
 
 def test_archives_are_read_by_header_and_bad_ones_are_set_aside(spark):
     member = profile_archives.PROFILE_MEMBER
-    text = '﻿GDP ($ per capita),Country,Literacy (%),Population\r\n\r\n'
+    text = '\ufeffGDP ($ per capita),Country,Literacy (%),Population\r\n\r\n'
     text += '7.5,"Two\r\nlines ""x"" ","99,5",unknown\r\n1,short\r\n,NA,,12\r\n'
     good = zipped({"other.csv": "Country\nno", member: text})
-    contents = [good, None, b"no zip", good[:-9], zipped({"about.txt": ""}), zipped({member: b"\xff"})]
+    contents = [good, None, b"no zip", good[:-9]]
+    contents += [zipped({"about.txt": ""}), zipped({member: b"\xff"})]
     rows = [{"archive_id": n, "fetched_at": FETCHED, "content": c} for n, c in enumerate(contents)]
     long_name = "x" * 200_000
     newer = zipped({member: f"Country\n{long_name}"})
@@ -112,8 +117,10 @@ def test_malformed_geometries_give_no_vertices(spark):
     whole = polygon(square(0, 0, 1))
     malformed = [None, "", whole[:-1], f"{whole}x", f"[{whole}]", polygon(), polygon([])]
     malformed += [multipolygon(), multipolygon(square(0, 0, 1)), polygon([[0, 0], [1]])]
-    malformed += [polygon(square(0, 0, 1), None), polygon([[0, "1"]]), whole.replace("Polygon", "X")]
-    outlines = shapes.parse_outlines(_shapes(spark, [*malformed, polygon([[1, 2, 99], [3, 4.5, 99]])]))
+    malformed += [polygon(square(0, 0, 1), None), polygon([[0, "1"]])]
+    malformed.append(whole.replace("Polygon", "MultiLineString"))
+    with_heights = polygon([[1, 2, 99], [3, 4.5, 99]])
+    outlines = shapes.parse_outlines(_shapes(spark, [*malformed, with_heights]))
     assert tuples(shapes.vertices(outlines), "vertex_no", "x", "y") == [(0, 1, 2), (1, 3, 4.5)]
     assert shapes.rejects(outlines).count() == len(malformed)
 
