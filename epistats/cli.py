@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 from functools import cached_property
 
@@ -74,6 +74,10 @@ class Call:
         root, namespace = self.options["warehouse"], self.options.get("namespace")
         return Warehouse(self.spark, root, namespace=namespace)
 
+    @cached_property
+    def namespace(self) -> str:
+        return self.options.get("namespace", "epistats")
+
     @cached_property
     def run_time(self) -> datetime:
         return self.options.get("run_time") or datetime.now(UTC).replace(tzinfo=None)
@@ -130,6 +134,12 @@ def daily_refresh(call: Call) -> None:
     runs.daily_refresh(call.inputs, call.warehouse, call.run_time)
 
 
+@command(*LOAD, "--since")
+def validate_feed(call: Call) -> None:
+    """Quarantine every fault of the landed JSON without loading anything."""
+    ingest.validate_feed(call.inputs.rates_files(), call.warehouse)
+
+
 @command(*STAMPED_LOAD)
 def load_rates(call: Call) -> None:
     """Replace the rates table from the landed JSON."""
@@ -187,6 +197,12 @@ def refresh_global_table(call: Call) -> None:
     global_table.refresh(call.warehouse.rates.read(), context, call.warehouse, call.run_time)
 
 
+@command("--warehouse", "--namespace")
+def publish_view(call: Call) -> None:
+    """Create or replace the view over the wide table in the catalog."""
+    replace(call.warehouse, namespace=call.namespace).publish_view()
+
+
 @command(*STAMPED_LOAD)
 def build_typed_table(call: Call) -> None:
     """Replace the analysts' wide table from the stored tables."""
@@ -260,8 +276,7 @@ def export_csv(call: Call) -> None:
 @command("--warehouse", "--namespace")
 def declare_table(call: Call) -> None:
     """Load the rates into a catalog table with length limits and a primary key."""
-    namespace = call.options.get("namespace", "epistats")
-    publish.load_declared_table(call.rates, call.warehouse, namespace)
+    publish.load_declared_table(call.rates, call.warehouse, call.namespace)
 
 
 @command("--warehouse", "--database")

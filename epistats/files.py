@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Give the full URI of a path, which means the same in every session."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder lies at ``path``."""
     file_system, location = _locate(spark, path)

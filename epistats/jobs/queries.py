@@ -25,10 +25,6 @@ def _trial(spark: SparkSession, data_dir: str) -> tuple[Inputs, Warehouse]:
     return Inputs(spark, data_dir), Warehouse.temporary(spark)
 
 
-def _history(inputs: Inputs) -> DataFrame:
-    return spread(inputs.rates_stored(), "row_id")
-
-
 def load_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the weekly counts from the landed JSON for the first time."""
     inputs, warehouse = _trial(spark, data_dir)
@@ -38,7 +34,7 @@ def load_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all landed deliveries into the stored weekly counts."""
     inputs, warehouse = _trial(spark, data_dir)
-    warehouse.rates.replace(_history(inputs))
+    warehouse.rates.replace(inputs.rates_stored())
     table = ingest.refresh_rates(inputs.rates_files(), warehouse, NEXT_RUN)
     return table.read().select(*schemas.RATES)
 
@@ -85,21 +81,21 @@ def rates_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_global_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the wide table from the stored inputs."""
     inputs, warehouse = _trial(spark, data_dir)
-    context = runs.history_context(inputs)
-    return global_table.build(_history(inputs), context, warehouse, FIRST_RUN).read()
+    rates, context = inputs.rates_stored(), runs.history_context(inputs)
+    return global_table.build(rates, context, warehouse, FIRST_RUN).read()
 
 
 def build_global_table_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the analysts' wide table, with numeric measures and one row per weekly row."""
     inputs, warehouse = _trial(spark, data_dir)
-    context = runs.history_context(inputs)
-    return global_table.build_for_analysis(_history(inputs), context, warehouse, FIRST_RUN).read()
+    rates, context = inputs.rates_stored(), runs.history_context(inputs)
+    return global_table.build_for_analysis(rates, context, warehouse, FIRST_RUN).read()
 
 
 def refresh_global_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the wide table and its view, refresh the table a day later, and read the view."""
     inputs, warehouse = _trial(spark, data_dir)
-    rates, context = _history(inputs), runs.history_context(inputs)
+    rates, context = inputs.rates_stored(), runs.history_context(inputs)
     global_table.build(rates, context, warehouse, FIRST_RUN)
     warehouse.publish_view()
     global_table.refresh(rates, context, warehouse, NEXT_RUN)
@@ -135,13 +131,14 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_rates_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the weekly counts as CSV folders by year and read them back."""
     inputs, warehouse = _trial(spark, data_dir)
-    return publish.export_by_year(_history(inputs), f"{warehouse.root}/rates_by_year").read()
+    rates = spread(inputs.rates_stored(), "row_id")
+    return publish.export_by_year(rates, f"{warehouse.root}/rates_by_year").read()
 
 
 def create_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the weekly counts into a catalog table with length limits and a primary key."""
     inputs, warehouse = _trial(spark, data_dir)
-    return publish.load_declared_table(_history(inputs), warehouse, TRIAL_NAMESPACE)
+    return publish.load_declared_table(inputs.rates_stored(), warehouse, TRIAL_NAMESPACE)
 
 
 def upsert_rates_to_database(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistats.functions.text import stripped
+from epistats.operators.joins import lookup
 from epistats.operators.keys import first_per_key
 from epistats.plans import weekly
 from epistats.plans.profiles import first_per_country
@@ -20,6 +21,13 @@ from epistats.runtime import materialize
 
 LAGS_WEEKS = (1, 2, 3)
 
+# The last is the estimate. The others show how much of the raw association each step explains.
+ADJUSTMENTS = {
+    "country": "{x}",
+    "country, season": "{x} - mean_{x}",
+    "country, season, wealth": "{x} - mean_{x} - slope_{x} * (wealth - mean_wealth)",
+}
+
 # With fewer cases in a month, deaths per case are mostly chance.
 MIN_MONTHLY_CASES = 500
 COVERAGE_STEP = 0.1
@@ -61,15 +69,20 @@ def _panel(
     )
 
 
-def _beyond_season_and_wealth(panel: DataFrame) -> DataFrame:
-    """Replace change and coverage by their residuals from each month's line in wealth."""
+def _adjusted(panel: DataFrame) -> DataFrame:
+    """Give what is left of ``change`` and ``coverage`` after each further adjustment."""
     names, period = ("change", "coverage"), ["lag_weeks", "month"]
     lines = panel.groupBy(*period).agg(
         *(F.avg(name).alias(f"mean_{name}") for name in (*names, "wealth")),
         *(F.zeroifnull(F.regr_slope(name, "wealth")).alias(f"slope_{name}") for name in names),
     )
-    residual = "{0} - mean_{0} - slope_{0} * (wealth - mean_wealth)"
-    return panel.join(lines, period).withColumns({n: F.expr(residual.format(n)) for n in names})
+
+    def left_after(adjustment: str) -> Column:
+        rest = (F.expr(ADJUSTMENTS[adjustment].format(x=name)).alias(name) for name in names)
+        return F.struct(F.lit(adjustment).alias("adjusted_for"), *rest)
+
+    versions = F.inline(F.array(*map(left_after, ADJUSTMENTS)))
+    return lookup(panel, lines, period).select("lag_weeks", "country_code", versions)
 
 
 def _reduction_pct(coefficient: Column) -> Column:
@@ -79,14 +92,14 @@ def _reduction_pct(coefficient: Column) -> Column:
 def estimate(
     rates: DataFrame, shares: DataFrame, profiles: DataFrame, lags: Sequence[int] = LAGS_WEEKS
 ) -> DataFrame:
-    """Estimate the effect once for each assumed delay from case to death.
+    """Estimate the effect for each assumed delay from case to death and each adjustment.
 
     ``shares`` are the weekly shares of fully vaccinated people. ``coefficient`` is the change in
     log deaths per case from nobody to everybody vaccinated, and its standard error is clustered by
     country. ``reduction_pct`` is the fall per ten points of coverage, with its 95 percent interval.
     """
-    residuals = _beyond_season_and_wealth(materialize(_panel(rates, shares, profiles, lags)))
-    per_country = residuals.groupBy("lag_weeks", "country_code").agg(
+    residuals = _adjusted(materialize(_panel(rates, shares, profiles, lags)))
+    per_country = residuals.groupBy("lag_weeks", "adjusted_for", "country_code").agg(
         F.count("*").alias("months"),
         F.expr("sum(coverage * change) AS xy"),
         F.expr("sum(coverage * coverage) AS xx"),
@@ -96,7 +109,7 @@ def estimate(
     slope = F.sum(xy) / variation
     scatter = F.sum(xy * xy) - 2 * slope * F.sum(xy * xx) + slope * slope * F.sum(xx * xx)
     error = F.sqrt(F.abs(scatter) * F.try_divide(countries, countries - 1)) / variation
-    fit = per_country.groupBy("lag_weeks").agg(
+    fit = per_country.groupBy("lag_weeks", "adjusted_for").agg(
         countries.alias("countries"),
         F.sum("months").alias("country_months"),
         slope.alias("coefficient"),

@@ -38,6 +38,14 @@ def join_exploded(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
     return left.join(right.hint("merge"), list(key))
 
 
+def on_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """Keep the rows whose ``date`` occurs in another table, without shuffling them.
+
+    The distinct dates are broadcast: the calendar bounds them, however large that table is.
+    """
+    return rows.join(F.broadcast(other.select("date").distinct()), "date", "left_semi")
+
+
 def trailing_join(
     rows: DataFrame,
     daily: DataFrame,

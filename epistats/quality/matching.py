@@ -17,7 +17,8 @@ from epistats.runtime import materialize, spread
 
 def join_coverage(rates: DataFrame, context: wide.Context) -> DataFrame:
     """Count per name and code what each of the wide table's three joins would find."""
-    days = vaccinations.rollup(context.vaccinations, context.iso_codes).select(*WEEK_KEY).distinct()
+    reports = context.needed_by(rates).vaccinations
+    days = vaccinations.rollup(reports, context.iso_codes).select(*WEEK_KEY).distinct()
     profiles = context.profiles.groupBy(strip("country").alias("country")).agg(
         F.count("*").alias("profile_matches")
     )

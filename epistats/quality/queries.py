@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epistats.jobs import ingest
 from epistats.jobs.publish import DECLARED_KEY
 from epistats.jobs.runs import history_context
 from epistats.operators.keys import key_violations
@@ -12,15 +13,14 @@ from epistats.quality import feed, matching, rates, tables, vaccinations
 from epistats.runtime import concurrently
 from epistats.sinks.warehouse import Warehouse
 from epistats.sources.inputs import Inputs
-from epistats.sources.rates_feed import parse_feed
 
 SAMPLE_SIZE = 20
 
 
 def validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every faulty file and record of the weekly feed in a quarantine table."""
-    faults = feed.faults(parse_feed(Inputs(spark, data_dir).rates_files()))
-    return Warehouse.temporary(spark).quarantine("feed_faults").replace(faults).read()
+    files = Inputs(spark, data_dir).rates_files()
+    return ingest.validate_feed(files, Warehouse.temporary(spark)).read()
 
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from epistats import schemas
+from epistats import files, schemas
 from epistats.sinks.warehouse import quoted
 
 
@@ -22,6 +22,7 @@ def replace_declared_table(
     pointed at that folder, so readers never see it half loaded.
     """
     spark, load = rows.sparkSession, uuid4().hex
+    path = files.absolute(spark, path)
     table, twin = quoted(namespace, name), quoted(namespace, f"{name}_{load}")
     folder = _literal(f"{path}/{load}")
     definition = f"({schemas.ddl(columns)}) USING parquet LOCATION {folder}"

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epistats import schemas
+from epistats import files, schemas
 from epistats.runtime import scratch_folder
 from epistats.sinks.table import MAX_PATCHES, Table
 
@@ -69,7 +69,10 @@ class Warehouse:
 
     def publish_view(self) -> None:
         """Create or replace the view that passes the wide table's 39 columns through."""
-        self._point_view_at(self.global_table)
+        table = self.global_table
+        if self.namespace and table.version().patches:
+            table.replace(table.read())
+        self._point_view_at(table)
         kind = "VIEW" if self.namespace else "TEMPORARY VIEW"
         self.spark.sql(
             f"CREATE OR REPLACE {kind} {self._qualified(self.view_name)} "
@@ -92,8 +95,9 @@ class Warehouse:
         if not self.namespace:
             table.read().createOrReplaceTempView(self._source_name)
             return
+        location = files.absolute(self.spark, table.location())
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.namespace)}")
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self._source_name} "
-            f"AS SELECT {', '.join(schemas.WIDE)} FROM {quoted('parquet', table.location())}"
+            f"AS SELECT {', '.join(schemas.WIDE)} FROM {quoted('parquet', location)}"
         )

@@ -12,8 +12,7 @@ from epistats.schemas import CASES, DOSES
 from epistats.sinks.table import Table
 from epistats.sinks.warehouse import Warehouse
 from epistats.sources import rates_feed
-from epistats.streaming.runner import drain
-from epistats.streaming.vaccinations import on_same_days
+from epistats.streaming.runner import drain, stored_on_dates_of
 
 RECORD = ("file_id", "pos", *WEEK_KEY, "weekly_count")
 REPORT = ("location_key", DOSES, "received_at")
@@ -51,7 +50,7 @@ def match_feeds(
         with cached(batch) as new:
             pairs = _pairs(new, new)
             if seen.exists():
-                earlier = on_same_days(seen.read(), new)
+                earlier = stored_on_dates_of(new, seen)
                 pairs = _pairs(new, new.unionByName(earlier)).union(_pairs(earlier, new))
             # In this order, a replay never finds its own rows among the earlier ones.
             matches.append(pairs, batch_name)

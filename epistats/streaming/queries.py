@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from epistats import schemas
 from epistats.jobs.queries import NEXT_RUN
 from epistats.jobs.runs import history_context
-from epistats.runtime import spread
 from epistats.sinks.warehouse import Warehouse
 from epistats.sources.inputs import Inputs
 from epistats.streaming import matching, rates, vaccinations
@@ -19,7 +18,7 @@ def _trial(spark: SparkSession, data_dir: str) -> tuple[Inputs, Warehouse, str]:
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply weekly feed files to the stored weekly counts as they land."""
     inputs, warehouse, checkpoint = _trial(spark, data_dir)
-    warehouse.rates.replace(spread(inputs.rates_stored(), "row_id"))
+    warehouse.rates.replace(inputs.rates_stored())
     table = rates.refresh_rates(inputs.rates_files_stream(), warehouse, checkpoint, NEXT_RUN)
     return table.read().select(*schemas.RATES)
 

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epistats import schemas
+from epistats.functions.dates import is_week_date
 from epistats.operators.keys import fill_missing, first_per_key
 from epistats.plans import history, rates, weekly, wide
 from epistats.runtime import cached, concurrently, materialize
@@ -76,7 +78,9 @@ def refresh_global_table(
 
     The lookups are computed once per run, not once per batch.
     """
-    steps = (lambda table=table: materialize(table) for table in wide.first_matches(context))
+    on_week_dates = context.vaccinations.where(is_week_date(F.col("date")))
+    matches = wide.first_matches(context._replace(vaccinations=on_week_dates))
+    steps = (partial(materialize, table) for table in matches)
     lookups = wide.Lookups(*concurrently(warehouse.spark, *steps))
 
     def extended(records: DataFrame) -> DataFrame:

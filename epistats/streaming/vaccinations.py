@@ -13,7 +13,7 @@ from epistats.runtime import concurrently
 from epistats.schemas import DOSES, VACCINATED, VACCINATION_REPORT
 from epistats.sinks.table import Table
 from epistats.sinks.warehouse import Warehouse
-from epistats.streaming.runner import drain, keep_current
+from epistats.streaming.runner import drain, keep_current, stored_on_dates_of
 
 
 def maintain_rollup(
@@ -47,7 +47,7 @@ def pass_on_once(reports: DataFrame, warehouse: Warehouse, checkpoint: str) -> T
         placed = batch.where(is_placed()).select(*VACCINATION_REPORT)
         new = placed.distinct()
         if table.exists():
-            passed = on_same_days(table.read(), placed)
+            passed = stored_on_dates_of(placed, table)
             new = lookup(new, passed, new.columns, "left_anti", match_nulls=True)
         table.append(new, batch_name)
 
@@ -55,12 +55,6 @@ def pass_on_once(reports: DataFrame, warehouse: Warehouse, checkpoint: str) -> T
     return table
 
 
-def on_same_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Narrow a scan to the days that a batch mentions, a list no longer than the calendar."""
-    days = batch.agg(F.collect_set("date")).first()[0]
-    return stored.where(F.col("date").isin(days))
-
-
 def total_weekly_doses(reports: DataFrame, warehouse: Warehouse, checkpoint: str) -> Table:
     """Keep national doses per calendar week, counting late reports apart and listing them.
 

@@ -199,13 +199,15 @@ def test_a_planted_vaccine_effect_is_told_apart_from_season_and_wealth(spark):
                 rates.append(week | {"row_id": len(rates), "country": name, "country_code": name})
             if coverage:
                 shares.append((name, float((day - EPOCH).days), coverage))
-    fit = vaccine_effect.estimate(
+    fits = vaccine_effect.estimate(
         frame(spark, schemas.STORED_RATES, rates),
         spark.createDataFrame(shares, ["country_code", "day", "share"]),
         frame(spark, schemas.STORED_PROFILES, stored),
         lags=[2],
-    ).first()
-    assert fit.countries == 60
+    )
+    _, confounded, fit = fits.orderBy("adjusted_for").collect()
+    assert (fit.adjusted_for, fit.countries) == ("country, season, wealth", 60)
+    assert confounded.coefficient < effect - 0.5
     assert abs(fit.coefficient - effect) < 3 * fit.standard_error < 0.15
     assert fit.reduction_low_pct < fit.reduction_pct < fit.reduction_high_pct
 

@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from epistats import schemas
+from epistats import cli, schemas
 from epistats.jobs import publish
 from epistats.operators.keys import KeyViolation
 from epistats.sinks.csv_export import CsvExport
@@ -93,9 +94,19 @@ def test_the_view_follows_the_table_without_being_defined_again(spark, tmp_path,
     assert dict(tuples(seen, "country_code", "note")) == {"A": "new", "B": None, "C": None}
 
 
+def test_a_patched_table_can_be_shared_afterwards(spark, warehouse):
+    rows = frame(spark, schemas.WIDE, ({"country_code": code} for code in "ABC"))
+    revised = rows.where("country_code = 'A'").withColumn("note", F.lit("new"))
+    assert warehouse.global_table.replace(rows).upsert(revised, ["country_code"]).version().patches
+    cli.main(["publish-view", f"--warehouse={warehouse.root}", "--namespace=later"])
+    seen = spark.newSession().table("later.global_view")
+    assert dict(tuples(seen, "country_code", "note")) == {"A": "new", "B": None, "C": None}
+
+
 def test_csv_keeps_awkward_text_and_a_second_export_replaces_the_first(spark, tmp_path):
     texts = [None, "", " ", " a\t", ",", '"', '""', '","', "\\", '\\"']
     texts += ["\n", "\r", "a\r\nb", "#", "暫⚠"]
+    texts += map("".join, product('\x00"\\,\n a', repeat=4))
     rows = [(text, text, 2020 + number % 2) for number, text in enumerate(texts)]
     export = CsvExport(spark, str(tmp_path), "year")
     for _ in range(2):

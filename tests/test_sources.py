@@ -93,7 +93,7 @@ def test_archives_are_read_by_header_and_bad_ones_are_set_aside(spark):
     long_name = "x" * 200_000
     newer = zipped({member: f"Country\n{long_name}"})
     rows.append({"archive_id": 8, "fetched_at": FETCHED, "content": zipped({member: ""})})
-    rows.append({"archive_id": 9, "fetched_at": datetime(2022, 1, 1), "content": newer})
+    rows.append({"archive_id": 9, "fetched_at": datetime(9999, 1, 1), "content": newer})
     unpacked = profile_archives.unpack(frame(spark, schemas.LANDED_ARCHIVES, rows))
 
     profiles = profile_archives.profiles(unpacked).orderBy("profile_id")
