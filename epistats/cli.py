@@ -37,7 +37,7 @@ OPTIONS = {
     "--inputs": {"required": True, "help": "folder of inputs"},
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--run-time": {"type": datetime.fromisoformat, "help": "stamp for the rows; default now, UTC"},
-    "--since": {"type": datetime.fromisoformat, "help": "take only deliveries fetched after this"},
+    "--since": {"type": datetime.fromisoformat, "help": "take only files fetched after this"},
     "--namespace": {"help": "catalog namespace to publish in"},
     "--checkpoint": {"help": "folder for the stream's progress; default inside the warehouse"},
     "--database": {"required": True, "help": "JSON file with the JDBC url and properties"},
@@ -48,6 +48,7 @@ OPTIONS = {
     "--limit": {"type": int, "help": "number of countries to list"},
     "report": {"choices": REPORTS},
     "query": {"choices": catalogue.queries(), "metavar": "query", "help": "one of list-queries"},
+    "table": {"help": "name of a table in the warehouse"},
     "statement": {"help": "Spark SQL that reads global_view"},
 }
 LOAD = ("--inputs", "--warehouse")
@@ -292,6 +293,19 @@ def refresh_database(call: Call) -> None:
     publish.refresh_database(files, call.database, call.warehouse, call.run_time)
 
 
+@command("--warehouse", "--database")
+def mirror_global_table(call: Call) -> None:
+    """Bring the database's copy of the wide table and its view up to date."""
+    publish.mirror_global_table(call.warehouse, call.database)
+
+
+@command("table", "--warehouse")
+def list_unused(call: Call) -> None:
+    """Print the folders that a table's latest version doesn't need."""
+    for folder in call.warehouse.table(call.options["table"]).unused_folders():
+        print(folder)
+
+
 @command("report", "--warehouse", "--output", *(f"--{name}" for name in REPORT_PARAMETERS))
 def report(call: Call) -> None:
     """Answer a report from the wide view."""

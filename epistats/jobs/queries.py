@@ -56,7 +56,7 @@ def load_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_vaccination_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed vaccination CSV files, each by its own header."""
     inputs, warehouse = _trial(spark, data_dir)
-    return ingest.load_vaccination_files(inputs.vaccination_files(), warehouse).read()
+    return ingest.load_vaccination_files(inputs.vaccination_files(), warehouse).read().drop("pos")
 
 
 def scan_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ dashboards see all of it or none. The SQL used is that of PostgreSQL 15 and late
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -79,14 +79,29 @@ class Database:
     def upsert(self, table: str, batch: DataFrame, key: Sequence[str]) -> None:
         """Insert new keys and overwrite every column of known ones, wholly or not at all."""
         names = [f'"{name}"' for name in batch.columns]
+        assignments = ", ".join(f"{name} = s.{name}" for name in names)
+        values = ", ".join(f"s.{name}" for name in names)
         with self._staged(table, batch, key) as staging, self._transaction() as connection:
-            self._execute(
-                connection,
-                f'MERGE INTO {table} t USING {staging} s ON t."{ROW_KEY}" = s."{ROW_KEY}" '
-                f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{n} = s.{n}' for n in names)} "
-                f'WHEN NOT MATCHED THEN INSERT ("{ROW_KEY}", {", ".join(names)}) '
-                f'VALUES (s."{ROW_KEY}", {", ".join(f"s.{n}" for n in names)})',
-            )
+            merge = f"""
+                MERGE INTO {table} t USING {staging} s ON t."{ROW_KEY}" = s."{ROW_KEY}"
+                WHEN MATCHED THEN UPDATE SET {assignments}
+                WHEN NOT MATCHED THEN
+                    INSERT ("{ROW_KEY}", {", ".join(names)}) VALUES (s."{ROW_KEY}", {values})
+            """
+            self._execute(connection, merge)
+
+    def has(self, table: str) -> bool:
+        """Tell whether a table or view exists."""
+        with self._transaction() as connection:
+            return self._has_table(connection, table)
+
+    def define_view(self, view: str, table: str, columns: Iterable[str]) -> None:
+        """Create or replace a view that passes columns of a table through."""
+        names = ", ".join(f'"{name}"' for name in columns)
+        with self._transaction() as connection:
+            if self._has_table(connection, view):
+                self._execute(connection, f"DROP VIEW {view}")
+            self._execute(connection, f"CREATE VIEW {view} AS SELECT {names} FROM {table}")
 
     def read(self, table: str) -> DataFrame:
         """Read a table written by :meth:`replace`, one range of keys per connection."""

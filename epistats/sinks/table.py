@@ -134,6 +134,12 @@ class Table:
         names = ",".join(version.folders)
         return f"{self.path}/data/" + (names if len(version.folders) == 1 else f"{{{names}}}")
 
+    def unused_folders(self) -> list[str]:
+        """List the folders of older versions and unfinished writes, for a retention job."""
+        version, data = self.version(), f"{self.path}/data"
+        unused = set(files.list_names(self.spark, data)) - {*version.folders, *version.patches}
+        return [f"{data}/{name}" for name in sorted(unused)]
+
     def _takes_patch(self, current: Version, key: list[str], count: int) -> bool:
         return (
             (not current.patches or current.key == key)

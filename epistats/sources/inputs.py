@@ -21,7 +21,7 @@ class Inputs:
 
     An input is the Parquet table ``NAME.parquet`` or, failing that, the folder ``NAME`` of files
     as they were downloaded. ``files_per_batch`` bounds how much a stream takes in at a time, and
-    ``delivered_after`` lets a batch refresh skip deliveries that it has already applied.
+    ``delivered_after`` lets a batch refresh skip the files that it has already applied.
     """
 
     spark: SparkSession
@@ -31,10 +31,7 @@ class Inputs:
 
     def rates_files(self) -> DataFrame:
         """Landed JSON documents of the weekly feed. Those fetched together form a delivery."""
-        documents = self._read("rates_files", schemas.LANDED_DOCUMENTS, downloads.documents)
-        if self.delivered_after:
-            documents = documents.where(F.col("fetched_at") > wall_clock(self.delivered_after))
-        return spread(documents, "file_id")
+        return self._documents("rates_files")
 
     def feed_records(self) -> DataFrame:
         """The typed records of :meth:`rates_files` that have a valid week."""
@@ -42,8 +39,7 @@ class Inputs:
 
     def vaccination_files(self) -> DataFrame:
         """Landed CSV documents of the vaccination feed, each with a header of its own."""
-        documents = self._read("vaccination_files", schemas.LANDED_DOCUMENTS, downloads.documents)
-        return spread(documents, "file_id")
+        return self._documents("vaccination_files")
 
     def profile_archives(self) -> DataFrame:
         """Landed ZIP archives of country profiles."""
@@ -86,6 +82,12 @@ class Inputs:
         """Tell whether an input is present in either form."""
         return any(files.exists(self.spark, f"{self.root}/{name}{end}") for end in (".parquet", ""))
 
+    def _documents(self, name: str) -> DataFrame:
+        documents = self._read(name, schemas.LANDED_DOCUMENTS, downloads.documents)
+        if self.delivered_after:
+            documents = documents.where(F.col("fetched_at") > wall_clock(self.delivered_after))
+        return spread(documents, "file_id")
+
     def _read(
         self,
         name: str,

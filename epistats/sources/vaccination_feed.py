@@ -61,8 +61,8 @@ def parse_lines(files: DataFrame) -> DataFrame:
 
 
 def reports(lines: DataFrame) -> DataFrame:
-    """Give the well-formed lines as typed reports, with their ``file_id``."""
-    return lines.where(F.col("malformed").isNull()).drop("pos", "malformed")
+    """Give the well-formed lines as typed reports, with their ``file_id`` and ``pos``."""
+    return lines.where(F.col("malformed").isNull()).drop("malformed")
 
 
 def rejects(lines: DataFrame) -> DataFrame:

@@ -73,14 +73,14 @@ def run(site: Path, command: str, *options: str) -> None:
     cli.main([command, f"--inputs={site}/inputs", f"--warehouse={site}/warehouse", *options])
 
 
-def set_up(site: Path) -> Path:
+def set_up(site: Path, vaccination_input: str = "vaccination_files") -> Path:
     features = [
         {"properties": {"iso_a3": code}, "geometry": json.loads(outline)}
         for code, outline in OUTLINES.items()
     ]
     download(site, "country_shapes/world.geojson", json.dumps({"features": features}))
     download(site, "profile_archives/profiles.zip", zipped({PROFILE_MEMBER: PROFILES}))
-    download(site, "vaccination_files/first.csv", VACCINATIONS)
+    download(site, f"{vaccination_input}/first.csv", VACCINATIONS)
     deliver(site, FIRST_DELIVERY, day=1)
     run(site, "first-load", "--run-time=2027-01-01")
     return site
@@ -152,6 +152,7 @@ def test_a_daily_run_can_be_stopped_at_any_table_and_repeated(tmp_path, warehous
     deliver(site, SECOND_DELIVERY, day=2)
     history = "location_key,date,new_persons_vaccinated\nFR,2020-07-29,7"
     download(site, "vaccinations/all.csv", history)
+    download(site, "vaccination_files/second.csv", history.replace("FR", "DE"), day=2)
     daily = "daily-refresh", "--run-time=2027-01-02", "--since=2021-08-01"
     commit = Table._commit
 
@@ -178,7 +179,7 @@ def test_a_daily_run_can_be_stopped_at_any_table_and_repeated(tmp_path, warehous
             "cumulative_count",
             "new_persons_vaccinated",
         ),
-        [("FRA", 31, 22), ("DEU", 45, 0), ("CZE", 0, 0), ("", 75, 0), (None, 75, None)],
+        [("FRA", 31, 22), ("DEU", 45, 7), ("CZE", 0, 0), ("", 75, 0), (None, 75, None)],
     )
     run(site, *daily)
     assert_same_rows(tuples(warehouse.view()), tuples(view))
@@ -203,6 +204,12 @@ def test_single_steps_and_streams_work_on_the_same_warehouse(tmp_path, warehouse
     assert warehouse.table("rates_change_log").read().where("change = 'inserted'").count() == 2
 
 
+def test_one_csv_with_the_whole_history_of_vaccinations_is_enough(tmp_path, warehouse):
+    run(set_up(tmp_path, vaccination_input="vaccinations"), "daily-refresh")
+    vaccinated = warehouse.view().where("new_persons_vaccinated > 0")
+    assert tuples(vaccinated, "country_code", "new_persons_vaccinated") == [("FRA", 15)]
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     cli.main(["list-queries"])
     assert "weekly_growth" in capsys.readouterr().out

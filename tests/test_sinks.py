@@ -54,6 +54,7 @@ def test_failed_writes_leave_the_previous_rows(spark, table):
         with pytest.raises(KeyViolation):
             table.upsert(pairs(spark, *((key, 2) for key in bad_keys)), ["key"])
     assert tuples(table.read()) == [("a", 1)]
+    assert len(table.unused_folders()) == 4 and table.location() not in table.unused_folders()
 
 
 def test_replacing_changes_the_schema_but_not_what_a_reader_holds(spark, table):
@@ -170,6 +171,17 @@ def test_a_failed_database_upsert_changes_nothing_and_leaves_no_staging_table(sp
     assert tuples(tables, "tablename") == [("WHOLE",)]
 
 
+def test_the_databases_view_follows_the_wide_table(spark, warehouse, database):
+    week = {"date": date(2020, 1, 8), "indicator": "cases"}
+    for count, codes in enumerate([["A", "A", "B", None], ["B", "C"]]):
+        rows = (week | {"country_code": code, "weekly_count": count} for code in codes)
+        warehouse.global_table.replace(frame(spark, schemas.WIDE, rows))
+        publish.mirror_global_table(warehouse, database)
+    view = database.scan("global_view", ["1 = 1"])
+    assert dict(view.dtypes) == schemas.WIDE
+    assert_same_rows(tuples(view, "country_code", "weekly_count"), [("A", 0), ("B", 1), ("C", 1)])
+
+
 def test_rows_inserted_twice_by_a_retried_task_are_staged_again(spark, database, monkeypatch):
     write = DataFrameWriter.jdbc
 
