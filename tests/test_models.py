@@ -39,6 +39,42 @@ def tripled(rows, column: str, where):
     return rows.withColumn(column, F.col(column) * F.when(where, 3).otherwise(1))
 
 
+LATER_WEEKS = f"""
+    FROM ({sql_twins.statement("consecutive_weeks")})
+    WHERE indicator = 'cases' AND date > '2021-03-31'
+"""
+
+# What each model returns apart from its estimate, which is the last column.
+FACTS = {
+    "forecast_weekly_cases": f"""
+        SELECT country_code, date, previous_weekly, weekly_count {LATER_WEEKS}
+    """,
+    "predict_case_surge": f"""
+        SELECT country_code, date, 4 * weekly_count >= 5 * previous_weekly
+        {LATER_WEEKS} AND previous_weekly >= 20
+    """,
+    "nowcast_recent_weeks": f"""
+        SELECT country_code, date, first(weekly_count ORDER BY fetched_at, file_id, pos),
+            first(weekly_count ORDER BY fetched_at DESC, file_id, pos)
+        FROM ({sql_twins.statement("coded_records")})
+        WHERE indicator = 'cases' AND weekly_count > 0 AND date > '2021-08-13'
+        GROUP BY ALL HAVING min(fetched_at)::DATE - date <= 7
+    """,
+    "impute_profile_gdp": f"""
+        SELECT profile_id, if(gpd_per_capita > 0, if(profile_id % 5, 'train', 'test'), 'missing'),
+            gpd_per_capita
+        FROM ({sql_twins.statement("stripped_profiles")})
+    """,
+}
+
+
+@pytest.mark.parametrize("name", FACTS)
+def test_every_example_gets_one_finite_estimate(spark, duck, data_dir, name):
+    rows = tuples(getattr(queries, name)(spark, data_dir))
+    assert_same_rows((row[:-1] for row in rows), duck.sql(FACTS[name]).fetchall())
+    assert all(0 <= row[-1] < math.inf for row in rows)
+
+
 def test_the_forecast_beats_repeating_last_week(spark, inputs):
     weeks = queries.forecast_weekly_cases(spark, inputs.root).toPandas()
     assert np.isfinite(weeks.predicted_count).all() and (weeks.predicted_count >= 0).all()
