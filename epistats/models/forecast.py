@@ -7,7 +7,7 @@ the trend of small counts less. Every input is dated before the week that is pre
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistats.functions.numbers import exact_multiple
@@ -17,35 +17,43 @@ from epistats.plans.weekly import in_time, week_before
 from epistats.runtime import materialize
 
 LEARN_UNTIL = date(2021, 3, 31)
-WEEKS_REMEMBERED = 7
+REPORTS_REMEMBERED = 7
+DAYS_REMEMBERED = 70
 PENALTY = 1e-4
 
 # Larger steps on the log scale come from backlogs and slips, not from the epidemic.
 MAX_LOG_GROWTH = 1.0
 SURGE_MIN_CASES = 20
 
-GROWTHS = [f"growth_{weeks}" for weeks in range(1, WEEKS_REMEMBERED + 1)]
+GROWTHS = [f"growth_{reports}" for reports in range(1, REPORTS_REMEMBERED + 1)]
 FEATURES = [*GROWTHS, *(f"noisy_{name}" for name in GROWTHS), "noise"]
 
 
-def _earlier_growth(weeks: int) -> Column:
-    """Give the growth so many weeks ago; 0 if it is unknown or lies beyond a gap."""
-    age = F.datediff("date", F.lag("date", weeks).over(in_time()))
-    growth = F.when(age <= 7 * weeks + 1, F.lag("growth", weeks).over(in_time()))
+def _growth() -> Column:
+    """Give a count's growth per week since the last positive one, so that gaps lose nothing."""
+    count = F.col("actual_count")
+    earlier = in_time().rowsBetween(Window.unboundedPreceding, -1)
+    last = F.last(F.when(count > 0, F.struct("date", count)), ignorenulls=True).over(earlier)
+    weeks = F.greatest(F.round(F.datediff("date", last.date) / 7), F.lit(1))
+    growth = (F.log1p(count) - F.log1p(last.actual_count)) / weeks
+    return F.when(count > 0, F.signum(growth) * F.least(F.abs(growth), F.lit(MAX_LOG_GROWTH)))
+
+
+def _earlier_growth(reports: int) -> Column:
+    """Give the growth so many reports ago; 0 if it is unknown or too old to matter."""
+    age = F.datediff("date", F.lag("date", reports).over(in_time()))
+    growth = F.when(age <= DAYS_REMEMBERED, F.lag("growth", reports).over(in_time()))
     return F.coalesce(growth, F.lit(0.0))
 
 
 def _examples(rates: DataFrame) -> DataFrame:
     """Give each week that follows another, with its own ``growth`` and the model's inputs."""
     actual, previous = F.col("actual_count"), F.col("previous_count")
-    step = F.log1p(actual) - F.log1p(previous)
-    growth = F.greatest(F.least(step, F.lit(MAX_LOG_GROWTH)), F.lit(-MAX_LOG_GROWTH))
     examples = (
         weekly.cases(rates)
         .withColumnRenamed("weekly_count", "actual_count")
-        .withColumn("previous_count", week_before("actual_count"))
-        .withColumn("growth", F.when((actual > 0) & (previous > 0), growth))
-        .withColumns({name: _earlier_growth(weeks) for weeks, name in enumerate(GROWTHS, 1)})
+        .withColumns({"previous_count": week_before("actual_count"), "growth": _growth()})
+        .withColumns({name: _earlier_growth(reports) for reports, name in enumerate(GROWTHS, 1)})
         .where(previous.isNotNull())
         .withColumn("noise", 1 / F.sqrt(F.greatest(previous, F.lit(0)) + 1.0))
         .withColumns({f"noisy_{name}": F.col(name) * F.col("noise") for name in GROWTHS})

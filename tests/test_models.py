@@ -75,8 +75,15 @@ def test_every_example_gets_one_finite_estimate(spark, duck, data_dir, name):
     assert all(0 <= row[-1] < math.inf for row in rows)
 
 
-def test_the_forecast_beats_repeating_last_week(spark, inputs):
-    weeks = queries.forecast_weekly_cases(spark, inputs.root).toPandas()
+@pytest.fixture(params=["as stored", "with every third row lost"])
+def weekly_rows(request, spark, samples, inputs):
+    if request.param == "as stored":
+        return inputs.rates_stored()
+    return Inputs(spark, str(samples / "sf0.1")).rates_stored().where("row_id % 3 > 0")
+
+
+def test_the_forecast_beats_repeating_last_week(weekly_rows):
+    weeks = forecast.weekly_cases(weekly_rows).toPandas()
     assert np.isfinite(weeks.predicted_count).all() and (weeks.predicted_count >= 0).all()
     counts = weeks.query("previous_count > 0 and actual_count > 0").filter(like="_count") + 1
     assert len(counts) >= 1000
@@ -84,8 +91,8 @@ def test_the_forecast_beats_repeating_last_week(spark, inputs):
     assert log_error(counts.predicted_count, counts.actual_count) <= 0.85 * naive
 
 
-def test_surges_get_higher_chances_than_other_weeks(spark, inputs):
-    weeks = queries.predict_case_surge(spark, inputs.root).toPandas()
+def test_surges_get_higher_chances_than_other_weeks(weekly_rows):
+    weeks = forecast.surges(weekly_rows).toPandas()
     assert weeks.surge_chance.between(0, 1).all()
     surged, calm = (weeks.surge_chance[weeks.surged == side].to_numpy() for side in (True, False))
     assert np.greater.outer(surged, calm).mean() >= 0.8
