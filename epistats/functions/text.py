@@ -13,7 +13,7 @@ WHITE_SPACE = (
 def strip(text: Column | str) -> Column:
     """Remove white space of every kind from both ends, where ``trim`` removes only spaces."""
     text = F.col(text) if isinstance(text, str) else text
-    # Most values begin and end with visible ASCII, which is three times faster to see than to trim.
+    # Most values begin and end with visible ASCII, which is much faster to see than to trim.
     is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
     return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+DAYS_IN_MASK = 4096
+
 
 def lookup(
     rows: DataFrame,
@@ -38,12 +40,17 @@ def join_exploded(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
     return left.join(right.hint("merge"), list(key))
 
 
-def on_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """Keep the rows whose ``date`` occurs in another table, without shuffling them.
+def prune_to_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """Drop, at the scan, rows that a later join to another table on ``date`` couldn't match.
 
-    The distinct dates are broadcast: the calendar bounds them, however large that table is.
+    That table's dates are folded into a mask of fixed size. Dates a multiple of its length apart
+    share a place in it, so a useless row may stay, but no useful one is dropped.
     """
-    return rows.join(F.broadcast(other.select("date").distinct()), "date", "left_semi")
+    place = F.pmod(F.unix_date("date"), F.lit(DAYS_IN_MASK))
+    every_place = F.sequence(F.lit(0), F.lit(DAYS_IN_MASK - 1))
+    used = other.agg(F.collect_set(place).alias("places"))
+    mask = used.select(F.transform(every_place, lambda each: F.array_contains("places", each)))
+    return rows.where(mask.scalar()[place])
 
 
 def trailing_join(

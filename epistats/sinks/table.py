@@ -185,3 +185,10 @@ class Table:
         if self._on_commit:
             self._on_commit(self)
         return self
+
+
+class SideTable(Table):
+    """A table of the few rows filtered from a large input, gathered so as to avoid tiny files."""
+
+    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        return super()._write(rows.hint("rebalance"))

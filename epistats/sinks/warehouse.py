@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epistats import files, schemas
 from epistats.runtime import scratch_folder
-from epistats.sinks.table import MAX_PATCHES, Table
+from epistats.sinks.table import MAX_PATCHES, SideTable, Table
 
 
 def quoted(*parts: str) -> str:
@@ -59,9 +59,13 @@ class Warehouse:
         """Any table of this warehouse, written or not."""
         return Table(self.spark, f"{self.root}/{name}")
 
+    def side_table(self, name: str) -> Table:
+        """A table for the few rows that a job sets aside."""
+        return SideTable(self.spark, f"{self.root}/{name}")
+
     def quarantine(self, name: str) -> Table:
         """The table of what a job refused, with a ``reason`` in every row."""
-        return self.table(f"quarantine/{name}")
+        return self.side_table(f"quarantine/{name}")
 
     def checkpoint(self, name: str) -> str:
         """The folder in which a stream keeps its progress."""

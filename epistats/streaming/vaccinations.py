@@ -73,7 +73,8 @@ def total_weekly_doses(reports: DataFrame, warehouse: Warehouse, checkpoint: str
             sum_or_zero(F.when(is_late(), F.col(DOSES))).alias("late_doses"),
         )
     )
-    table, side_table = warehouse.table("weekly_doses"), warehouse.table("late_vaccination_reports")
+    table = warehouse.table("weekly_doses")
+    side_table = warehouse.side_table("late_vaccination_reports")
     concurrently(
         warehouse.spark,
         lambda: keep_current(totals, f"{checkpoint}/totals", table, key),

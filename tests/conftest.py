@@ -11,6 +11,8 @@ from tests import datasets
 
 pytest.register_assert_rewrite("tests.support")
 
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -32,6 +34,8 @@ def spark(tmp_path_factory):
         session_builder("epistats-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        # The tests' jobs end long before Java's optimising compiler would pay off.
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.showConsoleProgress", "false")

@@ -80,6 +80,11 @@ def test_a_replayed_batch_is_appended_once(spark, table):
     assert_same_rows(tuples(table.read()), [("first", 1), ("second", 1)])
 
 
+def test_a_quarantine_is_not_one_file_per_task(spark, warehouse):
+    rejects = warehouse.quarantine("sparse").replace(spark.range(16, numPartitions=16)).read()
+    assert (rejects.count(), len(rejects.inputFiles())) == (16, 1)
+
+
 @pytest.mark.parametrize("namespace", [None, "shared_view"])
 def test_the_view_follows_the_table_without_being_defined_again(spark, tmp_path, namespace):
     warehouse = Warehouse(spark, str(tmp_path), namespace=namespace)
