@@ -23,6 +23,8 @@ HEAVY_SHARE = 0.01
 # A sketch of this many prefixes is off by less than a thousandth of all rows.
 TRACKED_PREFIXES = 4096
 FREQUENCY_ERROR = 0.001
+# The tasks' sketches are merged in this many groups first, so that no one task gets them all.
+MERGE_GROUPS = 256
 
 
 def reporting_locations(reports: DataFrame) -> DataFrame:
@@ -59,9 +61,16 @@ def rate_quantiles(rates: DataFrame) -> DataFrame:
 def heavy_reporters(reports: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Find every prefix that sends ``share`` of the reports, and perhaps some just below that."""
     prefixes = reports.select(locations.prefix("location_key").alias("prefix"))
-    sketched = prefixes.where(F.col("prefix").isNotNull()).agg(
-        F.expr(f"approx_top_k(prefix, {TRACKED_PREFIXES}, {TRACKED_PREFIXES})").alias("frequent"),
-        F.count("*").alias("total_rows"),
+    sketch = f"approx_top_k_accumulate(prefix, {TRACKED_PREFIXES})"
+    merged = f"approx_top_k_combine(sketch, {TRACKED_PREFIXES})"
+    frequent = f"approx_top_k_estimate({merged}, {TRACKED_PREFIXES})"
+    sketched = (
+        prefixes.where(F.col("prefix").isNotNull())
+        .groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .agg(F.expr(sketch).alias("sketch"), F.count("*").alias("rows"))
+        # A constant key gives no row for no input, where merging no sketches would fail.
+        .groupBy(F.lit(True))
+        .agg(F.expr(frequent).alias("frequent"), F.sum("rows").alias("total_rows"))
     )
     counts = sketched.select(F.inline("frequent").alias("prefix", "estimated_rows"), "total_rows")
     return counts.where(F.col("estimated_rows") >= (share - FREQUENCY_ERROR) * F.col("total_rows"))

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epistats.operators.joins import lookup
-from epistats.runtime import materialize
+from epistats.runtime import materialize, materialize_counted
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 ROW_BITS = 33
 
-MEDIAN_SKETCH_ACCURACY = 100_000
+MAX_IN_TASK = 100_000
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -43,24 +43,28 @@ def with_descending_rank(rows: DataFrame, value: str, unique_id: str, name: str)
     return lookup(ordered.drop("position", "total"), ranks, [value], match_nulls=True)
 
 
+def _middle_rows(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """Keep the one or two rows in the middle of each key's values, found by a distributed sort."""
+    told_apart = rows.withColumn("_copy", F.monotonically_increasing_id())
+    ordered = with_position(told_apart, [*key, value, "_copy"])
+    ends = ordered.groupBy(*key).agg((F.min("position") + F.max("position")).alias("_ends"))
+    placed = lookup(ordered, materialize(ends), key, match_nulls=True)
+    return placed.where("abs(2 * position - _ends) <= 1").select(*rows.columns)
+
+
 def exact_median(
-    rows: DataFrame,
-    key: Sequence[str],
-    value: str,
-    name: str,
-    accuracy: int = MEDIAN_SKETCH_ACCURACY,
+    rows: DataFrame, key: Sequence[str], value: str, name: str, max_in_task: int = MAX_IN_TASK
 ) -> DataFrame:
-    """Give each key's exact median. The rows are read twice, so pass a table, not a long plan.
+    """Give each key's exact median. The rows are read repeatedly, so pass a table, not a plan.
 
-    Spark's ``median`` holds all distinct values of a group in one task. Here a sketch first finds
-    two values that are sure to enclose the middle, and everything outside is moved onto them.
-    That leaves the median as it is, and only a few in ``accuracy`` of the values distinct.
+    Spark's ``median`` holds a group's values in one task. A group of more than ``max_in_task``
+    rows is therefore first cut down to its middle.
     """
-    number = F.col(value).cast("double")
-    known = rows.where(number.isNotNull())
-    margin = 3 / accuracy
-    enclosing = F.percentile_approx(number, [0.5 - margin, 0.5 + margin], accuracy)
-    bounds = known.groupBy(*key).agg(enclosing.alias("_bounds"))
-    clamped = F.least(F.greatest(number, F.col("_bounds")[0]), F.col("_bounds")[1])
-    bounded = lookup(known, bounds, key, "inner", match_nulls=True)
-    return bounded.groupBy(*key).agg(F.median(clamped).alias(name))
+    values = rows.select(*key, value).dropna(subset=value)
+    sizes = values.groupBy(*key).count()
+    large, any_large = materialize_counted(sizes.where(F.col("count") > max_in_task))
+    if any_large:
+        of_small = lookup(values, large, key, "left_anti", match_nulls=True)
+        of_large = lookup(values, large, key, "left_semi", match_nulls=True)
+        values = of_small.union(_middle_rows(of_large, key, value))
+    return values.groupBy(*key).agg(F.median(value).alias(name))

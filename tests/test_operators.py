@@ -67,13 +67,14 @@ def test_a_tie_that_spans_partitions_shares_one_rank(spark):
     assert dict(ranked) == {n: 1 + sum(v > value for v in values) for n, value in enumerate(values)}
 
 
-def test_the_median_is_exact_even_from_a_coarse_sketch(spark):
+def test_the_median_is_exact_for_groups_too_large_for_a_task(spark):
     chance = random.Random(2)
     groups = {size: [chance.randrange(10**9) for _ in range(size)] for size in (1, 2, 7, 8, 20_000)}
     groups[None] = [3] * 500 + [4] * 500
     pairs = [(key, value) for key, values in groups.items() for value in [*values, None]]
     rows = spark.createDataFrame(pairs, "key int, value long")
-    medians = ranking.exact_median(rows, ["key"], "value", "median", accuracy=50)
+    with configured(spark, MANY_PARTITIONS):
+        medians = ranking.exact_median(rows, ["key"], "value", "median", max_in_task=5)
     assert dict(tuples(medians)) == {key: statistics.median(v) for key, v in groups.items()}
 
 
