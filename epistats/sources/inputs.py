@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from epistats import files, schemas
 from epistats.functions.dates import wall_clock
+from epistats.plans.rates import with_row_ids
 from epistats.runtime import spread
+from epistats.sinks.warehouse import Warehouse
 from epistats.sources import downloads, rates_feed
 
 FILES_PER_BATCH = 10_000
@@ -20,8 +22,11 @@ class Inputs:
     """Reads each input from ``root`` with its declared schema.
 
     An input is the Parquet table ``NAME.parquet`` or, failing that, the folder ``NAME`` of files
-    as they were downloaded. ``files_per_batch`` bounds how much a stream takes in at a time, and
-    ``delivered_after`` lets a batch refresh skip the files that it has already applied.
+    as they were downloaded. For the two stored tables, a warehouse in the folder ``warehouse``
+    stands in instead.
+
+    ``files_per_batch`` bounds how much a stream takes in at a time, and ``delivered_after`` lets a
+    batch refresh skip the files that it has already applied.
     """
 
     spark: SparkSession
@@ -51,10 +56,14 @@ class Inputs:
 
     def rates_stored(self) -> DataFrame:
         """The history of weekly counts, with ``row_id`` giving the order of writing."""
+        if not self.has("rates_stored"):
+            return with_row_ids(self._own_warehouse.rates.read())
         return self._read("rates_stored", schemas.STORED_RATES)
 
     def country_profiles(self) -> DataFrame:
         """The stored country profiles, with ``profile_id`` giving their order."""
+        if not self.has("country_profiles"):
+            return self._own_warehouse.profiles.read()
         return self._read("country_profiles", schemas.STORED_PROFILES)
 
     def vaccinations(self) -> DataFrame:
@@ -82,6 +91,10 @@ class Inputs:
         """Tell whether an input is present in either form."""
         return any(files.exists(self.spark, f"{self.root}/{name}{end}") for end in (".parquet", ""))
 
+    @property
+    def _own_warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, f"{self.root}/warehouse")
+
     def _documents(self, name: str) -> DataFrame:
         documents = self._read(name, schemas.LANDED_DOCUMENTS, downloads.documents)
         if self.delivered_after:

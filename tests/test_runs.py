@@ -57,7 +57,7 @@ WEEK_30 = date(2020, 7, 29)
 
 
 def download(site: Path, name: str, content: str | bytes, day: int = 1) -> None:
-    path = site / "inputs" / name
+    path = site / name
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(content.encode() if isinstance(content, str) else content)
     moment = datetime(2021, 8, day, tzinfo=UTC).timestamp()
@@ -70,7 +70,7 @@ def deliver(site: Path, records: list[tuple], day: int) -> None:
 
 
 def run(site: Path, command: str, *options: str) -> None:
-    cli.main([command, f"--inputs={site}/inputs", f"--warehouse={site}/warehouse", *options])
+    cli.main([command, f"--inputs={site}", f"--warehouse={site}/warehouse", *options])
 
 
 def set_up(site: Path, vaccination_input: str = "vaccination_files") -> Path:
@@ -136,6 +136,13 @@ def test_the_view_answers_sql(answer):
     )
 
 
+def test_ready_made_queries_read_the_live_tables(loaded, tmp_path):
+    options = f"--inputs={loaded}", f"--output={tmp_path}/answer"
+    cli.main(["query", "report_region_latest_share", *options])
+    rows = pq.read_table(tmp_path / "answer").to_pylist()
+    assert {row["region"]: row["share_pct"] for row in rows} == {"WEST": 2.5, None: 0}
+
+
 def test_a_bad_week_is_quarantined(spark, loaded):
     rejects = Warehouse(spark, f"{loaded}/warehouse").quarantine("rates").read()
     assert tuples(rejects, "year_week", "reason") == [("2020-W54", "bad_week")]
