@@ -53,6 +53,13 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was published by another writer")
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder and its parents, and give back its path."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return path
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that goes when the application ends."""
     folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"

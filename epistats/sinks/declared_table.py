@@ -24,7 +24,7 @@ def replace_declared_table(
     spark, load = rows.sparkSession, uuid4().hex
     path = files.absolute(spark, path)
     table, twin = quoted(namespace, name), quoted(namespace, f"{name}_{load}")
-    folder = _literal(f"{path}/{load}")
+    folder = _literal(files.make_folder(spark, f"{path}/{load}"))
     definition = f"({schemas.ddl(columns)}) USING parquet LOCATION {folder}"
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)} LOCATION {_literal(path)}")
     spark.sql(f"CREATE TABLE {twin} {definition}")
