@@ -1,6 +1,6 @@
 """Connected components and shortest hops on graphs of any size and depth.
 
-Edges have the text columns ``source`` and ``target`` and are given in both directions. A Spark job
+Edges have the columns ``source`` and ``target`` and are given in both directions. A Spark job
 per hop would be slow on a map, whose paths are long. So in each pass the tasks solve blocks of a
 bounded number of edges completely, and shuffles carry the results between blocks. The outcome of
 every pass is written to shared storage.
@@ -49,7 +49,8 @@ def _merge_neighbours(edges: DataFrame, seed: int, edges_per_block: int) -> Data
     ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")}
     ordered = edges.orderBy("source", "target").withColumns(ranks)
     best = F.min_by("component", F.xxhash64("component", F.lit(seed)))
-    proposals = ordered.mapInPandas(label, "node string, component string")
+    kind = dict(edges.dtypes)["source"]
+    proposals = ordered.mapInPandas(label, f"node {kind}, component {kind}")
     return proposals.groupBy("node").agg(best.alias("component"))
 
 
