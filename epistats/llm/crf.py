@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from epistats.llm.arrays import bounds_of
+from epistats.llm.arrays import bounds_of, ranges
 
 OUTSIDE = 0
 FORBIDDEN = -1e4
