@@ -12,7 +12,7 @@ learning", 2002).
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -180,10 +180,10 @@ def _fit_machine(
 
 
 def fit(toxic: Sequence[str], clean: Sequence[str], landmarks: int = LANDMARKS) -> Model:
-    """Learn from toxic and clean texts. Without both kinds, the model scores every text 0."""
-    if not toxic or not clean:
+    """Learn from toxic and clean texts. Unless both kinds have letters, every text will score 0."""
+    if not all(any(map(str.isalpha, chain.from_iterable(kind))) for kind in (toxic, clean)):
         nothing = Machine(np.zeros((0, WIDTH), np.uint8), np.zeros(0), 0.0)
-        return Model({}, nothing, np.array([-np.inf, 0, 0]))
+        return Model({}, nothing, np.array([-np.inf, 0, 0, 0]))
     texts, random = [*toxic, *clean], np.random.default_rng(0)
     is_toxic = np.arange(len(texts)) < len(toxic)
     letters = [c for c, _ in Counter("".join(toxic).lower()).most_common() if c.isalpha()]
