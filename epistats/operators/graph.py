@@ -6,9 +6,9 @@ bounded number of edges completely, and shuffles carry the results between block
 every pass is written to shared storage.
 """
 
-import heapq
 from collections.abc import Iterator
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -38,19 +38,31 @@ def _label_block(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "component": nodes[label]})
 
 
-def _merge_neighbours(edges: DataFrame, seed: int, edges_per_block: int) -> DataFrame:
+def _blocks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Regroup a task's batches into blocks of ``size`` rows and a rest."""
+    rest = None
+    for batch in batches:
+        rest = batch if rest is None else pd.concat([rest, batch])
+        while len(rest) > size:
+            yield rest.iloc[:size]
+            rest = rest.iloc[size:]
+    if rest is not None:
+        yield rest
+
+
+def _merge_neighbours(edges: DataFrame, seed: int, blocks: int, edges_per_block: int) -> DataFrame:
     """Map each node to one that it is linked to. Random ranks make many choose the same one."""
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), edges_per_block):
-                yield _label_block(batch.iloc[start : start + edges_per_block])
+        return map(_label_block, _blocks(batches, edges_per_block))
 
     ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")}
-    ordered = edges.orderBy("source", "target").withColumns(ranks)
+    labels = "node {0}, component {0}".format(dict(edges.dtypes)["source"])
+    if blocks <= 1:
+        return edges.coalesce(1).withColumns(ranks).mapInPandas(label, labels)
+    ordered = edges.repartitionByRange(blocks, "source", "target").sortWithinPartitions("source")
     best = F.min_by("component", F.xxhash64("component", F.lit(seed)))
-    kind = dict(edges.dtypes)["source"]
-    proposals = ordered.mapInPandas(label, f"node {kind}, component {kind}")
+    proposals = ordered.withColumns(ranks).mapInPandas(label, labels)
     return proposals.groupBy("node").agg(best.alias("component"))
 
 
@@ -69,12 +81,13 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     components fit in a block, at once (Łącki, Mirrokni and Włodarczyk, "Connected Components at
     Scale via Local Contractions", 2018).
     """
-    edges, merges = materialize(edges), []
+    (edges, remaining), merges = materialize_counted(edges), []
     for seed in count():
-        merges.append(materialize(_merge_neighbours(edges, seed, edges_per_block)))
-        edges, remaining = materialize_counted(_contract(edges, merges[-1]))
-        if not remaining:
+        blocks = ceil(remaining / edges_per_block)
+        merges.append(materialize(_merge_neighbours(edges, seed, blocks, edges_per_block)))
+        if blocks <= 1:
             break
+        edges, remaining = materialize_counted(_contract(edges, merges[-1]))
     components = merges.pop()
     for earlier in reversed(merges):
         followed = earlier.join(components.toDF("component", "later"), "component", "left")
@@ -82,21 +95,38 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     return components
 
 
-def _walk_block(edges: pd.DataFrame) -> pd.DataFrame:
-    """Walk on from the reached sources as far as this block's edges lead."""
-    targets: dict[str, list[str]] = {}
-    for source, target in zip(edges["source"], edges["target"]):
-        targets.setdefault(source, []).append(target)
-    starts = edges.dropna(subset="hops").drop_duplicates("source")
-    queue = sorted(zip(starts["hops"].astype(int), starts["origin"], starts["source"]))
-    reached = {}
-    while queue:
-        hops, origin, node = heapq.heappop(queue)
-        if node not in reached:
-            reached[node] = (node, hops, origin)
-            for target in targets.get(node, ()):
-                heapq.heappush(queue, (hops + 1, origin, target))
-    return pd.DataFrame(reached.values(), columns=["node", "hops", "origin"])
+def _walk_block(edges: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
+    """Walk on from the given nodes as far as this block's edges lead, a frontier at a time."""
+    ends, nodes = pd.factorize(np.concatenate([edges["source"], edges["target"], starts["node"]]))
+    sources, targets, frontier = np.split(ends, [len(edges), 2 * len(edges)])
+    targets, degrees = targets[np.argsort(sources)], np.bincount(sources, minlength=len(nodes))
+    edge_ends = np.cumsum(degrees)
+    # One number orders paths by hops and then by origin.
+    origin, origins = pd.factorize(starts["origin"], sort=True)
+    unreached = np.iinfo(np.int64).max
+    cost = np.full(len(nodes), unreached)
+    cost[frontier] = starts["hops"].to_numpy(np.int64) * len(origins) + origin
+    while len(frontier):
+        counts = degrees[frontier]
+        shifts = np.repeat(edge_ends[frontier] - np.cumsum(counts), counts)
+        reached = targets[shifts + np.arange(len(shifts))]
+        offered = np.repeat(cost[frontier] + len(origins), counts)
+        frontier = np.unique(reached[offered < cost[reached]])
+        np.minimum.at(cost, reached, offered)
+    hops, origin = np.divmod(cost, len(origins))
+    return pd.DataFrame({"node": nodes, "hops": hops, "origin": origins[origin]})[cost < unreached]
+
+
+def _walk(blocks: DataFrame, starts: DataFrame) -> DataFrame:
+    """Give the best path to each node that the blocks of the ``starts`` lead to."""
+    active = starts.agg(F.collect_set("block")).first()[0]
+    walked = (
+        blocks.where(F.col("block").isin(active))
+        .groupBy("block")
+        .cogroup(starts.groupBy("block"))
+        .applyInPandas(_walk_block, "node string, hops int, origin string")
+    )
+    return walked.groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("path"))
 
 
 def hops_from(
@@ -104,27 +134,21 @@ def hops_from(
 ) -> DataFrame:
     """Give each reachable ``node`` its fewest ``hops`` and the smallest ``origin`` that near.
 
-    ``origins`` has the column ``node``. Edges with a similar ``locality`` share a block, which
-    saves passes but doesn't affect the result. Only blocks with an improved node are walked again.
+    ``origins`` has the text column ``node``. Edges with a similar ``locality`` share a block, which
+    saves passes but doesn't affect the result. Each block is stored once, in a folder of its own.
+    A pass reads only the blocks in which a node has improved, and writes only improved nodes.
     """
     block = F.expr(f"position div {edges_per_block}").alias("block")
     in_order = with_position(edges, ["locality", "source", "target"])
-    blocks = in_order.select("source", "target", block)
-    reached, improved = materialize_counted(
-        origins.selectExpr("node", "0 AS hops", "node AS origin", "true AS improved")
-    )
+    blocks = materialize(in_order.select("source", "target", block), folder_column="block")
+    index = materialize(blocks.selectExpr("source AS node", "block").distinct())
+    path = F.struct(F.lit(0).alias("hops"), F.col("node").alias("origin")).alias("path")
+    frontier, improved = materialize_counted(origins.select("node", path))
+    known = frontier
     while improved:
-        frontier = reached.where("improved").selectExpr("node AS source", "hops", "origin")
-        active = blocks.join(frontier, "source", "left_semi").select("block").distinct()
-        walked = (
-            blocks.join(active, "block", "left_semi")
-            .join(frontier, "source", "left")
-            .groupBy("block")
-            .applyInPandas(_walk_block, "node string, hops int, origin string")
-        )
-        known = reached.withColumn("improved", F.lit(False))
-        candidates = known.unionByName(walked.withColumn("improved", F.lit(True)))
-        best = F.min(F.struct("hops", "origin", "improved")).alias("best")
-        merged = candidates.groupBy("node").agg(best).select("node", "best.*")
-        reached, improved = materialize_counted(merged, F.col("improved"))
-    return reached.drop("improved")
+        found = _walk(blocks, materialize(frontier.select("node", "path.*").join(index, "node")))
+        no_better = F.expr("node = known_node AND path >= known_path")
+        better = found.join(known.toDF("known_node", "known_path"), no_better, "left_anti")
+        frontier, improved = materialize_counted(better)
+        known = known.union(frontier)
+    return known.groupBy("node").agg(F.min("path").alias("path")).select("node", "path.*")

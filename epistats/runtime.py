@@ -47,15 +47,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, shared, f"epistats-{label}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder_column: str | None = None) -> DataFrame:
     """Compute rows once into shared scratch space and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors, and later joins are
-    planned from the true size of the rows.
+    planned from the true size of the rows. Each value of ``folder_column`` gets its own folder.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=folder_column)
     return spark.read.schema(rows.schema).parquet(path)
 
 
