@@ -1,15 +1,16 @@
 """DataFrame steps that the operators share. Documents have a ``doc_id`` and a ``text``."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from epistats.llm.arrays import CHUNK_BYTES, chunks
-from epistats.operators.keys import first_per_key, top_per_key
+from epistats.operators.keys import first_per_key
 from epistats.runtime import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -95,6 +96,25 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return chosen.union(docs.where(F.col("doc_id").isNull()))
 
 
+def _draw(candidates: DataFrame, max_rows: int) -> list[Row]:
+    """Fetch about ``max_rows`` random candidates of each label, in random order, long ones last.
+
+    The sizes of the groups turn a hash into the place that it can expect within its label. One
+    bounded top-k by that place then serves all labels, so that no label meets in one task.
+    """
+    groups = candidates.groupBy("label").agg(F.count_if(~F.col("is_long")), F.count("*"))
+    sizes = groups.limit(MAX_LABELS + 1).collect()
+    if len(sizes) > MAX_LABELS:
+        raise ValueError(f"There are more than {MAX_LABELS} different labels")
+    if not sizes:
+        return []
+    labels, *counts = (F.lit(list(column)) for column in zip(*sizes))
+    short, every = (F.map_from_arrays(labels, own)[F.col("label")] for own in counts)
+    luck = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    place = F.when(F.col("is_long"), short + luck * (every - short)).otherwise(luck * short)
+    return candidates.orderBy(place, "doc_id", "label").limit(len(sizes) * max_rows).collect()
+
+
 def sample_per_label(
     docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_chars: int
 ) -> dict[object, list[str]]:
@@ -104,16 +124,20 @@ def sample_per_label(
     except that texts which would crowd out the others come last. Null labels and empty texts are
     passed over. Only ids and lengths are shuffled to make the choice.
     """
-    lengths = docs.select("doc_id", F.length("text").alias("chars")).where("chars > 0")
-    known = labels.select("doc_id", F.col(label).alias("label")).dropna().distinct()
-    order = [F.col("chars") > max_chars // 16, F.xxhash64("doc_id")]
-    candidates = known.join(lengths.groupBy("doc_id").agg(F.max("chars").alias("chars")), "doc_id")
-    drawn = top_per_key(candidates, ["label"], order, max_rows)
-    used = F.sum("chars").over(Window.partitionBy("label").orderBy("place")) - F.col("chars")
-    chosen = checkpoint(drawn.withColumn("room", max_chars - used).where("room > 0"))
-    if chosen.where("place = 1").count() > MAX_LABELS:
-        raise ValueError(f"{label} has more than {MAX_LABELS} values")
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    lengths = docs.groupBy("doc_id").agg(F.max(F.length("text")).alias("chars")).where("chars > 0")
+    known = labels.select("doc_id", F.col(label).alias("label")).dropna().join(lengths, "doc_id")
+    candidates = known.distinct().withColumn("is_long", F.col("chars") > max_chars // 16)
+    rows, chars, chosen = Counter(), Counter(), []
+    for doc_id, value, size, _ in _draw(checkpoint(candidates), max_rows):
+        if rows[value] < max_rows and chars[value] < max_chars:
+            chosen.append((doc_id, value, rows[value], max_chars - chars[value]))
+            rows[value] += 1
+            chars[value] += size
+    if not chosen:
+        return {}
+    names = ["doc_id", "label", "place", "room"]
+    wanted = docs.sparkSession.createDataFrame(pa.table(list(zip(*chosen)), names))
+    texts = docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id")
     fitting = F.max(F.left(valid_text(), F.col("room").cast("int")))
     sample: dict[object, list[str]] = {}
     for value, _, text in sorted(texts.groupBy("label", "place").agg(fitting).collect()):
