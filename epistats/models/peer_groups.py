@@ -68,28 +68,31 @@ def _topped_up(points: DataFrame, centres: list[Point], groups: int) -> list[Poi
     return centres
 
 
-def _settle(points: DataFrame, start: Column, groups: int) -> Column:
+def _settle(points: DataFrame, start: Column, groups: int, max_steps: int) -> Column:
     """Move points to the nearest mean until few would move, and give the rule that assigns them."""
     means, _ = _means(points, start, start)
     cluster = start
-    for step in range(MAX_STEPS):
+    for step in range(max_steps):
         centres = _topped_up(points, means, groups)
         may_stop = step > 0 and centres == means
         proposed = _nearest(centres).cluster
         means, moved = _means(points, proposed, cluster)
         if may_stop and moved <= SETTLED_SHARE:
-            break
+            return cluster
         cluster = proposed
-    return cluster
+    raise RuntimeError(f"The peer groups haven't settled after {max_steps} steps")
+
 
+def peer_groups(profiles: DataFrame, groups: int = 4, max_steps: int = MAX_STEPS) -> DataFrame:
+    """Give each profile its ``cluster``, or null if one of the measures compared is missing.
 
-def peer_groups(profiles: DataFrame, groups: int = 4) -> DataFrame:
-    """Give each profile its ``cluster``, or null if one of the measures compared is missing."""
+    It is an error if the groups are still moving after ``max_steps``.
+    """
     numeric = with_numbers(profiles).select("profile_id", "country", *MEASURES)
     complete = with_position(numeric.drop("country").dropna(), ["gpd_per_capita", "profile_id"])
     if complete.isEmpty():
         return numeric.select("profile_id", "country", F.lit(None).cast("int").alias("cluster"))
     point = _standardized(complete)
-    cluster = _settle(complete.withColumn("point", point), equal_part(groups), groups)
+    cluster = _settle(complete.withColumn("point", point), equal_part(groups), groups, max_steps)
     grouped = F.when(F.forall("point", F.isnotnull), cluster).alias("cluster")
     return numeric.withColumn("point", point).select("profile_id", "country", grouped)

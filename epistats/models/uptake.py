@@ -4,11 +4,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistats.functions.dates import monday_of
-from epistats.functions.text import strip
 from epistats.plans import weekly
 from epistats.plans.vaccinations import top_level_rollup
 from epistats.runtime import ship_with_tasks
@@ -24,7 +23,7 @@ REWEIGHTINGS = 4
 STEPS_PER_WEIGHTING = 10
 
 CURVES = (
-    "country_code string, weeks int, last_day double, share double, "
+    "country_code string, weeks int, last_day double, share double, exceeds_population boolean, "
     "ceiling double, growth double, midpoint double, error double"
 )
 
@@ -37,17 +36,22 @@ def weekly_shares(
     """Give a cumulative measure as a ``share`` of the population, per country and calendar week.
 
     The week's median ignores a doubled or mistyped day; ``day`` is the day number that it stands
-    for. Where a code has several prefixes, the smallest is taken for the country proper.
+    for. The prefixes of a code are added up, each with its last figure in a week without a report.
+    A share may exceed 1, through a slip or an understated population.
     """
-    main_prefixes = iso_codes.groupBy(strip("iso3").alias("iso3")).agg(F.min("iso2").alias("iso2"))
+    persons, code_week = F.col("persons"), Window.partitionBy("country_code").orderBy("week")
+    before = F.lag(persons, 1, 0).over(Window.partitionBy("country_code", "prefix").orderBy("week"))
+    share = F.sum("gain").over(code_week) / F.col("population")
     return (
-        top_level_rollup(reports.where(F.col(measure) >= 0), main_prefixes)
+        top_level_rollup(reports.where(F.col(measure) >= 0), iso_codes)
         .where(F.col("country_code") != UNKNOWN_CODE)
-        .groupBy("country_code", monday_of("date").alias("week"))
+        .groupBy("country_code", "prefix", monday_of("date").alias("week"))
         .agg(F.median(F.unix_date("date")).alias("day"), F.median(measure).alias("persons"))
+        .withColumn("gain", persons - before)
+        .groupBy("country_code", "week")
+        .agg(F.avg("day").alias("day"), F.sum("gain").alias("gain"))
         .join(weekly.populations(rates), "country_code")
-        .select("country_code", "day", (F.col("persons") / F.col("population")).alias("share"))
-        .where(F.col("share") <= 1)
+        .select("country_code", "day", share.alias("share"))
     )
 
 
@@ -63,12 +67,14 @@ def _fit(day: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fit one logistic curve per row by Levenberg-Marquardt; give the curves and their mean error.
 
     Weeks far off a curve lose weight, and a ceiling lies between what is attained and everybody.
+    Where more than everybody is attained, the population is wrong, and twice that is allowed.
     """
     attained = np.median(share[:, -3:], axis=1)
     halfway = day[np.arange(len(day)), (share < attained[:, None] / 2).sum(axis=1)]
     curves = np.column_stack([attained, np.full(len(day), TYPICAL_GROWTH), halfway])
     lowest = np.column_stack(np.broadcast_arrays(attained, SLOWEST_GROWTH, halfway - HORIZON_DAYS))
-    highest = np.column_stack(np.broadcast_arrays(1, FASTEST_GROWTH, halfway + HORIZON_DAYS))
+    most = np.where(attained > 1, 2 * attained, 1)
+    highest = np.column_stack(np.broadcast_arrays(most, FASTEST_GROWTH, halfway + HORIZON_DAYS))
     weight = np.ones_like(share)
     for _ in range(REWEIGHTINGS):
         damping = np.full((len(day), 1, 1), 0.01)
@@ -93,7 +99,8 @@ def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for weeks, countries in batch.groupby(batch["days"].map(len)):
             day, share = np.stack(countries["days"]), np.stack(countries["shares"])
             curves, error = _fit(day, share)
-            observed = countries["country_code"], weeks, day[:, -1], share[:, -1]
+            exceeds = (share > 1).any(axis=1)
+            observed = countries["country_code"], weeks, day[:, -1], share[:, -1], exceeds
             yield pd.DataFrame(dict(enumerate([*observed, *curves.T, error])))
 
 
@@ -105,8 +112,10 @@ def project(shares: DataFrame, target: float = TARGET_SHARE) -> DataFrame:
     """Fit a logistic curve to each country's :func:`weekly_shares`, and say where it leads.
 
     ``target_date`` is when the curve crosses the target, and null if it never does. ``outlook`` is
-    ``reached``, ``on_course`` or ``falls_short``; ``too_early`` before the campaign's fastest day,
-    when the ceiling is only a guess; or ``too_few_weeks``, in which case nothing is projected.
+    ``reached``, ``on_course``, ``distant`` if that is over ten years away, or ``falls_short``;
+    ``too_early`` before the campaign's fastest day, when the ceiling is only a guess; or
+    ``too_few_weeks``, in which case nothing is projected. ``exceeds_population`` flags a country
+    that has reported more vaccinated people than it has.
     """
     # A country has one share per calendar week, which bounds its list.
     weeks = F.sort_array(F.collect_list(F.struct("day", "share")))
@@ -115,14 +124,14 @@ def project(shares: DataFrame, target: float = TARGET_SHARE) -> DataFrame:
     )
     fits = series.mapInPandas(_fit_batches, CURVES)
     ceiling, midpoint, last_day = F.col("ceiling"), F.col("midpoint"), F.col("last_day")
-    crossing = midpoint - F.log(ceiling / target - 1) / F.col("growth")
-    target_day = F.when(crossing <= last_day + HORIZON_DAYS, crossing)
+    target_day = midpoint - F.log(ceiling / target - 1) / F.col("growth")
     has_enough = F.col("weeks") >= MIN_WEEKS
     outlook = (
         F.when(~has_enough, "too_few_weeks")
         .when(target_day <= last_day, "reached")
         .when(midpoint > last_day, "too_early")
-        .when(target_day.isNotNull(), "on_course")
+        .when(target_day <= last_day + HORIZON_DAYS, "on_course")
+        .when(target_day.isNotNull(), "distant")
         .otherwise("falls_short")
     )
     projection = {
@@ -139,4 +148,5 @@ def project(shares: DataFrame, target: float = TARGET_SHARE) -> DataFrame:
         (F.col("share") * 100).alias("vaccinated_pct"),
         *(F.when(has_enough, value).alias(name) for name, value in projection.items()),
         outlook.alias("outlook"),
+        "exceeds_population",
     )

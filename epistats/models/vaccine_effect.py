@@ -4,7 +4,8 @@ The outcome is a month's log of later deaths per case, less the same country's a
 anyone was vaccinated, which removes whatever is constant in a country. Within each month, outcome
 and coverage are then freed of their straight-line dependence on log GDP per head, which removes the
 season, worldwide trends, and trends that differ with wealth. The effect is the slope of what
-remains. It is an association in observed data, not the result of a trial.
+remains. Every month counts, weighted by its precision. It is an association in observed data, not
+the result of a trial.
 """
 
 from collections.abc import Sequence
@@ -28,8 +29,8 @@ ADJUSTMENTS = {
     "country, season, wealth": "{x} - mean_{x} - slope_{x} * (wealth - mean_wealth)",
 }
 
-# With fewer cases in a month, deaths per case are mostly chance.
-MIN_MONTHLY_CASES = 500
+# With this many cases, chance adds as much variance to a month's deaths per case as all else does.
+HALF_WEIGHT_CASES = 500
 COVERAGE_STEP = 0.1
 Z_95 = 1.96
 NO_VARIATION = 1e-12
@@ -46,25 +47,28 @@ def _wealth(rates: DataFrame, profiles: DataFrame) -> DataFrame:
 def _panel(
     rates: DataFrame, shares: DataFrame, profiles: DataFrame, lags: Sequence[int]
 ) -> DataFrame:
-    """Give ``change``, ``coverage`` and ``wealth`` per lag, country and month of the campaign."""
+    """Give ``change``, ``coverage``, ``wealth`` and ``weight`` per lag, country and month."""
     month = F.trunc(F.date_from_unix_date(F.col("day").cast("int")), "month").alias("month")
     monthly = shares.groupBy("country_code", month)
     coverage = materialize(monthly.agg(F.avg("share").alias("coverage")))
     fatality = F.log((F.sum("deaths") + 0.5) / F.sum("cases"))
     before_campaign = F.col("month") < coverage.agg(F.min("month")).scalar()
     country = Window.partitionBy("country_code", "lag_weeks")
-    baseline = F.avg(F.when(F.col("before_campaign"), F.col("fatality"))).over(country)
+    variance = 1 + HALF_WEIGHT_CASES / F.col("cases")
+    early_weight = F.when(F.col("before_campaign"), 1 / variance)
+    baseline_weight = F.sum(early_weight).over(country)
+    baseline = F.sum(early_weight * F.col("fatality")).over(country) / baseline_weight
     return (
         weekly.cases_with_later_deaths(rates, lags)
         .where((F.col("cases") > 0) & (F.col("deaths") >= 0))
         .groupBy("country_code", "lag_weeks", F.trunc("date", "month").alias("month"))
         .agg(fatality.alias("fatality"), F.sum("cases").alias("cases"))
-        .where(F.col("cases") >= MIN_MONTHLY_CASES)
         .withColumn("before_campaign", before_campaign)
         .withColumn("change", F.col("fatality") - baseline)
+        .withColumn("weight", 1 / (variance + 1 / baseline_weight))
         .join(coverage, ["country_code", "month"])
         .join(_wealth(rates, profiles), "country_code")
-        .select("lag_weeks", "country_code", "month", "change", "coverage", "wealth")
+        .select("lag_weeks", "country_code", "month", "change", "coverage", "wealth", "weight")
         .dropna()
     )
 
@@ -72,9 +76,17 @@ def _panel(
 def _adjusted(panel: DataFrame) -> DataFrame:
     """Give what is left of ``change`` and ``coverage`` after each further adjustment."""
     names, period = ("change", "coverage"), ["lag_weeks", "month"]
+
+    def mean(term: str) -> Column:
+        return F.expr(f"sum(weight * {term}) / sum(weight)")
+
+    def with_wealth(name: str) -> Column:
+        return mean(f"{name} * wealth") - mean(name) * mean("wealth")
+
+    spread = F.when(with_wealth("wealth") > NO_VARIATION, with_wealth("wealth"))
     lines = panel.groupBy(*period).agg(
-        *(F.avg(name).alias(f"mean_{name}") for name in (*names, "wealth")),
-        *(F.zeroifnull(F.regr_slope(name, "wealth")).alias(f"slope_{name}") for name in names),
+        *(mean(name).alias(f"mean_{name}") for name in (*names, "wealth")),
+        *(F.zeroifnull(with_wealth(name) / spread).alias(f"slope_{name}") for name in names),
     )
 
     def left_after(adjustment: str) -> Column:
@@ -82,7 +94,7 @@ def _adjusted(panel: DataFrame) -> DataFrame:
         return F.struct(F.lit(adjustment).alias("adjusted_for"), *rest)
 
     versions = F.inline(F.array(*map(left_after, ADJUSTMENTS)))
-    return lookup(panel, lines, period).select("lag_weeks", "country_code", versions)
+    return lookup(panel, lines, period).select("lag_weeks", "country_code", "weight", versions)
 
 
 def _reduction_pct(coefficient: Column) -> Column:
@@ -101,8 +113,8 @@ def estimate(
     residuals = _adjusted(materialize(_panel(rates, shares, profiles, lags)))
     per_country = residuals.groupBy("lag_weeks", "adjusted_for", "country_code").agg(
         F.count("*").alias("months"),
-        F.expr("sum(coverage * change) AS xy"),
-        F.expr("sum(coverage * coverage) AS xx"),
+        F.expr("sum(weight * coverage * change) AS xy"),
+        F.expr("sum(weight * coverage * coverage) AS xx"),
     )
     xy, xx, countries = F.col("xy"), F.col("xx"), F.count("*")
     variation = F.when(F.sum(xx) > NO_VARIATION, F.sum(xx))

@@ -224,6 +224,50 @@ def test_uptake_projections_beat_standing_still(inputs):
     assert (projected - 100 * later.share).abs().mean() <= 0.4 * naive
 
 
+def test_all_prefixes_of_a_code_count_even_beyond_its_population(spark):
+    monday, figures = date(2021, 3, 1), {"AA": [10, 30, 60, 90], "AB": [5, None, 20, 30]}
+    reports = (
+        {"location_key": prefix, "date": monday + timedelta(7 * week), schemas.VACCINATED: persons}
+        for prefix, series in figures.items()
+        for week, persons in enumerate(series)
+    )
+    shares = uptake.weekly_shares(
+        frame(spark, schemas.STORED_RATES, [{"country_code": "AAA", "population": 100}]),
+        frame(spark, schemas.VACCINATIONS, reports),
+        spark.createDataFrame([("AA", "AAA"), ("AB", "AAA ")], ["iso2", "iso3"]),
+        schemas.VACCINATED,
+    )
+    assert tuples(shares.orderBy("day"), "share") == [(0.15,), (0.35,), (0.8,), (1.2,)]
+    fit = uptake.project(shares).first()
+    assert (fit.weeks, fit.vaccinated_pct, fit.exceeds_population) == (4, 120, True)
+
+
+def test_a_crossing_beyond_the_horizon_keeps_its_date(spark, monkeypatch):
+    monkeypatch.setattr(uptake, "HORIZON_DAYS", 40)
+    shares = [("A", 1.0 * d, 0.71 / (1 + math.exp(-0.03 * (d - 150)))) for d in range(0, 210, 7)]
+    fit = uptake.project(spark.createDataFrame(shares, ["country_code", "day", "share"])).first()
+    assert (fit.outlook, fit.target_date) == ("distant", EPOCH + timedelta(292))
+
+
+def test_peer_groups_that_have_not_settled_are_an_error(inputs):
+    with pytest.raises(RuntimeError, match="settled"):
+        peer_groups.peer_groups(inputs.country_profiles(), max_steps=1)
+
+
+def test_both_vaccination_models_answer_for_the_sample(spark, samples):
+    folder = str(samples / "sf0.01")
+    reporting = datasets.connect(folder).sql(f"""
+        SELECT DISTINCT trim(iso3) FROM vaccinations
+        JOIN iso_codes ON iso2 = split_part(location_key, '_', 1)
+        WHERE date IS NOT NULL AND {schemas.VACCINATED} >= 0
+            AND trim(iso3) IN (SELECT trim(country_code) FROM rates_stored WHERE population > 0)
+    """)
+    projected = tuples(queries.project_vaccination_uptake(spark, folder), "country_code")
+    assert projected and sorted(projected) == sorted(reporting.fetchall())
+    errors = tuples(queries.estimate_vaccination_effect(spark, folder), "standard_error")
+    assert len(errors) == 9 and all(0 < error < 1 for (error,) in errors)
+
+
 def test_a_planted_vaccine_effect_is_told_apart_from_season_and_wealth(spark):
     chance, effect = random.Random(1), -1.2
     rates, shares, stored = [], [], []
@@ -235,8 +279,9 @@ def test_a_planted_vaccine_effect_is_told_apart_from_season_and_wealth(spark):
         for month in range(12):
             day, coverage = date(2021, month + 1, 1), pace * max(0, month - 4)
             drift = 0.3 * math.sin(month) - 0.1 * wealth * month + chance.gauss(0, 0.02)
-            deaths = int(10_000 * math.exp(frailty + drift + effect * coverage))
-            for indicator, count, delay in (("cases", 10**6, 0), ("deaths", deaths, 14)):
+            cases = 100 if month == number else 10**6
+            deaths = int(cases / 100 * math.exp(frailty + drift + effect * coverage))
+            for indicator, count, delay in (("cases", cases, 0), ("deaths", deaths, 14)):
                 dated = day + timedelta(delay)
                 week = {"indicator": indicator, "weekly_count": count, "date": dated}
                 rates.append(week | {"row_id": len(rates), "country": name, "country_code": name})
@@ -250,6 +295,7 @@ def test_a_planted_vaccine_effect_is_told_apart_from_season_and_wealth(spark):
     )
     _, confounded, fit = fits.orderBy("adjusted_for").collect()
     assert (fit.adjusted_for, fit.countries) == ("country, season, wealth", 60)
+    assert fit.country_months == 60 * 7
     assert confounded.coefficient < effect - 0.5
     assert abs(fit.coefficient - effect) < 3 * fit.standard_error < 0.15
     assert fit.reduction_low_pct < fit.reduction_pct < fit.reduction_high_pct
