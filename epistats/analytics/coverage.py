@@ -1,6 +1,6 @@
 """National vaccination figures set against the weekly cases and the population."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from epistats.functions.numbers import exact_multiple, percent
 from epistats.operators.joins import as_of_join, trailing_join
 from epistats.plans import weekly
 from epistats.plans.rates import WEEK_KEY
+from epistats.plans.vaccinations import national_reports
 from epistats.schemas import FULLY_VACCINATED, VACCINATED
 
 MILESTONES_PCT = (10, 25, 50, 70)
@@ -21,26 +22,32 @@ WEEKLY_TOTALS = {
 }
 
 
-def weekly_vaccinations(rates: DataFrame, national: DataFrame) -> DataFrame:
+def _national_days(
+    reports: DataFrame, iso_codes: DataFrame, combine: Callable[[str], Column], *measures: str
+) -> DataFrame:
+    """Combine national measures per day: first for each prefix, then for each country code."""
+    totals = [combine(name).alias(name) for name in measures]
+    return national_reports(reports, iso_codes, *totals).groupBy(*WEEK_KEY).agg(*totals)
+
+
+def weekly_vaccinations(rates: DataFrame, reports: DataFrame, iso_codes: DataFrame) -> DataFrame:
     """Put the vaccinations of the seven days up to each week's date beside its cases."""
     weeks = weekly.cases(rates).select(*WEEK_KEY, "weekly_count")
-    days = national.groupBy(*WEEK_KEY).agg(
-        F.lit(True).alias("reported"), *(F.sum(name).alias(name) for name in WEEKLY_TOTALS.values())
-    )
+    sums = _national_days(reports, iso_codes, F.sum, *WEEKLY_TOTALS.values())
+    days = sums.withColumn("reported", F.lit(True))
     totals = {"days_reported": F.count("reported")}
     totals |= {name: F.sum(measure) for name, measure in WEEKLY_TOTALS.items()}
     joined = trailing_join(weeks, days, ["country_code"], totals, days=7)
     return joined.withColumn("days_reported", F.col("days_reported").cast("int"))
 
 
-def weekly_coverage(rates: DataFrame, national: DataFrame) -> DataFrame:
+def weekly_coverage(rates: DataFrame, reports: DataFrame, iso_codes: DataFrame) -> DataFrame:
     """Give each week the share of fully vaccinated people that had been reported by then."""
     measure = F.col(FULLY_VACCINATED)
     weeks = weekly.cases(rates).select(*WEEK_KEY, "rate_14_day", "population")
-    days = (
-        national.where(measure.isNotNull())
-        .groupBy(*WEEK_KEY)
-        .agg(F.col("date").alias("reported_on"), F.max(measure).alias("fully_vaccinated"))
+    highest = _national_days(reports.where(measure.isNotNull()), iso_codes, F.max, FULLY_VACCINATED)
+    days = highest.select(
+        *WEEK_KEY, F.col("date").alias("reported_on"), measure.alias("fully_vaccinated")
     )
     share = percent(F.col("fully_vaccinated"), F.col("population"))
     known = as_of_join(weeks, days, ["country_code"])
@@ -48,14 +55,16 @@ def weekly_coverage(rates: DataFrame, national: DataFrame) -> DataFrame:
 
 
 def milestones(
-    rates: DataFrame, national: DataFrame, shares_pct: Sequence[int] = MILESTONES_PCT
+    rates: DataFrame,
+    reports: DataFrame,
+    iso_codes: DataFrame,
+    shares_pct: Sequence[int] = MILESTONES_PCT,
 ) -> DataFrame:
     """Find when each country first reported given percentages of its people as vaccinated."""
-    measure = F.col(VACCINATED)
-    days = national.where(measure > 0).groupBy(*WEEK_KEY).agg(F.max(measure).alias("persons"))
+    days = _national_days(reports.where(F.col(VACCINATED) > 0), iso_codes, F.max, VACCINATED)
 
     def reached(share: int) -> Column:
-        enough = exact_multiple("persons", 100) >= exact_multiple("population", share)
+        enough = exact_multiple(VACCINATED, 100) >= exact_multiple("population", share)
         first_day = F.min(F.when(enough, F.col("date")))
         return F.struct(
             F.lit(share).alias("milestone_pct"),

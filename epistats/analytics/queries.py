@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epistats.analytics import cases, coverage, locations, sketches, wealth
 from epistats.plans.profiles import with_burden
-from epistats.plans.vaccinations import national_reports
 from epistats.sources.inputs import Inputs
 
 
-def _rates_and_national_reports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _rates_reports_and_codes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
     inputs = Inputs(spark, data_dir)
-    return inputs.rates_stored(), national_reports(inputs.vaccinations(), inputs.iso_codes())
+    return inputs.rates_stored(), inputs.vaccinations(), inputs.iso_codes()
 
 
 def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,17 +64,17 @@ def complete_location_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_weekly_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a whole week's vaccinations beside each week's cases."""
-    return coverage.weekly_vaccinations(*_rates_and_national_reports(spark, data_dir))
+    return coverage.weekly_vaccinations(*_rates_reports_and_codes(spark, data_dir))
 
 
 def vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each country and week the latest known share of fully vaccinated people."""
-    return coverage.weekly_coverage(*_rates_and_national_reports(spark, data_dir))
+    return coverage.weekly_coverage(*_rates_reports_and_codes(spark, data_dir))
 
 
 def vaccination_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when each country first had 10, 25, 50 and 70 percent of its people vaccinated."""
-    return coverage.milestones(*_rates_and_national_reports(spark, data_dir))
+    return coverage.milestones(*_rates_reports_and_codes(spark, data_dir))
 
 
 def outcomes_by_wealth(spark: SparkSession, data_dir: str) -> DataFrame:

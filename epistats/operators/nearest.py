@@ -19,6 +19,10 @@ POINTS_PER_STRETCH = 4096
 CELL_GROWTH = 4.0
 DIAMETER = 2.0
 
+CELL = ("size", *AXES)
+POINTS_PER_KEY = 2048
+CELL_COUNTERS = 4096
+
 # Allowances for floating-point error: added to a search radius, and ignored between distances.
 RADIUS_SLACK = 1e-12
 KM_DECIMALS = 9
@@ -41,6 +45,23 @@ def _cell(coordinate: Column) -> Column:
     return F.floor(coordinate / F.col("size"))
 
 
+def _salted(probes: DataFrame, filed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spread the points of a crowded cell over several values of ``salt``, and probe them all.
+
+    One remote point brings a cell size under which most others share a cell. Cells are counted in
+    a fixed number of hashed counters, and those far above the average are split.
+    """
+    counter = F.pmod(F.hash(*CELL), F.lit(CELL_COUNTERS))
+    counts = dict(filed.groupBy(counter).count().collect())
+    most = max(POINTS_PER_KEY, 2 * sum(counts.values()) // CELL_COUNTERS)
+    table = [counts.get(number, 0) // most + 1 for number in range(CELL_COUNTERS)]
+    salts = F.from_json(F.lit(str(table)), "array<int>")[counter]
+    return (
+        probes.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        filed.withColumn("salt", F.pmod(F.hash("neighbour"), salts)),
+    )
+
+
 def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     """Give the ``count`` nearest others of each point (``id``, ``longitude``, ``latitude``).
 
@@ -70,7 +91,7 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     )
 
     in_reach = (F.col("id") != F.col("neighbour")) & (chord(point, other) <= radius)
-    pairs = join_exploded(probes, filed, ["size", *AXES]).where(in_reach)
+    pairs = join_exploded(*_salted(probes, filed), [*CELL, "salt"]).where(in_reach)
     measured = pairs.select("id", "neighbour", great_circle_km(point, other).alias("distance_km"))
     closest_first = [F.round("distance_km", KM_DECIMALS), "neighbour"]
     nearest = top_per_key(measured, ["id"], closest_first, count)

@@ -63,12 +63,18 @@ def top_level_rollup(reports: DataFrame, iso_codes: DataFrame) -> DataFrame:
     return coded.select(*COUNTRY_DAY, "country_code", "depth", "row_count", *VACCINATION_MEASURES)
 
 
-def national_reports(reports: DataFrame, iso_codes: DataFrame) -> DataFrame:
-    """Keep the dated reports filed under a country's bare prefix, adding its ``country_code``."""
-    codes = iso_codes.select(
-        F.col("iso2").alias("location_key"), strip("iso3").alias("country_code")
-    )
-    return reports.where(is_placed()).join(codes, "location_key")
+def national_reports(reports: DataFrame, iso_codes: DataFrame, *totals: Column) -> DataFrame:
+    """Keep the dated reports filed under a country's bare prefix, adding its ``country_code``.
+
+    Keys with more levels than any prefix are dropped at the scan. If ``totals`` are given, the
+    rest is reduced to them per location and day, so that no hot location reaches the join.
+    """
+    (deepest,) = iso_codes.agg(F.max(locations.depth("iso2"))).first()
+    national = reports.where(is_placed() & (locations.depth("location_key") <= (deepest or 0)))
+    if totals:
+        national = national.groupBy("location_key", "date").agg(*totals)
+    codes = iso_codes.select("iso2", strip("iso3")).toDF("location_key", "country_code")
+    return national.join(codes, "location_key")
 
 
 def daily_doses(reports: DataFrame) -> DataFrame:

@@ -4,11 +4,14 @@ import random
 import statistics
 from datetime import date
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from epistats.operators import graph, joins, keys, nearest, ranking, spelling
+from epistats.runtime import materialize
 from tests import brute_force
 from tests.support import assert_same_rows, configured, plan_of, tuples
 
@@ -137,3 +140,29 @@ def test_paths_are_followed_across_blocks(spark, links):
     starts = spark.createDataFrame([(origin,) for origin in origins], ["node"])
     found = tuples(graph.hops_from(starts, edges, edges_per_block=70))
     assert_same_rows(found, ((n, *best) for n, best in brute_force.hops(origins, links).items()))
+
+
+def test_a_remote_point_puts_no_crowd_under_one_join_key(spark, monkeypatch):
+    def join_and_measure(probes, filed, key):
+        largest.append(filed.groupBy(key).count().agg(F.max("count")).first()[0])
+        return joins.join_exploded(probes, filed, key)
+
+    largest, crowd = [], {f"{n:03d}": (20 + n % 20 / 99, 50 + n // 20 / 97) for n in range(300)}
+    points = crowd | {"far": (-100.0, -40.0)}
+    monkeypatch.setattr(nearest, "POINTS_PER_KEY", 20)
+    monkeypatch.setattr(nearest, "join_exploded", join_and_measure)
+    rows = [(name, *place) for name, place in points.items()]
+    located = spark.createDataFrame(rows, ["id", "longitude", "latitude"])
+    assert_same_rows(tuples(nearest.nearest_neighbours(located, 2)), brute_force.nearest(points, 2))
+    assert largest[0] <= 40
+
+
+def test_a_small_frontier_reads_only_its_own_block(spark):
+    edges = [("a", "b", 0), ("b", "c", 0), ("c", "d", 1)]
+    stored = materialize(spark.createDataFrame(edges, ["source", "target", "block"]), "block")
+    for path in stored.inputFiles():
+        if "block=1" in path:
+            Path(urlparse(path).path).write_text("damaged on purpose: reading this would fail")
+    starts = spark.createDataFrame([("a", 0, "a", 0)], ["node", "hops", "origin", "block"])
+    walked = graph._walk(stored, starts)
+    assert dict(tuples(walked, "node", "path.hops")) == {"a": 0, "b": 1, "c": 2}

@@ -20,7 +20,7 @@ SHUFFLE_BUDGETS = {
     "vaccination_hierarchy_check": 2,
     "rollup_vaccinations": 3,
     "continent_month_totals": 3,
-    "vaccination_coverage": 5,
+    "vaccination_coverage": 6,
 }
 
 
@@ -54,6 +54,14 @@ def test_no_cross_join_forced_broadcast_or_python(planned, name):
     assert not re.search("Cartesian|Broadcast|Python|Pandas", planned(name))
 
 
+@pytest.mark.parametrize(
+    "name", ["join_weekly_vaccinations", "vaccination_coverage", "vaccination_milestones"]
+)
+def test_reports_are_aggregated_before_they_meet_the_iso_codes(planned, name):
+    below_join = planned(name).split("SortMergeJoin [location_key")[1].split("FileScan")[0]
+    assert re.search(r"HashAggregate\(keys=\[location_key#\d+, date#\d+\].*partial_", below_join)
+
+
 def test_a_feed_file_is_parsed_once(planned):
     assert planned("rates_as_of").count("from_json(") == 1
 
