@@ -123,17 +123,22 @@ def weekly_leaders(rates: DataFrame, count: int = 3) -> DataFrame:
 def repaired_totals(rates: DataFrame) -> DataFrame:
     """Give each series a cumulative count that never falls, and the weekly counts that go with it.
 
-    A fall means that earlier figures were too high, so they are lowered to the corrected total. A
-    total of 0 or less stands for an unknown one, and the last known total is kept.
+    A fall means that earlier figures were too high, so they are lowered to the corrected total. But
+    it reaches back beyond the one report before it only if the next report confirms it; otherwise
+    it is a slip. For a slip, or a total of 0 or less, the last known total is kept.
     """
     stated = F.when(F.col("cumulative_count") > 0, F.col("cumulative_count"))
     from_the_end = Window.partitionBy(*SERIES).orderBy(F.desc("date"))
-    total = F.col("repaired_cumulative_count")
+    among_stated = Window.partitionBy(*SERIES, stated.isNull()).orderBy("date")
+    earlier, before, after = (F.lag(stated, steps).over(among_stated) for steps in (2, 1, -1))
+    is_trusted = before.isNull() | (stated >= F.least(earlier, before)) | (after < before)
+    trusted, total = F.col("trusted"), F.col("repaired_cumulative_count")
     return (
         weekly.series(rates)
         .select(*SERIES_WEEK, "weekly_count", "cumulative_count")
-        .withColumn("lowered", F.when(stated.isNotNull(), F.min(stated).over(from_the_end)))
+        .withColumn("trusted", F.when(is_trusted, stated))
+        .withColumn("lowered", F.when(trusted.isNotNull(), F.min(trusted).over(from_the_end)))
         .withColumn("repaired_cumulative_count", F.zeroifnull(F.max("lowered").over(in_time())))
         .withColumn("repaired_weekly_count", total - F.lag(total, 1, 0).over(in_time()))
-        .drop("lowered")
+        .drop("trusted", "lowered")
     )

@@ -1,8 +1,14 @@
 -- uses: weekly_series
-WITH lowered AS (
+WITH trusted AS (
+    SELECT * FROM weekly_series WHERE cumulative_count > 0
+    WINDOW in_time AS (PARTITION BY country_code, indicator ORDER BY date)
+    QUALIFY cumulative_count >= lag(cumulative_count, 1, 0) OVER in_time
+        OR cumulative_count >= lag(cumulative_count, 2) OVER in_time
+        OR lead(cumulative_count) OVER in_time < lag(cumulative_count) OVER in_time
+), lowered AS (
     SELECT w.country_code, w.indicator, w.date, min(later.cumulative_count) AS total
-    FROM weekly_series w JOIN weekly_series later USING (country_code, indicator)
-    WHERE later.date >= w.date AND w.cumulative_count > 0 AND later.cumulative_count > 0
+    FROM trusted w JOIN trusted later USING (country_code, indicator)
+    WHERE later.date >= w.date
     GROUP BY ALL
 )
 SELECT

@@ -67,16 +67,22 @@ def spread(
 
 
 def neighbour_pressure(rates: DataFrame, borders: DataFrame) -> DataFrame:
-    """Put each country's 14-day case rate beside that of all the people across its land borders."""
+    """Put each country's 14-day case rate beside that of all the people across its land borders.
+
+    ``neighbours`` counts those with a rate and a population that week. Without any, as for an
+    island, ``neighbour_rate`` is null.
+    """
     rate, population = F.col("rate_14_day"), F.col("population")
-    weeks = weekly.cases(rates).where(rate.isNotNull() & (population > 0))
-    theirs = weeks.withColumnRenamed("country_code", "neighbour_code")
+    rated = weekly.cases(rates).where(rate.isNotNull())
+    weeks = materialize(rated.select(*WEEK_KEY, rate, population))
+    theirs = weeks.where(population > 0).withColumnRenamed("country_code", "neighbour_code")
+    pairs = materialize(borders.select("country_code", "neighbour_code"))
     across = (
-        lookup(borders, theirs, ["neighbour_code"], "inner")
+        lookup(pairs, theirs, ["neighbour_code"], "inner")
         .groupBy(*WEEK_KEY)
         .agg(
             F.count("*").alias("neighbours"),
             (F.sum(rate * population) / F.sum(population)).alias("neighbour_rate"),
         )
     )
-    return weeks.select(*WEEK_KEY, rate).join(across, list(WEEK_KEY))
+    return weeks.drop("population").join(across, list(WEEK_KEY), "left").fillna(0, "neighbours")

@@ -13,8 +13,10 @@ from epistats.schemas import COUNTS, INDICATORS
 from epistats.sources.json_documents import explode_objects
 from epistats.sources.rates_feed import parse_feed
 
-# The JSON type for the first letters of each variant type; all the others are numbers.
-JSON_TYPES = {"STR": "string", "OBJ": "object", "ARR": "array", "BOO": "boolean", "VOI": "null"}
+# Read as text, a value has lost its quotes. So an "s" is put at the start of every string first,
+# and a value's first character then tells its type. All the others are numbers.
+JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+JSON_TYPES = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
 def faults(feed: DataFrame) -> DataFrame:
@@ -37,17 +39,20 @@ def faults(feed: DataFrame) -> DataFrame:
 def schema_drift(files: DataFrame) -> DataFrame:
     """Count each delivery's keys by JSON type, marking the combinations never seen before."""
     keys = F.map_keys("record")
+    marked = files.withColumn("body", F.regexp_replace("body", JSON_STRING, '"s$1'))
     entries = (
-        explode_objects(files, "map<string, variant>")
+        explode_objects(marked, "map<string, string>")
         .withColumn("repeats_a_key", F.size(F.array_distinct(keys)) < F.size(keys))
         .select("*", F.posexplode("record").alias("place", "field", "value"))
     )
     is_repeat = F.col("repeats_a_key") & (F.array_position(keys, F.col("field")) <= F.col("place"))
     types = F.map_from_arrays(F.lit(list(JSON_TYPES)), F.lit(list(JSON_TYPES.values())))
-    json_type = F.coalesce(types[F.substring(F.schema_of_variant("value"), 1, 3)], F.lit("number"))
+    other = F.when(F.col("value").isNull(), "null").otherwise("number")
+    json_type = F.coalesce(types[F.substring("value", 1, 1)], other)
     first_seen = F.min("fetched_at").over(Window.partitionBy("field", "json_type"))
     return (
         entries.where(~is_repeat)
+        .withColumn("field", F.substr("field", F.lit(2)))
         .groupBy("fetched_at", "field", json_type.alias("json_type"))
         .agg(F.count("*").alias("records"), F.count_distinct("file_id").alias("files"))
         .withColumn("is_new", F.col("fetched_at") == first_seen)
@@ -87,11 +92,15 @@ def dedup_losses(records: DataFrame) -> DataFrame:
 def deliveries(files: DataFrame) -> DataFrame:
     """Describe each delivery in a line, so that a thin, damaged or doubled one is noticed.
 
-    ``repeated_files`` have the very same body as another file of their delivery.
+    ``repeated_files`` have the very same body as an earlier file of this or any other delivery.
     """
-    landed = files.groupBy("fetched_at").agg(
-        F.count("*").alias("files"),
-        (F.count("body") - F.count_distinct(F.sha2("body", 256))).alias("repeated_files"),
+    copies = files.groupBy("fetched_at", F.sha2("body", 256).alias("digest")).count()
+    is_first = F.col("fetched_at") == F.min("fetched_at").over(Window.partitionBy("digest"))
+    repeats = F.when(F.col("digest").isNotNull(), F.col("count") - is_first.cast("int"))
+    landed = (
+        copies.withColumn("repeats", repeats)
+        .groupBy("fetched_at")
+        .agg(F.sum("count").alias("files"), sum_or_zero("repeats").alias("repeated_files"))
     )
     contents = (
         parse_feed(files)

@@ -3,7 +3,10 @@ WITH landed AS (
     SELECT
         f.fetched_at,
         count(*) AS files,
-        count(body) - count(DISTINCT body) AS repeated_files,
+        count(*) FILTER (EXISTS (
+            FROM rates_files e
+            WHERE e.body = f.body AND (e.fetched_at, e.file_id) < (f.fetched_at, f.file_id)
+        )) AS repeated_files,
         count(*) - count(d.file_id) AS unreadable_files
     FROM rates_files f LEFT JOIN feed_documents d ON d.file_id = f.file_id
     GROUP BY ALL

@@ -1,22 +1,28 @@
 """Strict parsing of whole JSON documents."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# No sender can know this key, so no text can pass itself off as the end of its envelope.
+CLOSING_KEY = uuid4().hex
+
 
 def parse_whole(text: Column, layout: str) -> Column:
     """Parse text that must, as a whole, be JSON of the given type; anything else gives null.
 
     On its own ``from_json`` ignores what follows the first value and takes a lone object for an
-    array of one. Inside an envelope both are errors, since the closing field is never reached or
-    the type doesn't fit.
+    array of one. So the text is parsed inside an envelope, which must come back as it was made:
+    one object with just its two keys.
     """
-    envelope = F.concat(F.lit('[{"document":'), text, F.lit(',"complete":true}]'))
-    enveloped = f"array<struct<document {layout}, complete boolean>>"
-    parsed = F.from_json(envelope, enveloped, STRICT_JSON)
-    return F.get(F.filter(parsed, lambda wrapped: wrapped.complete), 0).document
+    envelope = F.concat(F.lit('[{"document":'), text, F.lit(f',"{CLOSING_KEY}":null}}]'))
+    parsed = F.from_json(envelope, f"array<map<string, {layout}>>", STRICT_JSON)
+    keys = F.lit(["document", CLOSING_KEY])
+    intact = F.filter(parsed, lambda wrapped, place: (place == 0) & (F.map_keys(wrapped) == keys))
+    return F.get(intact, 0)["document"]
 
 
 def explode_objects(files: DataFrame, layout: str) -> DataFrame:

@@ -27,6 +27,8 @@ def test_only_a_whole_array_of_objects_is_a_readable_feed(spark):
     unreadable = [None, "", "null", "<html>", '{"country": "A"}', '[{"country": "A"}, {"cou']
     unreadable += ["[{}] junk", "[{}][{}]", "[{}]]", "[{},]", "[{}, 1]", "[null]", "[[{}]]"]
     unreadable += ["[{'country': 'A'}]", '[{"population": NaN}]', '[{"note": "a\nb"}]']
+    unreadable += ['[{}],"x":1', '[{}],"x":[]', '[{}],"document":[{}]', '[{}]},{"document":[{}]']
+    unreadable += ['[{}],"complete":true}]', "[{}]}]"]
     feed = rates_feed.parse_feed(documents(spark, *unreadable, "[]", " [\n{}\n]\n"))
     assert tuples(rates_feed.all_records(feed), "file_id", "pos") == [(len(unreadable) + 1, 0)]
     assert_same_rows(
@@ -64,6 +66,16 @@ def test_schema_drift_tells_all_json_types_apart(spark):
     assert_same_rows(found, [("n", "number", 2), *((key, kind, 1) for key, kind in types.items())])
 
 
+def test_schema_drift_counts_every_file_that_the_feed_reads(spark):
+    readable = '[{"country": "A", "meta": {"a": 1, "a": 2}}, {"country": "{\\"\\\\", "": "t"}]'
+    files = documents(spark, readable, '[{"country": "A"}],"x":1', '[{"country": "A}]')
+    assert rates_feed.all_records(rates_feed.parse_feed(files)).count() == 2
+    assert_same_rows(
+        tuples(schema_drift(files), "field", "json_type", "records"),
+        [("country", "string", 2), ("meta", "object", 1), ("", "string", 1)],
+    )
+
+
 def test_each_vaccination_file_is_read_by_its_own_header(spark):
     reordered = '\ufeffnew_persons_vaccinated,"location_key",remark,date\r\n\r\n'
     reordered += '12.7,NA,"a, ""b""",2021-08-16\r\n"",""," ",2021-02-30\r\n1,short\r\n'
@@ -118,7 +130,7 @@ def test_malformed_geometries_give_no_vertices(spark):
     malformed = [None, "", whole[:-1], f"{whole}x", f"[{whole}]", polygon(), polygon([])]
     malformed += [multipolygon(), multipolygon(square(0, 0, 1)), polygon([[0, 0], [1]])]
     malformed += [polygon(square(0, 0, 1), None), polygon([[0, "1"]])]
-    malformed.append(whole.replace("Polygon", "MultiLineString"))
+    malformed += [whole.replace("Polygon", "MultiLineString"), f'{whole},"x":1']
     with_heights = polygon([[1, 2, 99], [3, 4.5, 99]])
     outlines = shapes.parse_outlines(_shapes(spark, [*malformed, with_heights]))
     assert tuples(shapes.vertices(outlines), "vertex_no", "x", "y") == [(0, 1, 2), (1, 3, 4.5)]
