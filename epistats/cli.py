@@ -11,8 +11,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from epistats import catalogue
-from epistats.jobs import global_table, ingest, publish, runs
+from epistats.jobs import global_table, in_database, ingest, ledger, publish, retraction, runs
 from epistats.plans.rates import with_row_ids
+from epistats.quality.register import country_register
 from epistats.reports import countries, duplicates, regions
 from epistats.runtime import session_builder
 from epistats.sinks.database import Database
@@ -46,6 +47,7 @@ OPTIONS = {
     "--indicator": {"help": "cases or deaths"},
     "--excluded": {"help": "name of the aggregate row to leave out"},
     "--limit": {"type": int, "help": "number of countries to list"},
+    "day": {"type": date.fromisoformat, "help": "day on which the files were fetched"},
     "report": {"choices": REPORTS},
     "query": {"choices": catalogue.queries(), "metavar": "query", "help": "one of list-queries"},
     "table": {"help": "name of a table in the warehouse"},
@@ -95,6 +97,13 @@ class Call:
     def rates(self) -> DataFrame:
         return with_row_ids(self.warehouse.rates.read())
 
+    def arriving_reports(self) -> DataFrame:
+        """Open the stream of vaccination reports, first quarantining any ragged CSV lines."""
+        if name := self.inputs.streamed_csv():
+            files, progress = self.inputs.documents_stream(name), self.warehouse.checkpoint(name)
+            vaccination_streams.quarantine_lines(files, self.warehouse, progress)
+        return self.inputs.vaccinations_stream()
+
     def deliver(self, result: DataFrame) -> None:
         """Write a result to a new Parquet folder or, without ``--output``, show its first rows."""
         if "output" in self.options:
@@ -160,6 +169,28 @@ def refresh_reporter_rates(call: Call) -> None:
     ingest.refresh_reporter_rates(call.rates, files, call.warehouse, call.run_time)
 
 
+@command("day", *STAMPED_LOAD)
+def retract_delivery(call: Call) -> None:
+    """Take one day's deliveries back out of the rates table."""
+    stored = call.inputs.rates_stored()
+    history = stored if call.inputs.has("rates_stored") else stored.limit(0)
+    files, day = call.inputs.rates_files(), call.options["day"]
+    retraction.retract_delivery(history, files, call.warehouse, day, call.run_time)
+
+
+@command(*LOAD)
+def write_ledger(call: Call) -> None:
+    """Account for every landed file and outline as accepted or quarantined."""
+    ledger.write_ledger(call.inputs, call.warehouse)
+
+
+@command(*LOAD)
+def build_register(call: Call) -> None:
+    """Replace the register of each country's names, codes and prefixes."""
+    sources = call.warehouse.profiles.read(), call.inputs.iso_codes(), call.inputs.country_shapes()
+    call.warehouse.table("country_register").replace(country_register(call.rates, *sources))
+
+
 @command(*LOAD)
 def load_countries(call: Call) -> None:
     """Replace the profile table from the landed ZIP archives."""
@@ -232,38 +263,45 @@ def stream_revision_alerts(call: Call) -> None:
     rate_streams.track_revisions(call.inputs.rates_files_stream(), call.warehouse, call.checkpoint)
 
 
+@command(*STREAM)
+def stream_vaccination_files(call: Call) -> None:
+    """Store the reports of newly landed CSV files and bring their daily totals up to date."""
+    files, iso_codes = call.inputs.documents_stream("vaccination_files"), call.inputs.iso_codes()
+    vaccination_streams.take_in_files(files, iso_codes, call.warehouse, call.checkpoint)
+
+
 @command(*STREAM)
 def stream_vaccination_rollup(call: Call) -> None:
     """Add new reports to the totals per country and day."""
-    reports, iso_codes = call.inputs.vaccinations_stream(), call.inputs.iso_codes()
+    reports, iso_codes = call.arriving_reports(), call.inputs.iso_codes()
     vaccination_streams.maintain_rollup(reports, iso_codes, call.warehouse, call.checkpoint)
 
 
 @command(*STREAM)
 def stream_distinct_reports(call: Call) -> None:
     """Append the vaccination reports that haven't been seen before."""
-    reports = call.inputs.vaccinations_stream()
+    reports = call.arriving_reports()
     vaccination_streams.pass_on_once(reports, call.warehouse, call.checkpoint)
 
 
 @command(*STREAM)
 def stream_weekly_doses(call: Call) -> None:
     """Add new national reports to the doses per calendar week."""
-    reports = call.inputs.vaccinations_stream()
+    reports = call.arriving_reports()
     vaccination_streams.total_weekly_doses(reports, call.warehouse, call.checkpoint)
 
 
 @command(*STREAM)
 def stream_latest_vaccinations(call: Call) -> None:
     """Bring each location's newest vaccination figure up to date."""
-    reports = call.inputs.vaccinations_stream()
+    reports = call.arriving_reports()
     vaccination_streams.keep_latest(reports, call.warehouse, call.checkpoint)
 
 
 @command(*STREAM)
 def stream_matches(call: Call) -> None:
     """Append the new pairs of a case record and a same-day national report."""
-    files, reports = call.inputs.rates_files_stream(), call.inputs.vaccinations_stream()
+    files, reports = call.inputs.rates_files_stream(), call.arriving_reports()
     matching.match_feeds(files, reports, call.inputs.iso_codes(), call.warehouse, call.checkpoint)
 
 
@@ -299,11 +337,23 @@ def mirror_global_table(call: Call) -> None:
     publish.mirror_global_table(call.warehouse, call.database)
 
 
+@command("--warehouse", "--database")
+def import_database(call: Call) -> None:
+    """Append the rates that another program has written to a database since the last call."""
+    in_database.import_rates(call.database, call.warehouse)
+
+
+@command(*STAMPED_LOAD, "--database")
+def rebuild_database(call: Call) -> None:
+    """Replace a database's profiles, and its wide table from its own rates."""
+    in_database.rebuild_global_table(call.inputs, call.database, call.warehouse, call.run_time)
+
+
 @command("table", "--warehouse")
 def list_unused(call: Call) -> None:
-    """Print the folders that a table's latest version doesn't need."""
-    for folder in call.warehouse.table(call.options["table"]).unused_folders():
-        print(folder)
+    """Print the folders and files that a table's latest version doesn't need."""
+    for path in call.warehouse.table(call.options["table"]).unused_paths():
+        print(path)
 
 
 @command("report", "--warehouse", "--output", *(f"--{name}" for name in REPORT_PARAMETERS))

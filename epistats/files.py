@@ -30,6 +30,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def data_file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Give the bytes of each file that Spark would read in a folder, by its path inside it."""
+    file_system, location = _locate(spark, folder)
+    sizes = {}
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if status.isFile():
+            sizes[name] = status.getLen()
+        else:
+            inner = data_file_sizes(spark, f"{folder}/{name}")
+            sizes |= {f"{name}/{path}": size for path, size in inner.items()}
+    return sizes
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     file_system, location = _locate(spark, path)

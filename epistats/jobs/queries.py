@@ -1,12 +1,12 @@
 """Trial runs of the jobs: each works in a temporary warehouse and returns what it stored."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistats import schemas
-from epistats.jobs import global_table, ingest, publish, runs
+from epistats.jobs import global_table, ingest, ledger, publish, retraction, runs
 from epistats.runtime import spread
 from epistats.sinks.database import Database
 from epistats.sinks.warehouse import Warehouse
@@ -16,9 +16,10 @@ from epistats.sources.inputs import Inputs
 FIRST_RUN = datetime(2027, 1, 1)
 NEXT_RUN = datetime(2027, 1, 2)
 
-# Trial runs keep clear of real tables in a shared catalog or database.
+# Trial runs keep clear of real tables in a shared catalog.
 TRIAL_NAMESPACE = "epistats_trial"
-TRIAL_TABLE = "weekly_rates_trial"
+
+RETRACTED_DAY = date(2021, 8, 23)
 
 
 def _trial(spark: SparkSession, data_dir: str) -> tuple[Inputs, Warehouse]:
@@ -28,7 +29,8 @@ def _trial(spark: SparkSession, data_dir: str) -> tuple[Inputs, Warehouse]:
 def load_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the weekly counts from the landed JSON for the first time."""
     inputs, warehouse = _trial(spark, data_dir)
-    return ingest.load_rates(inputs.rates_files(), warehouse, FIRST_RUN).read()
+    table = ingest.load_rates(inputs.rates_files(), warehouse, FIRST_RUN)
+    return table.read().select(*schemas.RATES)
 
 
 def refresh_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,20 @@ def refresh_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*schemas.RATES)
 
 
+def retract_delivery(spark: SparkSession, data_dir: str, day: date = RETRACTED_DAY) -> DataFrame:
+    """Refresh the weekly counts, take one day's deliveries back out, and log what that changed."""
+    inputs, warehouse = _trial(spark, data_dir)
+    stored, files = inputs.rates_stored(), inputs.rates_files()
+    warehouse.rates.replace(stored)
+    ingest.refresh_rates(files, warehouse, NEXT_RUN)
+    return retraction.retract_delivery(stored, files, warehouse, day, NEXT_RUN).read()
+
+
+def landing_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every landed file and outline as accepted or quarantined."""
+    return ledger.write_ledger(*_trial(spark, data_dir)).read()
+
+
 def refresh_rates_all_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the weekly counts, keeping deaths beside cases and each uncoded country apart."""
     inputs, warehouse = _trial(spark, data_dir)
@@ -144,7 +160,7 @@ def create_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_rates_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the weekly counts into a relational database, upsert the deliveries and read back."""
     inputs, warehouse = _trial(spark, data_dir)
-    database = Database.from_session(spark)
-    publish.load_database(inputs.rates_stored(), database, TRIAL_TABLE)
-    publish.refresh_database(inputs.rates_files(), database, warehouse, NEXT_RUN, TRIAL_TABLE)
-    return database.read(TRIAL_TABLE)
+    database = Database.for_trial(spark)
+    publish.load_database(inputs.rates_stored(), database)
+    publish.refresh_database(inputs.rates_files(), database, warehouse, NEXT_RUN)
+    return database.read(database.tables.rates)

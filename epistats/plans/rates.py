@@ -1,5 +1,6 @@
 """From dated feed records to the rows of the rates table."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from epistats import schemas
 from epistats.functions.dates import wall_clock
 from epistats.functions.numbers import whole_count
 from epistats.functions.text import strip_to_null
+from epistats.operators.joins import lookup
 from epistats.operators.keys import fill_missing, first_per_key
 
 # The standard loads keep one record per code and week, whatever its indicator.
@@ -16,6 +18,9 @@ WEEK_KEY = ("country_code", "date")
 REPORTER_KEY = ("reporter", "date", "indicator")
 READING_ORDER = ("file_id", "pos")
 
+# The columns with which a stored row remembers the file that it came from.
+FILE = ("fetched_at", "file_id")
+
 
 def newest_delivery_first() -> list[Column | str]:
     """Order records by delivery, newest first, and within a delivery as they are read."""
@@ -46,7 +51,7 @@ def filled(records: DataFrame) -> DataFrame:
 def initial_rows(records: DataFrame, run_time: datetime) -> DataFrame:
     """Give the rows of a first load: the newest record per code and week, with its nulls."""
     kept = first_per_key(with_whole_counts(records), WEEK_KEY, newest_delivery_first())
-    return stamped(kept, run_time).select(*schemas.RATES)
+    return stamped(kept, run_time).select(*schemas.RATES, *FILE)
 
 
 def refresh_batch(records: DataFrame, run_time: datetime) -> DataFrame:
@@ -57,17 +62,32 @@ def refresh_batch(records: DataFrame, run_time: datetime) -> DataFrame:
     """
     per_delivery = first_per_key(filled(records), ["fetched_at", *WEEK_KEY], READING_ORDER)
     newest = first_per_key(per_delivery, schemas.RATES_KEY, [F.desc("fetched_at")])
-    return stamped(newest, run_time).select(*schemas.RATES)
+    return stamped(newest, run_time).select(*schemas.RATES, *FILE)
 
 
 def file_batch(records: DataFrame, run_time: datetime) -> DataFrame:
-    """Clean each file on its own and keep the newest file's row per key, with that file's identity.
+    """Clean each file on its own and keep the newest file's row per key.
 
     Unlike :func:`refresh_batch`, this doesn't depend on which files are processed together.
     """
     per_file = first_per_key(filled(records), ["file_id", *WEEK_KEY], ["pos"])
     newest = first_per_key(per_file, schemas.RATES_KEY, newest_file_first())
-    return stamped(newest, run_time).select(*schemas.RATES, "fetched_at", "file_id")
+    return stamped(newest, run_time).select(*schemas.RATES, *FILE)
+
+
+def not_outdated(batch: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Drop the rows whose key is stored from a file that comes later in ``order``.
+
+    Only stored rows fetched no earlier than the batch can win. While files arrive in order there
+    are few, and Parquet's statistics spare most of the scan.
+    """
+    if "fetched_at" not in stored.columns:
+        return batch
+    rivals = stored.where(F.col("fetched_at") >= batch.agg(F.min("fetched_at")).scalar())
+    origins = rivals.select(*schemas.RATES_KEY, F.struct(*order).alias("origin"))
+    is_current = F.col("origin").isNull() | (F.struct(*order) >= F.col("origin"))
+    newest = origins.groupBy(*schemas.RATES_KEY).agg(F.max("origin").alias("origin"))
+    return lookup(batch, newest, schemas.RATES_KEY).where(is_current).drop("origin")
 
 
 def with_row_ids(rates: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from epistats.jobs import ingest
 from epistats.jobs.publish import DECLARED_KEY
 from epistats.jobs.runs import history_context
 from epistats.operators.keys import key_violations
-from epistats.quality import feed, matching, rates, tables, vaccinations
-from epistats.runtime import concurrently
+from epistats.quality import editions, feed, matching, rates, register, tables, vaccinations
+from epistats.runtime import concurrently, materialize
 from epistats.sinks.warehouse import Warehouse
+from epistats.sources import profile_archives
 from epistats.sources.inputs import Inputs
 
 SAMPLE_SIZE = 20
@@ -79,6 +80,21 @@ def match_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.suggest_profiles(inputs.rates_stored(), inputs.country_profiles())
 
 
+def build_country_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tie each country's names, codes and prefixes together, and flag doubtful mergers."""
+    inputs, table = Inputs(spark, data_dir), Warehouse.temporary(spark).table("country_register")
+    sources = inputs.country_profiles(), inputs.iso_codes(), inputs.country_shapes()
+    return table.replace(register.country_register(inputs.rates_stored(), *sources)).read()
+
+
+def profile_edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which countries the landed edition of the profiles adds, removes or changes."""
+    inputs = Inputs(spark, data_dir)
+    unpacked = materialize(profile_archives.unpack(inputs.profile_archives()))
+    landed = profile_archives.profiles(unpacked)
+    return editions.changes(inputs.country_profiles(), landed, inputs.rates_stored())
+
+
 def audit_rate_14_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the weeks whose stated 14-day rate is missing or off."""
     return rates.wrong_14_day_rates(Inputs(spark, data_dir).rates_stored())

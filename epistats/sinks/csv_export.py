@@ -4,6 +4,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epistats import schemas
 from epistats.sinks.table import Table
 
 # Quotes are doubled and padding is kept. A null is an empty field and '' is a quoted empty field.
@@ -27,11 +28,11 @@ class CsvExport(Table):
         super().__init__(spark, path)
         self._folder_column = folder_column
 
-    def _save(self, rows: DataFrame, path: str) -> None:
+    def _save(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-        writer.partitionBy(self._folder_column).csv(path)
+        writer.partitionBy(self._folder_column).csv(f"{self.path}/data/{folder}")
 
-    def _load(self, paths: list[str], schema: str) -> DataFrame:
+    def _load(self, paths: list[str], columns: dict[str, str]) -> DataFrame:
         # The reader turns any field equal to nullValue into null, so it must be one no row holds.
         reader = self.spark.read.options(**DIALECT, multiLine=True, nullValue=uuid4().hex)
-        return reader.schema(schema).csv(paths)
+        return reader.schema(schemas.ddl(columns)).csv(paths)

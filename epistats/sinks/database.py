@@ -1,13 +1,13 @@
-"""Keyed tables in a relational database, over JDBC.
+"""Tables in a relational database, over JDBC.
 
 Executors write a batch to a staging table in parallel, and one transaction then applies it, so
 dashboards see all of it or none. The SQL used is that of PostgreSQL 15 and later, and of Derby.
 """
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field, replace
 from itertools import pairwise
 from uuid import uuid4
 
@@ -34,6 +34,16 @@ def _row_key(key: Sequence[str]) -> Column:
     return F.left(F.sha2(F.to_json(F.struct(*key)), 256), F.lit(ROW_KEY_DIGITS))
 
 
+@dataclass(frozen=True)
+class TableNames:
+    """What the dashboards' tables and their view are called."""
+
+    rates: str = "weekly_rates"
+    profiles: str = "country_profiles"
+    wide: str = "global_table"
+    view: str = "global_view"
+
+
 @dataclass(frozen=True)
 class Database:
     """A database that all executors can reach, with at most ``connections`` at a time."""
@@ -42,20 +52,22 @@ class Database:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    tables: TableNames = TableNames()
 
     @classmethod
     def from_settings(cls, spark: SparkSession, path: str) -> "Database":
-        """Connect as a JSON file says: ``url``, optional ``connections``, and JDBC properties."""
+        """Connect as a JSON file says: ``url``, then ``connections``, ``tables``, properties."""
         settings = json.loads(files.read_text(spark, path))
         url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
-        return cls(spark, url, settings, connections)
+        tables = TableNames(**settings.pop("tables", {}))
+        return cls(spark, url, settings, connections, tables)
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database":
-        """Use the settings file that the session names, or locally an embedded database."""
-        path = spark.conf.get(SETTINGS_FILE, None)
-        if path:
-            return cls.from_settings(spark, path)
+    def for_trial(cls, spark: SparkSession) -> "Database":
+        """Use tables of its own in the database that the session names, or locally embed one."""
+        if path := spark.conf.get(SETTINGS_FILE, None):
+            real = cls.from_settings(spark, path)
+            return replace(real, tables=TableNames(*(f"{n}_trial" for n in astuple(real.tables))))
         if not is_local(spark):
             raise RuntimeError(f"Set {SETTINGS_FILE}: executors can't reach an embedded database")
         return cls.embedded(spark, scratch_folder(spark, "database"))
@@ -67,14 +79,24 @@ class Database:
         system.putIfAbsent("derby.stream.error.file", f"{scratch_folder(spark, 'log')}/derby.log")
         return cls(spark, f"jdbc:derby:{folder.removeprefix('file:')}/derby;create=true")
 
-    def replace(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Replace a table's schema and rows. The database refuses a repeated key."""
+    def replace(
+        self, table: str, rows: DataFrame, key: Sequence[str] = (), view: str | None = None
+    ) -> None:
+        """Replace a table's schema and rows, and with it a ``view`` that passes them through.
+
+        With a ``key`` the table can be upserted, and the database refuses a repeated one. Without,
+        it holds just the rows' own columns.
+        """
         with self._staged(table, rows, key) as staging, self._transaction() as connection:
-            if self._has_table(connection, table):
-                self._execute(connection, f"DROP TABLE {table}")
+            for kind, name in (("VIEW", view), ("TABLE", table)):
+                if name and self._has_table(connection, name):
+                    self._execute(connection, f"DROP {kind} {name}")
             is_derby = self.url.startswith("jdbc:derby")
             rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
             self._execute(connection, rename.format(staging, table))
+            if view:
+                names = ", ".join(f'"{name}"' for name in rows.columns)
+                self._execute(connection, f"CREATE VIEW {view} AS SELECT {names} FROM {table}")
 
     def upsert(self, table: str, batch: DataFrame, key: Sequence[str]) -> None:
         """Insert new keys and overwrite every column of known ones, wholly or not at all."""
@@ -90,21 +112,27 @@ class Database:
             """
             self._execute(connection, merge)
 
-    def has(self, table: str) -> bool:
-        """Tell whether a table or view exists."""
+    def first_row(self, query: str) -> list[str | None]:
+        """Give the first row of a query, with each value as the database writes it."""
         with self._transaction() as connection:
-            return self._has_table(connection, table)
-
-    def define_view(self, view: str, table: str, columns: Iterable[str]) -> None:
-        """Create or replace a view that passes columns of a table through."""
-        names = ", ".join(f'"{name}"' for name in columns)
-        with self._transaction() as connection:
-            if self._has_table(connection, view):
-                self._execute(connection, f"DROP VIEW {view}")
-            self._execute(connection, f"CREATE VIEW {view} AS SELECT {names} FROM {table}")
+            found = connection.createStatement().executeQuery(query)
+            found.next()
+            return [found.getString(n + 1) for n in range(found.getMetaData().getColumnCount())]
+
+    def count(self, table: str, condition: str = "1 = 1") -> int:
+        """Have the database count the rows that meet a SQL condition."""
+        return int(self.first_row(f"SELECT COUNT(*) FROM {table} WHERE {condition}")[0])
+
+    def read_ranges(self, table: str, column: str, condition: str = "1 = 1") -> DataFrame:
+        """Read any table's rows that meet a SQL condition, split on a number or date column."""
+        rows = f"(SELECT * FROM {table} WHERE {condition}) wanted"
+        low, high = self.first_row(f'SELECT MIN("{column}"), MAX("{column}") FROM {rows}')
+        ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high}
+        options = {"numPartitions": str(self.connections)} | (ranges if low else {})
+        return self.spark.read.jdbc(self.url, rows, properties=self._reading | options)
 
     def read(self, table: str) -> DataFrame:
-        """Read a table written by :meth:`replace`, one range of keys per connection."""
+        """Read a table that was written with a key, one range of keys per connection."""
         steps = 16**RANGE_DIGITS
         starts = (i * steps // self.connections for i in range(self.connections))
         bounds = [*(f"{start:0{RANGE_DIGITS}x}" for start in starts), "g"]
@@ -113,43 +141,45 @@ class Database:
 
     def scan(self, table: str, conditions: list[str]) -> DataFrame:
         """Read any table in parallel. Each row must meet exactly one of the SQL conditions."""
-        options = {"fetchsize": str(ROWS_PER_INSERT), "preferTimestampNTZ": "true"}
-        return self.spark.read.jdbc(
-            self.url, table, predicates=conditions, properties={**options, **self.properties}
-        )
+        reader = self.spark.read
+        return reader.jdbc(self.url, table, predicates=conditions, properties=self._reading)
+
+    @property
+    def _reading(self) -> dict[str, str]:
+        return {"fetchsize": str(ROWS_PER_INSERT), "preferTimestampNTZ": "true", **self.properties}
 
     @contextmanager
     def _staged(self, table: str, rows: DataFrame, key: Sequence[str]) -> Iterator[str]:
-        """Hold rows in a new, indexed staging table for the length of a block."""
+        """Hold rows in a new staging table, indexed if they have a key, during a block."""
         staging = f"{table}_{uuid4().hex[:12]}"
         try:
-            self._write_exactly_once(staging, rows.withColumn(ROW_KEY, _row_key(key)))
-            with self._transaction() as connection:
-                index = f'CREATE UNIQUE INDEX {staging}_key ON {staging} ("{ROW_KEY}")'
-                self._execute(connection, index)
+            self._write_exactly_once(staging, rows, key)
+            if key:
+                with self._transaction() as connection:
+                    index = f'CREATE UNIQUE INDEX {staging}_key ON {staging} ("{ROW_KEY}")'
+                    self._execute(connection, index)
             yield staging
         finally:
             with self._transaction() as connection:
                 if self._has_table(connection, staging):
                     self._execute(connection, f"DROP TABLE {staging}")
 
-    def _write_exactly_once(self, staging: str, rows: DataFrame) -> None:
+    def _write_exactly_once(self, staging: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Write again if the count is off: a task lost just after its commit inserts twice."""
-        options = {
-            "batchsize": str(ROWS_PER_INSERT),
-            "createTableColumnTypes": f"{ROW_KEY} VARCHAR({ROW_KEY_DIGITS})",
-        }
-        # Rows stored in the order of their key make indexing and merging sequential.
-        ordered = rows.repartition(self.connections, ROW_KEY).sortWithinPartitions(ROW_KEY)
+        options = {"batchsize": str(ROWS_PER_INSERT)}
+        if key:
+            options["createTableColumnTypes"] = f"{ROW_KEY} VARCHAR({ROW_KEY_DIGITS})"
+            # Rows stored in the order of their key make indexing and merging sequential.
+            keyed = rows.withColumn(ROW_KEY, _row_key(key))
+            rows = keyed.repartition(self.connections, ROW_KEY).sortWithinPartitions(ROW_KEY)
+        else:
+            rows = rows.repartition(self.connections)
         for _ in range(STAGING_ATTEMPTS):
             sent = Observation()
-            counted = ordered.observe(sent, F.count("*").alias("rows"))
+            counted = rows.observe(sent, F.count("*").alias("rows"))
             counted.write.jdbc(self.url, staging, "overwrite", {**options, **self.properties})
-            with self._transaction() as connection:
-                found = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {staging}")
-                found.next()
-                if found.getLong(1) == sent.get["rows"]:
-                    return
+            if self.count(staging) == sent.get["rows"]:
+                return
         raise LoadMismatch(f"{staging} never held as many rows as were sent to it")
 
     @contextmanager

@@ -1,30 +1,38 @@
 """Parquet tables that change in one step.
 
 Spark can neither merge into plain Parquet nor overwrite a folder that it is reading. So every
-write goes to a new folder under ``data/``, and a small file under ``versions/`` then names the
-folders that make up the table. Until that file appears, readers see the previous version, and a
-failed write leaves only an unused folder behind. Nothing is ever deleted. A table has one writer
-at a time.
+write goes to a new folder under ``data/``, and a small file under ``versions/`` then names the data
+files that make up the table. Until that file appears, readers see the previous version, and a
+failed write leaves only an unused folder behind. Reading is always a plain scan. Nothing is ever
+deleted. A table has one writer at a time.
 """
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from itertools import accumulate, groupby
+from math import ceil
+from posixpath import basename, dirname
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from epistats import files, schemas
-from epistats.operators.keys import first_per_key, require_key
+from epistats.operators.joins import lookup
+from epistats.operators.keys import require_key
+from epistats.runtime import concurrently, materialize
 
 logger = logging.getLogger(__name__)
 
-MAX_PATCHES = 16
-MAX_PATCH_SHARE = 0.5
+SMALL_FILE_BYTES = 2**22
+GATHERED_FILE_BYTES = 2**27
+
+# Rows to drop are marked in masks of 64. A rewrite broadcasts about this many masks at a time.
+MASKS_PER_REWRITE = 2**21
+MASK = ["_file", "_mask"]
 
 
 class LoadMismatch(RuntimeError):
@@ -33,32 +41,63 @@ class LoadMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the rows of ``folders``, overridden by ``patches`` on ``key``."""
+    """One state of a table: the ``sizes`` of its files by their paths under ``data/``.
+
+    The ``thinned`` folders also hold files that are no longer part of it.
+    """
 
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    rows: int = 0
-    key: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    patch_rows: int = 0
+    sizes: dict[str, int] = field(default_factory=dict)
+    thinned: list[str] = field(default_factory=list)
     last_batch: str | None = None
 
+    def adding(self, written: "Version") -> "Version":
+        """Add the columns and files of a write."""
+        columns, sizes = self.columns | written.columns, self.sizes | written.sizes
+        return replace(self, columns=columns, sizes=sizes)
+
+    def dropping(self, paths: Collection[str]) -> "Version":
+        """Leave out some files."""
+        sizes = {path: self.sizes[path] for path in sorted(self.sizes.keys() - paths)}
+        thinned = {*self.thinned, *map(_folder, paths)}.intersection(map(_folder, sizes))
+        return replace(self, sizes=sizes, thinned=sorted(thinned))
+
+    def paths(self) -> list[str]:
+        """Name all files, by their folder where that holds no others."""
+        thinned = set(self.thinned)
+        return sorted({path if _folder(path) in thinned else _folder(path) for path in self.sizes})
+
+
+def _folder(path: str) -> str:
+    return path.partition("/")[0]
+
+
+def _place_in_file() -> list[Column]:
+    return [
+        F.xxhash64("_metadata.file_path").alias("_file"),
+        F.expr("_metadata.row_index div 64 AS _mask"),
+        F.expr("shiftleft(1L, int(_metadata.row_index % 64)) AS _bit"),
+    ]
+
 
 class Table:
-    """A table at ``path``. ``on_commit`` is called with it after every change."""
+    """A table at ``path``. ``on_commit`` is called with it after every change.
+
+    Once changes have left more than ``max_small_files``, the next one gathers them.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         on_commit: Callable[["Table"], None] | None = None,
-        max_patches: int = MAX_PATCHES,
+        max_small_files: int = 64,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._on_commit = on_commit
-        self._max_patches = max_patches
+        self._max_small_files = max_small_files
 
     def version(self) -> Version:
         """Describe the latest complete state; its number is 0 before the first write."""
@@ -77,7 +116,7 @@ class Table:
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        return self._rows_of(version)
+        return self._scan(version)
 
     def replace(self, rows: DataFrame, expected_rows: int | None = None) -> Self:
         """Replace schema and rows, provided that they read back complete.
@@ -85,103 +124,127 @@ class Table:
         The count read back must equal ``expected_rows``, by default the count sent to the writer.
         """
         current = self.version()
-        folder, sent = self._write(rows)
-        columns = dict(rows.dtypes)
-        expected = sent if expected_rows is None else expected_rows
-        found = self._scan([folder], columns).count()
-        if found != expected:
-            raise LoadMismatch(f"{self.path} should hold {expected} rows, but {found} read back")
-        return self._commit(Version(current.number, columns, [folder], found))
-
-    def append(self, rows: DataFrame, batch: str) -> Self:
+        written, sent = self._write(rows)
+        self._require_rows(written, sent if expected_rows is None else expected_rows)
+        return self._commit(replace(written, number=current.number))
+
+    def append(self, rows: DataFrame, batch: str, expected_rows: int | None = None) -> Self:
         """Add the rows of a named batch, unless that batch was the last one added."""
         current = self.version()
         if current.last_batch == batch:
             return self
-        folder, count = self._write(rows)
-        folders = [*current.folders, folder] if count or not current.folders else current.folders
-        columns = current.columns | dict(rows.dtypes)
-        grown = replace(current, columns=columns, folders=folders, rows=current.rows + count)
-        return self._commit(replace(grown, last_batch=batch))
+        written, sent = self._write(rows)
+        if expected_rows is not None:
+            self._require_rows(written, expected_rows)
+        grown = current.adding(written if sent or not current.sizes else replace(written, sizes={}))
+        return self._commit(self._gathered(replace(grown, last_batch=batch)))
 
     def upsert(self, batch: DataFrame, key: Sequence[str]) -> Self:
         """Add a batch and drop all earlier rows with one of its keys. Repeating this is harmless.
 
         The batch's keys must be unique and free of nulls, so stored null keys match nothing.
-        Columns that only one side has are null on the other. A small batch is kept as a patch
-        that readers apply; the table is rewritten only once patches are many or large, so the
-        cost of writing follows the size of the changes.
+        Columns that only one side has are null on the other. Only files that lose a row are
+        written again.
         """
-        current, key = self.version(), list(key)
-        folder, count = self._write(batch)
-        columns = current.columns | dict(batch.dtypes)
-        written = self._scan([folder], columns)
-        require_key(written, key)
-        if not current.number:
-            return self._commit(Version(0, columns, [folder], count))
-        if self._takes_patch(current, key, count):
-            patches = [*current.patches, folder] if count else current.patches
-            patched = replace(current, patches=patches, patch_rows=current.patch_rows + count)
-            return self._commit(replace(patched, columns=columns, key=key))
-        rest, kept = self._write(self._rows_of(current).join(written, key, "left_anti"))
-        return self._commit(Version(current.number, columns, [rest, folder], kept + count))
+        current, (written, _) = self.version(), self._write(batch)
+        keys = self._scan(written).select(*key)
+        _, masks = concurrently(
+            self.spark, lambda: require_key(keys, key), lambda: self._masks_of(current, keys)
+        )
+        return self._commit(self._gathered(self._without(current, masks).adding(written)))
+
+    def exchange(self, keys: DataFrame, rows: DataFrame) -> Self:
+        """In one step, drop all rows that have one of the ``keys`` and add any ``rows``."""
+        current, (written, _) = self.version(), self._write(rows)
+        masks = self._masks_of(current, keys)
+        return self._commit(self._gathered(self._without(current, masks).adding(written)))
 
     def location(self) -> str:
         """Give a path pattern from which any Parquet reader gets the latest complete state."""
-        version = self.version()
-        if version.patches:
-            raise ValueError(f"{self.path} has patches, which only Table.read applies")
-        names = ",".join(version.folders)
-        return f"{self.path}/data/" + (names if len(version.folders) == 1 else f"{{{names}}}")
+        paths = self.version().paths()
+        return f"{self.path}/data/" + (paths[0] if len(paths) == 1 else f"{{{','.join(paths)}}}")
 
-    def unused_folders(self) -> list[str]:
-        """List the folders of older versions and unfinished writes, for a retention job."""
+    def unused_paths(self) -> list[str]:
+        """List the folders and files of older versions and unfinished writes, for retention."""
         version, data = self.version(), f"{self.path}/data"
-        unused = set(files.list_names(self.spark, data)) - {*version.folders, *version.patches}
-        return [f"{data}/{name}" for name in sorted(unused)]
-
-    def _takes_patch(self, current: Version, key: list[str], count: int) -> bool:
-        return (
-            (not current.patches or current.key == key)
-            and len(current.patches) < self._max_patches
-            and current.patch_rows + count <= MAX_PATCH_SHARE * current.rows
-        )
-
-    def _rows_of(self, version: Version) -> DataFrame:
-        rows = self._scan(version.folders, version.columns)
-        if not version.patches:
-            return rows
-        patched = self._scan(version.patches, version.columns)
-        untouched = rows.join(patched, version.key, "left_anti")
-        if len(version.patches) > 1:
-            numbered = (
-                self._scan([patch], version.columns).withColumn("_patch", F.lit(number))
-                for number, patch in enumerate(version.patches)
-            )
-            stacked = reduce(DataFrame.union, numbered)
-            patched = first_per_key(stacked, version.key, [F.desc("_patch")]).drop("_patch")
-        return patched.unionByName(untouched)
-
-    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        folders = set(files.list_names(self.spark, data)) - set(map(_folder, version.sizes))
+        leftovers = {path for folder in version.thinned for path in self._sizes_in(folder)}
+        return [f"{data}/{path}" for path in sorted(folders | leftovers - version.sizes.keys())]
+
+    def _masks_of(self, version: Version, keys: DataFrame) -> DataFrame | None:
+        """Mark the stored rows that have one of the keys, reading the key columns alone."""
+        if not version.sizes:
+            return None
+        places = self._scan(version).select(*keys.columns, "_metadata.file_name", *_place_in_file())
+        matches = lookup(places, keys, keys.columns, "left_semi").groupBy("file_name", *MASK)
+        return materialize(matches.agg(F.bit_or("_bit").alias("_dropped")))
+
+    def _without(self, version: Version, masks: DataFrame | None) -> Version:
+        """Write the files that hold marked rows again, without those rows.
+
+        Rows are dropped by their place in the file, so they are never shuffled, however many go.
+        """
+        if masks is None:
+            return version
+        counts = dict(masks.groupBy("file_name").count().collect())
+        touched = [path for path in version.sizes if basename(path) in counts]
+        reached = dict(zip(touched, accumulate(counts[basename(path)] for path in touched)))
+        for _, group in groupby(touched, lambda path: reached[path] // MASKS_PER_REWRITE):
+            paths = list(group)
+            own = masks.where(F.col("file_name").isin(*map(basename, paths))).drop("file_name")
+            rows = self._scan(version, paths).select("*", *_place_in_file())
+            marked = rows.join(F.broadcast(own), MASK, "left")
+            rest = marked.where("(zeroifnull(_dropped) & _bit) = 0")
+            written, kept = self._write(rest.drop(*MASK, "_bit", "_dropped"))
+            version = version.dropping(paths).adding(written if kept else Version())
+        return version
+
+    def _gathered(self, version: Version) -> Version:
+        """Write small files again as few, where too many share the same subfolder name or none."""
+        groups: dict[str, list[str]] = {}
+        for path, size in version.sizes.items():
+            if size < SMALL_FILE_BYTES:
+                groups.setdefault(dirname(path.partition("/")[2]), []).append(path)
+        crowded = (group for group in groups.values() if len(group) > self._max_small_files)
+        if not (paths := [path for group in crowded for path in group]):
+            return version
+        parts = ceil(sum(version.sizes[path] for path in paths) / GATHERED_FILE_BYTES)
+        written, _ = self._write(self._scan(version, paths).coalesce(parts))
+        return version.dropping(paths).adding(written)
+
+    def _require_rows(self, written: Version, expected: int) -> None:
+        if (found := self._scan(written).count()) != expected:
+            raise LoadMismatch(f"{self.path} should gain {expected} rows, but {found} read back")
+
+    def _write(self, rows: DataFrame) -> tuple[Version, int]:
         folder, sent = uuid4().hex, Observation()
-        self._save(rows.observe(sent, F.count("*").alias("rows")), f"{self.path}/data/{folder}")
-        return folder, sent.get["rows"]
+        self._save(self._laid_out(rows).observe(sent, F.count("*").alias("rows")), folder)
+        return Version(0, dict(rows.dtypes), self._sizes_in(folder)), sent.get["rows"]
 
-    def _scan(self, folders: list[str], columns: dict[str, str]) -> DataFrame:
-        return self._load([f"{self.path}/data/{name}" for name in folders], schemas.ddl(columns))
+    def _sizes_in(self, folder: str) -> dict[str, int]:
+        sizes = files.data_file_sizes(self.spark, f"{self.path}/data/{folder}")
+        return {f"{folder}/{name}": size for name, size in sizes.items()}
 
-    def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
+    def _scan(self, version: Version, paths: Iterable[str] | None = None) -> DataFrame:
+        chosen = version.paths() if paths is None else paths
+        return self._load([f"{self.path}/data/{path}" for path in chosen], version.columns)
 
-    def _load(self, paths: list[str], schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Sort each file by date, so that a cutoff skips whole row groups."""
+        return rows.sortWithinPartitions("date") if "date" in rows.columns else rows
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(f"{self.path}/data/{folder}")
+
+    def _load(self, paths: list[str], columns: dict[str, str]) -> DataFrame:
+        return self.spark.read.schema(schemas.ddl(columns)).parquet(*paths)
 
     def _commit(self, changed: Version) -> Self:
         """Publish a changed version under the next number; this fails if that number is taken."""
         version = replace(changed, number=changed.number + 1)
         name = f"{self.path}/versions/{version.number:010d}.json"
         files.publish_text(self.spark, name, json.dumps(asdict(version)))
-        logger.info("Published %s: %d rows, %d patched", name, version.rows, version.patch_rows)
+        logger.info("Published %s with %d data files", name, len(version.sizes))
         if self._on_commit:
             self._on_commit(self)
         return self
@@ -190,5 +253,29 @@ class Table:
 class SideTable(Table):
     """A table of the few rows filtered from a large input, gathered so as to avoid tiny files."""
 
-    def _write(self, rows: DataFrame) -> tuple[str, int]:
-        return super()._write(rows.hint("rebalance"))
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
+
+
+class DatedTable(Table):
+    """A growing table in which every file holds the rows of one ``date``."""
+
+    def __init__(self, spark: SparkSession, path: str, max_small_files: int = 8):
+        super().__init__(spark, path, max_small_files=max_small_files)
+
+    def on_dates_of(self, rows: DataFrame) -> DataFrame:
+        """Read only the files of the dates that ``rows`` mention, which the calendar bounds."""
+        dates = rows.agg(F.collect_set("date").cast("array<string>")).first()[0]
+        version, wanted = self.version(), {f"day={day}" for day in dates}
+        return self._scan(version, (p for p in version.sizes if basename(dirname(p)) in wanted))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", "date")
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        by_day = rows.withColumn("day", F.col("date")).write.partitionBy("day")
+        by_day.parquet(f"{self.path}/data/{folder}")
+
+    def _load(self, paths: list[str], columns: dict[str, str]) -> DataFrame:
+        reader = self.spark.read.schema(schemas.ddl(columns))
+        return reader.parquet(*paths, recursiveFileLookup=True)

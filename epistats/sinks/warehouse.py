@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epistats import files, schemas
 from epistats.runtime import scratch_folder
-from epistats.sinks.table import MAX_PATCHES, SideTable, Table
+from epistats.sinks.table import DatedTable, SideTable, Table
 
 
 def quoted(*parts: str) -> str:
@@ -51,14 +51,21 @@ class Warehouse:
     @property
     def global_table(self) -> Table:
         """The wide table. The view follows each of its changes."""
-        # The catalog can only point at plain folders, so a shared view rules out patches.
-        max_patches = 0 if self.namespace else MAX_PATCHES
-        return Table(self.spark, f"{self.root}/global_table", self._point_view_at, max_patches)
+        return Table(self.spark, f"{self.root}/global_table", self._point_view_at)
+
+    @property
+    def withdrawn_days(self) -> Table:
+        """The days whose deliveries of the weekly feed have been retracted."""
+        return self.table("withdrawn_days")
 
     def table(self, name: str) -> Table:
         """Any table of this warehouse, written or not."""
         return Table(self.spark, f"{self.root}/{name}")
 
+    def dated_table(self, name: str) -> DatedTable:
+        """A table that a stream appends to and looks up by date."""
+        return DatedTable(self.spark, f"{self.root}/{name}")
+
     def side_table(self, name: str) -> Table:
         """A table for the few rows that a job sets aside."""
         return SideTable(self.spark, f"{self.root}/{name}")
@@ -73,10 +80,7 @@ class Warehouse:
 
     def publish_view(self) -> None:
         """Create or replace the view that passes the wide table's 39 columns through."""
-        table = self.global_table
-        if self.namespace and table.version().patches:
-            table.replace(table.read())
-        self._point_view_at(table)
+        self._point_view_at(self.global_table)
         kind = "VIEW" if self.namespace else "TEMPORARY VIEW"
         self.spark.sql(
             f"CREATE OR REPLACE {kind} {self._qualified(self.view_name)} "

@@ -1,11 +1,15 @@
-"""Folders of downloaded files, read into the same columns as the Parquet inputs have."""
+"""Folders of downloaded files, read into the same columns as the Parquet inputs have.
+
+A ``folder`` is given as a full URI. Files may lie in subfolders of any depth and name.
+"""
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from epistats import schemas
-from epistats.sources.vaccination_feed import typed_report
+from epistats.sources.json_documents import parse_whole
+from epistats.sources.vaccination_feed import BYTE_ORDER_MARK, parse_split_lines
 
 # Kosovo's user-assigned codes, which the feeds use although ISO 3166-1 doesn't list them.
 EXTRA_ISO_CODES = [("XK", "XKX")]
@@ -17,12 +21,17 @@ def _in_utc(moment: str) -> Column:
 
 
 def archives(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Read whole files, identified by their name and dated by their last change."""
+    """Read whole files, dated by their last change.
+
+    A file's id follows from its path inside the folder and its content. So a new download under an
+    old name is a new file, and moving the whole folder changes no id.
+    """
     whole = reader.format("binaryFile").schema(
         "path string, modificationTime timestamp, length bigint, content binary"
     )
-    return whole.load(folder).select(
-        F.xxhash64(F.substring_index("path", "/", -1)).alias("archive_id"),
+    inner_path = F.substr("path", F.lit(len(folder) + 1))
+    return whole.load(folder, recursiveFileLookup=True).select(
+        F.xxhash64(inner_path, "content").alias("archive_id"),
         _in_utc("modificationTime").alias("fetched_at"),
         "content",
     )
@@ -37,22 +46,23 @@ def documents(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
     )
 
 
-def vaccinations(reader: DataFrameReader, folder: str) -> DataFrame:
-    """Read CSV files of any size that share one header, finding the columns by name."""
-    lines = reader.csv(folder, header=True, escape='"', enforceSchema=False)
-    present = set(lines.columns)
-    report = typed_report(lambda name: F.col(name) if name in present else F.expr("string(NULL)"))
-    return lines.select(*report, _in_utc("_metadata.file_modification_time").alias("received_at"))
+def vaccination_lines(reader: DataFrameReader, folder: str) -> DataFrame:
+    """Read CSV files of any size, each by its own header; a ragged line is ``malformed``."""
+    received = _in_utc("_metadata.file_modification_time").alias("received_at")
+    lines = reader.text(folder, recursiveFileLookup=True)
+    return parse_split_lines(lines.select("_metadata.file_path", received, lines[0].alias("line")))
 
 
 def shapes(reader: DataFrameReader, folder: str) -> DataFrame:
-    """Read GeoJSON feature collections whose features have the property ``iso_a3``."""
-    layout = "features array<struct<properties struct<iso_a3 string>, geometry string>>"
-    features = reader.json(folder, schema=layout, multiLine=True).select(
-        F.xxhash64("_metadata.file_name").alias("file"), F.posexplode("features")
-    )
+    """Read GeoJSON feature collections whose features have the property ``iso_a3``.
+
+    A file that isn't one gives a single shape without geometry, which the loads quarantine.
+    """
+    layout = "struct<features array<struct<properties struct<iso_a3 string>, geometry string>>>"
+    collection = parse_whole(F.ltrim("body", F.lit(BYTE_ORDER_MARK)), layout)
+    features = documents(reader, folder).select("file_id", F.posexplode_outer(collection.features))
     return features.select(
-        (F.shiftright("file", 1) + F.col("pos")).alias("shape_id"),
+        (F.shiftright("file_id", 1) + F.zeroifnull("pos")).alias("shape_id"),
         F.coalesce("col.properties.iso_a3", F.lit(schemas.UNCODED_SHAPE)).alias("iso_a3"),
         "col.geometry",
     )

@@ -12,9 +12,9 @@ from epistats.functions.dates import wall_clock
 from epistats.plans.rates import with_row_ids
 from epistats.runtime import spread
 from epistats.sinks.warehouse import Warehouse
-from epistats.sources import downloads, rates_feed
+from epistats.sources import downloads, rates_feed, vaccination_feed
 
-FILES_PER_BATCH = 10_000
+BYTES_PER_BATCH = 2**35
 
 
 @dataclass(frozen=True)
@@ -25,13 +25,14 @@ class Inputs:
     as they were downloaded. For the two stored tables, a warehouse in the folder ``warehouse``
     stands in instead.
 
-    ``files_per_batch`` bounds how much a stream takes in at a time, and ``delivered_after`` lets a
-    batch refresh skip the files that it has already applied.
+    A stream takes in ``bytes_per_batch`` at a time or, if that is given, ``files_per_batch``.
+    ``delivered_after`` lets a batch refresh skip the files that it has already applied.
     """
 
     spark: SparkSession
     root: str
-    files_per_batch: int = FILES_PER_BATCH
+    bytes_per_batch: int = BYTES_PER_BATCH
+    files_per_batch: int | None = None
     delivered_after: datetime | None = None
 
     def rates_files(self) -> DataFrame:
@@ -68,7 +69,14 @@ class Inputs:
 
     def vaccinations(self) -> DataFrame:
         """The history of daily vaccination reports per location."""
-        return self._read("vaccinations", schemas.VACCINATIONS, downloads.vaccinations)
+        if not self.is_downloaded("vaccinations"):
+            return self._read("vaccinations", schemas.VACCINATIONS)
+        return vaccination_feed.reports(self._vaccination_lines()).drop("file_path")
+
+    def vaccination_rejects(self) -> DataFrame:
+        """The lines that :meth:`vaccinations` leaves out of downloaded files, with the reason."""
+        ragged = self._vaccination_lines().dropna(subset="malformed")
+        return ragged.selectExpr("file_path", "malformed AS line", "'wrong_field_count' AS reason")
 
     def iso_codes(self) -> DataFrame:
         """The country code of each location prefix; ISO 3166-1 unless a table is given."""
@@ -77,20 +85,38 @@ class Inputs:
         return self._read("iso_codes", schemas.ISO_CODES)
 
     def rates_files_stream(self) -> DataFrame:
-        """:meth:`rates_files` as a stream, dealt out to all cores as a batch may be one file."""
-        landed = self._read(
-            "rates_files", schemas.LANDED_DOCUMENTS, downloads.documents, stream=True
-        )
-        return landed.repartition(self.spark.sparkContext.defaultParallelism, "file_id")
+        """:meth:`rates_files` as a stream."""
+        return self.documents_stream("rates_files")
+
+    def documents_stream(self, name: str) -> DataFrame:
+        """Any input of landed documents as a stream. Spark takes in a file's path only once."""
+        return self._read(name, schemas.LANDED_DOCUMENTS, downloads.documents, stream=True)
+
+    def streamed_csv(self) -> str | None:
+        """Name the input of CSV documents behind :meth:`vaccinations_stream`, unless it's typed."""
+        if self.is_downloaded("vaccinations"):
+            return "vaccinations"
+        return None if self.has("vaccinations") else "vaccination_files"
 
     def vaccinations_stream(self) -> DataFrame:
-        """:meth:`vaccinations` as a stream of newly landed Parquet files."""
-        return self._read("vaccinations", schemas.VACCINATIONS, stream=True)
+        """:meth:`vaccinations` as a stream or, without that input, :meth:`vaccination_files`."""
+        if (name := self.streamed_csv()) is None:
+            return self._read("vaccinations", schemas.VACCINATIONS, stream=True)
+        lines = vaccination_feed.parse_lines(self.documents_stream(name), "fetched_at")
+        reports = vaccination_feed.reports(lines).withColumnRenamed("fetched_at", "received_at")
+        return reports.select(*schemas.VACCINATION_REPORT, "received_at")
 
     def has(self, name: str) -> bool:
         """Tell whether an input is present in either form."""
         return any(files.exists(self.spark, f"{self.root}/{name}{end}") for end in (".parquet", ""))
 
+    def is_downloaded(self, name: str) -> bool:
+        """Tell whether an input is present, but only as a folder of downloaded files."""
+        return self.has(name) and not files.exists(self.spark, f"{self.root}/{name}.parquet")
+
+    def _vaccination_lines(self) -> DataFrame:
+        return self._read("vaccinations", schemas.VACCINATIONS, downloads.vaccination_lines)
+
     @property
     def _own_warehouse(self) -> Warehouse:
         return Warehouse(self.spark, f"{self.root}/warehouse")
@@ -109,13 +135,14 @@ class Inputs:
         stream: bool = False,
     ) -> DataFrame:
         reader, table = self.spark.read, f"{self.root}/{name}.parquet"
-        downloaded = read_downloads is not None and not files.exists(self.spark, table)
         if stream:
-            reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+            bound = "maxFilesPerTrigger" if self.files_per_batch else "maxBytesPerTrigger"
+            limit = self.files_per_batch or self.bytes_per_batch
+            reader = self.spark.readStream.option(bound, limit)
             # A stream takes a pattern that matches a single file, but not that file's plain path.
             table = f"{self.root}/{{{name}.parquet}}"
-        if downloaded:
-            return read_downloads(reader, f"{self.root}/{name}")
+        if read_downloads and self.is_downloaded(name):
+            return read_downloads(reader, files.absolute(self.spark, f"{self.root}/{name}"))
         rows = reader.schema(schemas.ddl(columns)).parquet(table)
         doubles = (column for column, kind in columns.items() if kind == "double")
         return rows.withColumns({column: F.nanvl(column, F.lit(None)) for column in doubles})

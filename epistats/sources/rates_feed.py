@@ -41,9 +41,12 @@ def dated_records(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("date").isNotNull()).drop("readable")
 
 
+def fault() -> Column:
+    """Say why a row of a parsed feed can't be loaded; null if it can, or stands for ``[]``."""
+    has_bad_week = F.col("pos").isNotNull() & F.col("date").isNull()
+    return F.when(~F.col("readable"), "unreadable_file").when(has_bad_week, "bad_week")
+
+
 def rejects(feed: DataFrame) -> DataFrame:
     """Give what :func:`dated_records` leaves out, with the ``reason``."""
-    reason = F.when(~F.col("readable"), "unreadable_file").when(
-        F.col("pos").isNotNull() & F.col("date").isNull(), "bad_week"
-    )
-    return feed.withColumn("reason", reason).dropna(subset="reason").drop("readable", "date")
+    return feed.withColumn("reason", fault()).dropna(subset="reason").drop("readable", "date")

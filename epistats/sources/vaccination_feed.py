@@ -4,13 +4,13 @@ Spark's CSV reader binds columns by position and takes one header for all files,
 are cut into fields with SQL functions instead.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epistats import schemas
 from epistats.functions.numbers import parse_whole_part
+from epistats.operators.joins import lookup
+from epistats.runtime import materialize
 
 BYTE_ORDER_MARK = "\ufeff"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -28,36 +28,51 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
 
 
-def typed_report(field: Callable[[str], Column]) -> list[Column]:
-    """Type the eight columns of a report, given a way to get a column's text by its name."""
-    day = field("date")
-    return [
+def _with_layout(rows: DataFrame, header: Column) -> DataFrame:
+    """Add a header's ``width`` and the ``places`` in it, from 1, of the eight wanted columns."""
+    names = F.lit(list(schemas.VACCINATION_REPORT))
+    places = F.transform(names, lambda name: F.array_position("header", name).cast("int"))
+    split = rows.withColumn("header", _split_fields(header))
+    return split.withColumns({"width": F.size("header"), "places": places}).drop("header")
+
+
+def _typed(lines: DataFrame, *kept: str) -> DataFrame:
+    """Type each ``line`` by its layout. One of another width keeps its text in ``malformed``."""
+
+    def field(name: str) -> Column:
+        return F.get("fields", F.col("places")[list(schemas.VACCINATION_REPORT).index(name)] - 1)
+
+    day, fits = field("date"), F.size("fields").eqNullSafe(F.col("width"))
+    return lines.withColumn("fields", _split_fields(F.col("line"))).select(
+        *kept,
+        F.when(~fits, F.col("line")).alias("malformed"),
         F.when(day.rlike(ISO_DATE), day.try_cast("date")).alias("date"),
         F.nullif(field("location_key"), F.lit("")).alias("location_key"),
         *(parse_whole_part(field(name)).alias(name) for name in schemas.VACCINATION_MEASURES),
-    ]
-
+    )
 
-def parse_lines(files: DataFrame) -> DataFrame:
-    """Read every data line by its own file's header.
 
-    A line with another number of fields than its header keeps its text in ``malformed``.
-    """
-    names = list(schemas.VACCINATION_REPORT)
+def parse_lines(files: DataFrame, *carried: str) -> DataFrame:
+    """Read every data line by its own file's header, keeping the file's ``carried`` columns."""
+    origin = ("file_id", *carried)
     text = F.regexp_replace("body", rf"\A{BYTE_ORDER_MARK}", "")
     lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
-    places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int"))
-    fields = (
-        files.select("file_id", lines.alias("lines"))
-        .withColumn("header", _split_fields(F.get("lines", 0)))
-        .withColumns({"width": F.size("header"), "places": places})
-        .select("file_id", "width", "places", F.posexplode_outer("lines").alias("pos", "line"))
-        .where(F.col("pos") > 0)
-        .withColumn("fields", _split_fields(F.col("line")))
+    numbered = _with_layout(files.select(*origin, lines.alias("lines")), F.get("lines", 0)).select(
+        *origin, "width", "places", F.posexplode_outer("lines").alias("pos", "line")
     )
-    report = typed_report(lambda name: F.get("fields", F.col("places")[names.index(name)] - 1))
-    malformed = F.when(F.size("fields") != F.col("width"), F.col("line"))
-    return fields.select("file_id", "pos", malformed.alias("malformed"), *report)
+    return _typed(numbered.where(F.col("pos") > 0), *origin, "pos")
+
+
+def parse_split_lines(lines: DataFrame) -> DataFrame:
+    """Do the same for files too large for one task, given as their ``file_path`` and each ``line``.
+
+    Lines have no order here, so a header is known by its column ``location_key``.
+    """
+    is_header = F.col("line").contains("location_key")
+    headers = lines.where(is_header).groupBy("file_path").agg(F.min("line").alias("line"))
+    layouts = materialize(_with_layout(headers, F.col("line")).drop("line"))
+    data = lookup(lines.where(~is_header & (F.col("line") != "")), layouts, ["file_path"])
+    return _typed(data, *lines.drop("line").columns)
 
 
 def reports(lines: DataFrame) -> DataFrame:

@@ -12,15 +12,13 @@ from epistats.schemas import CASES, DOSES
 from epistats.sinks.table import Table
 from epistats.sinks.warehouse import Warehouse
 from epistats.sources import rates_feed
-from epistats.streaming.runner import drain, stored_on_dates_of
+from epistats.streaming.runner import drain
 
 RECORD = ("file_id", "pos", *WEEK_KEY, "weekly_count")
 REPORT = ("location_key", DOSES, "received_at")
 
 
-def _pairs(with_records: DataFrame, with_reports: DataFrame) -> DataFrame:
-    records = with_records.where(F.col("file_id").isNotNull()).select(*RECORD)
-    reports = with_reports.where(F.col("file_id").isNull()).select(*WEEK_KEY, *REPORT)
+def _pairs(records: DataFrame, reports: DataFrame) -> DataFrame:
     return records.join(reports, list(WEEK_KEY)).select(*RECORD, *REPORT)
 
 
@@ -34,9 +32,9 @@ def match_feeds(
     """Append, once each, every pair of a case record and a national report of the same day.
 
     Either may come first by any length of time, so both feeds must be remembered for good. A
-    stream-stream join would tie each key's state to one task, however hot the key. Here arrivals
-    are kept in a table, and each batch runs ordinary joins, which Spark can split: its records
-    with all reports so far, and its reports with the earlier records.
+    stream-stream join would tie each key's state to one task, however hot the key. Here each feed
+    is kept in a table laid out by date, and a batch runs ordinary joins, which Spark can split,
+    with what the other feed has brought for the same dates.
     """
     records = rates_feed.dated_records(rates_feed.parse_feed(files))
     cases = records.where(F.col("indicator") == CASES).withColumns(stripped("country_code"))
@@ -44,17 +42,22 @@ def match_feeds(
     arrivals = cases.select(*RECORD).unionByName(
         national.select(*WEEK_KEY, *REPORT), allowMissingColumns=True
     )
-    matches, seen = warehouse.table("matched_reports"), warehouse.table("matched_reports_arrivals")
+    matches = warehouse.table("matched_reports")
+    seen_records = warehouse.dated_table("arrived_case_records")
+    seen_reports = warehouse.dated_table("arrived_national_reports")
 
     def match(batch: DataFrame, batch_name: str) -> None:
         with cached(batch) as new:
-            pairs = _pairs(new, new)
-            if seen.exists():
-                earlier = stored_on_dates_of(new, seen)
-                pairs = _pairs(new, new.unionByName(earlier)).union(_pairs(earlier, new))
-            # In this order, a replay never finds its own rows among the earlier ones.
+            new_records = new.where(F.col("file_id").isNotNull()).select(*RECORD)
+            new_reports = new.where(F.col("file_id").isNull()).select(*WEEK_KEY, *REPORT)
+            pairs = _pairs(new_records, new_reports)
+            if seen_reports.exists():
+                pairs = pairs.union(_pairs(new_records, seen_reports.on_dates_of(new_records)))
+                pairs = pairs.union(_pairs(seen_records.on_dates_of(new_reports), new_reports))
+            # In this order, a replay that finds its own rows among the earlier ones adds nothing.
             matches.append(pairs, batch_name)
-            seen.append(new, batch_name)
+            seen_records.append(new_records, batch_name)
+            seen_reports.append(new_reports, batch_name)
 
     drain(arrivals, checkpoint, match)
     return matches

@@ -38,6 +38,13 @@ def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().where("is_open").drop("is_open")
 
 
+def stream_vaccination_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the vaccination feed's CSV files as they land, keeping daily totals current."""
+    inputs, warehouse, checkpoint = _trial(spark, data_dir)
+    files, iso_codes = inputs.documents_stream("vaccination_files"), inputs.iso_codes()
+    return vaccinations.take_in_files(files, iso_codes, warehouse, checkpoint).read()
+
+
 def stream_vaccination_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the vaccination totals per country and day as reports arrive."""
     inputs, warehouse, checkpoint = _trial(spark, data_dir)

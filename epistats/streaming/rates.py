@@ -4,40 +4,23 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epistats import schemas
 from epistats.functions.dates import is_week_date
 from epistats.operators.keys import fill_missing, first_per_key
 from epistats.plans import history, rates, weekly, wide
-from epistats.runtime import cached, concurrently, materialize
+from epistats.runtime import cached, concurrently, materialize, spread
 from epistats.sinks.table import Table
 from epistats.sinks.warehouse import Warehouse
 from epistats.sources import rates_feed
 from epistats.streaming.runner import drain, keep_current
 
-# The columns with which a streamed row remembers the file that it came from.
-FILE = ("fetched_at", "file_id")
-
 ALERT_MIN_CHANGE = 10
 ALERT_MIN_CHANGE_PCT = 10
 
 
-def _newer_than_stored(batch: DataFrame, table: Table, oldest_fetch: Column) -> DataFrame:
-    """Drop the rows whose key the table already holds from the same file or a newer one.
-
-    Only stored rows fetched no earlier than the batch can win. While files arrive in order there
-    are none, and Parquet's statistics spare the scan.
-    """
-    if "fetched_at" not in table.version().columns:
-        return batch
-    rivals = table.read().where(F.col("fetched_at") >= oldest_fetch)
-    stored = rivals.select(*schemas.RATES_KEY, F.struct(*FILE).alias("stored_file"))
-    is_newer = F.col("stored_file").isNull() | (F.struct(*FILE) > F.col("stored_file"))
-    return batch.join(stored, list(schemas.RATES_KEY), "left").where(is_newer).drop("stored_file")
-
-
 def _upsert_as_files_land(
     files: DataFrame,
     checkpoint: str,
@@ -48,11 +31,12 @@ def _upsert_as_files_land(
     """Upsert what ``prepare`` makes of each batch's dated records, and quarantine the others."""
 
     def apply(landed: DataFrame, batch_name: str) -> None:
-        with cached(rates_feed.parse_feed(landed)) as feed:
+        with cached(rates_feed.parse_feed(spread(landed, "file_id"))) as feed:
             quarantine.append(rates_feed.rejects(feed), batch_name)
             batch = prepare(rates_feed.dated_records(feed))
-            oldest_fetch = feed.agg(F.min("fetched_at")).scalar()
-            table.upsert(_newer_than_stored(batch, table, oldest_fetch), schemas.RATES_KEY)
+            if table.exists():
+                batch = rates.not_outdated(batch, table.read(), rates.FILE)
+            table.upsert(batch, schemas.RATES_KEY)
 
     drain(files, checkpoint, apply)
     return table
@@ -87,7 +71,7 @@ def refresh_global_table(
         tidy = wide.with_stripped_keys(rates.with_whole_counts(records)).fillna("")
         newest = first_per_key(tidy, schemas.RATES_KEY, rates.newest_file_first())
         rows = wide.extend(newest.withColumn("updated_at", F.col("fetched_at")), lookups)
-        return fill_missing(rows, schemas.WIDE).select(*schemas.WIDE, *FILE)
+        return fill_missing(rows, schemas.WIDE).select(*schemas.WIDE, *rates.FILE)
 
     quarantine = warehouse.quarantine("global_table_stream")
     return _upsert_as_files_land(files, checkpoint, warehouse.global_table, quarantine, extended)

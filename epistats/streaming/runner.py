@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epistats.sinks.table import Table
 
@@ -57,13 +56,3 @@ def keep_current(totals: DataFrame, checkpoint: str, table: Table, key: Sequence
     """
     drain(totals, checkpoint, lambda changed, _: table.upsert(changed, key), mode="update")
     return table
-
-
-def stored_on_dates_of(batch: DataFrame, table: Table) -> DataFrame:
-    """Read a table's rows on the dates that a batch mentions, a list no longer than the calendar.
-
-    As literals the dates reach Parquet's statistics, so files that hold none of them are skipped.
-    """
-    dates = batch.agg(F.collect_set("date").cast("array<string>")).first()[0]
-    literals = ", ".join(f"DATE '{day}'" for day in dates)
-    return table.read().where(f"date IN ({literals})" if dates else "false")

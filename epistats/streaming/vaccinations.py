@@ -9,11 +9,51 @@ from epistats.functions.dates import monday_of
 from epistats.operators.joins import lookup
 from epistats.plans import vaccinations
 from epistats.plans.vaccinations import COUNTRY_DAY, is_late, is_placed
-from epistats.runtime import concurrently
+from epistats.runtime import cached, concurrently, spread
 from epistats.schemas import DOSES, VACCINATED, VACCINATION_REPORT
 from epistats.sinks.table import Table
 from epistats.sinks.warehouse import Warehouse
-from epistats.streaming.runner import drain, keep_current, stored_on_dates_of
+from epistats.sources import vaccination_feed
+from epistats.streaming.runner import drain, keep_current
+
+
+def take_in_files(
+    files: DataFrame, iso_codes: DataFrame, warehouse: Warehouse, checkpoint: str
+) -> Table:
+    """Store the reports of landing CSV files, quarantine bad lines, and keep daily totals current.
+
+    The totals that a batch touches are summed afresh from the stored reports of their days, so a
+    replayed batch changes nothing.
+    """
+    reports = warehouse.dated_table("streamed_vaccination_reports")
+    totals = warehouse.table("vaccination_file_totals")
+    quarantine = warehouse.quarantine("streamed_vaccination_reports")
+
+    def take_in(landed: DataFrame, batch_name: str) -> None:
+        with cached(vaccination_feed.parse_lines(spread(landed, "file_id"), "fetched_at")) as lines:
+            new = vaccination_feed.reports(lines)
+            quarantine.append(vaccination_feed.rejects(lines), batch_name)
+            stored = vaccinations.with_prefix(reports.append(new, batch_name).on_dates_of(new))
+            sums = stored.groupBy(*COUNTRY_DAY).agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct("file_id").alias("files"),
+                *vaccinations.measure_totals(),
+                F.max("fetched_at").alias("last_fetched_at"),
+            )
+            touched = vaccinations.with_prefix(new).select(*COUNTRY_DAY).distinct()
+            coded = vaccinations.with_country_code(touched, iso_codes)
+            totals.upsert(coded.join(sums, list(COUNTRY_DAY)), COUNTRY_DAY)
+
+    drain(files, checkpoint, take_in)
+    return totals
+
+
+def quarantine_lines(files: DataFrame, warehouse: Warehouse, checkpoint: str) -> Table:
+    """Quarantine the ragged lines of landing CSV files, for the streams that take only reports."""
+    quarantine = warehouse.quarantine("vaccination_lines")
+    ragged = vaccination_feed.rejects(vaccination_feed.parse_lines(files))
+    drain(ragged, checkpoint, quarantine.append)
+    return quarantine
 
 
 def maintain_rollup(
@@ -38,7 +78,7 @@ def pass_on_once(reports: DataFrame, warehouse: Warehouse, checkpoint: str) -> T
     A copy may come at any time, so a state store would have to hold a second copy of the whole
     table. Each batch is checked against the table itself instead, on the days that it mentions.
     """
-    table = warehouse.table("distinct_vaccination_reports")
+    table = warehouse.dated_table("distinct_vaccination_reports")
     quarantine = warehouse.quarantine("distinct_vaccination_reports")
 
     def append_new(batch: DataFrame, batch_name: str) -> None:
@@ -47,7 +87,7 @@ def pass_on_once(reports: DataFrame, warehouse: Warehouse, checkpoint: str) -> T
         placed = batch.where(is_placed()).select(*VACCINATION_REPORT)
         new = placed.distinct()
         if table.exists():
-            passed = stored_on_dates_of(placed, table)
+            passed = table.on_dates_of(placed)
             new = lookup(new, passed, new.columns, "left_anti", match_nulls=True)
         table.append(new, batch_name)
 

@@ -2,6 +2,7 @@
 
 import unicodedata
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from statistics import mean
 
 import pytest
@@ -40,6 +41,31 @@ def test_first_load_builds_the_wide_table_from_the_three_loads(spark, duck, data
     assert_same_rows(tuples(jobs.first_load(spark, data_dir)), expected)
 
 
+def test_the_ledger_agrees_with_what_the_loads_take_and_refuse(spark, duck, data_dir):
+    def per_item(statement: str, item: str = "file_id") -> Counter:
+        return Counter(row[0] for row in duck.sql(sql_twins.statement(statement))[item].fetchall())
+
+    dated, records, readable = map(per_item, ("dated_records", "scan_json_feed", "feed_documents"))
+    reports, vertices = per_item("load_vaccination_files"), per_item("scan_shapes", "shape_id")
+    ledger = {row[:2]: row[2:] for row in tuples(jobs.landing_ledger(spark, data_dir))}
+    for source in ("rates_files", "vaccination_files", "profile_archives", "country_shapes"):
+        firsts = {}
+        for item, _, content in sorted(tuple(r.values()) for r in datasets.read(data_dir, source)):
+            *figures, copy_of = ledger.pop((source, item))
+            assert copy_of == (firsts.get(content) if content else None)
+            firsts.setdefault(content, item)
+            if source == "rates_files":
+                assert figures == [item in readable, dated[item], records[item] - dated[item]]
+            elif source == "vaccination_files":
+                lines = [line for line in (content or "").splitlines() if line][1:]
+                assert figures == [bool(content), reports[item], len(lines) - reports[item]]
+            elif source == "profile_archives":
+                assert figures[1] == len([*brute_force.profiles([{"content": content}])])
+            else:
+                assert figures == [item in vertices, item in vertices, 0]
+    assert not ledger
+
+
 def test_verify_load(spark, data_dir):
     expected = []
     for table in ("rates_stored", "country_profiles", "vaccinations"):

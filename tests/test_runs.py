@@ -12,8 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from epistats import cli, schemas
+from epistats.jobs import ingest, runs
+from epistats.sinks.database import Database
 from epistats.sinks.table import Table
 from epistats.sinks.warehouse import Warehouse
+from epistats.sources.inputs import Inputs
 from epistats.sources.profile_archives import PROFILE_MEMBER
 from tests.support import assert_same_rows, multipolygon, polygon, square, tuples, zipped
 
@@ -66,7 +69,7 @@ def download(site: Path, name: str, content: str | bytes, day: int = 1) -> None:
 
 def deliver(site: Path, records: list[tuple], day: int) -> None:
     body = json.dumps([dict(zip(FIELDS, record)) for record in records])
-    download(site, f"rates_files/day-{day}.json", body, day)
+    download(site, f"rates_files/2021-08-{day:02d}/feed.json", body, day)
 
 
 def run(site: Path, command: str, *options: str) -> None:
@@ -79,6 +82,7 @@ def set_up(site: Path, vaccination_input: str = "vaccination_files") -> Path:
         for code, outline in OUTLINES.items()
     ]
     download(site, "country_shapes/world.geojson", json.dumps({"features": features}))
+    download(site, "country_shapes/more/cut-off.geojson", json.dumps({"features": features})[:-9])
     download(site, "profile_archives/profiles.zip", zipped({PROFILE_MEMBER: PROFILES}))
     download(site, f"{vaccination_input}/first.csv", VACCINATIONS)
     deliver(site, FIRST_DELIVERY, day=1)
@@ -148,6 +152,71 @@ def test_a_bad_week_is_quarantined(spark, loaded):
     assert tuples(rejects, "year_week", "reason") == [("2020-W54", "bad_week")]
 
 
+def test_a_cut_off_file_of_outlines_is_quarantined(spark, loaded):
+    rejects = Warehouse(spark, f"{loaded}/warehouse").quarantine("shapes").read()
+    assert tuples(rejects, "iso_a3", "reason") == [(schemas.UNCODED_SHAPE, "no_vertices")]
+
+
+def test_a_folder_without_files_does_not_empty_a_table(spark, loaded, tmp_path):
+    (tmp_path / "rates_files").mkdir()
+    with pytest.raises(FileNotFoundError, match="No input file"):
+        cli.main(["load-rates", f"--inputs={tmp_path}", f"--warehouse={loaded}/warehouse"])
+    assert Warehouse(spark, f"{loaded}/warehouse").rates.read().count() == 8
+
+
+def test_a_database_is_rebuilt_from_its_own_rates_and_keeps_null_keys(spark, loaded, tmp_path):
+    url, settings = Database.embedded(spark, str(tmp_path)).url, tmp_path / "settings.json"
+    settings.write_text(json.dumps({"url": url, "connections": 2, "tables": {"rates": "theirs"}}))
+    database = Database.from_settings(spark, str(settings))
+    ours = Warehouse(spark, f"{loaded}/warehouse")
+    database.replace("theirs", ours.rates.read().select(*schemas.RATES))
+    database.replace("global_table", spark.range(3), view="global_view")
+    run(loaded, "rebuild-database", f"--database={settings}", "--run-time=2027-01-01")
+    expected = tuples(ours.global_table.read(), *schemas.WIDE)
+    assert_same_rows(tuples(database.read_ranges("global_view", "date")), expected)
+    profiles = database.read_ranges("country_profiles", "Population")
+    assert profiles.columns == list(schemas.PROFILE_HEADERS)
+
+
+def test_files_of_one_name_are_told_apart_by_folder_and_content(tmp_path, warehouse):
+    def add_files(contents: dict[str, str]) -> list[str]:
+        for name, keys in contents.items():
+            download(tmp_path, f"vaccination_files/{name}", "\n".join(["location_key", *keys]))
+        files = Inputs(warehouse.spark, str(tmp_path)).vaccination_files()
+        stored = ingest.add_vaccination_files(files, warehouse).read()
+        return sorted(key for (key,) in tuples(stored, "location_key"))
+
+    assert add_files({"v.csv": "ABC", "day=1/v.csv": "D", "day=2/v.csv": "D"}) == [*"ABCDD"]
+    assert add_files({"v.csv": "EF"}) == add_files({}) == [*"ABCDDEF"]
+
+
+def test_ragged_lines_are_quarantined_by_runs_and_by_streams(tmp_path, warehouse):
+    ragged = ["2020-07-29,FR,1,204", "2020-07-29,FR"]
+    download(tmp_path, "vaccinations/2020/all.csv", VACCINATIONS + "\n".join(ragged))
+    download(tmp_path, "vaccinations/2021/all.csv", '\ufeff"location_key",date\r\nDE,2020-07-29')
+    download(tmp_path, "country_shapes/none.geojson", "")
+    inputs = Inputs(warehouse.spark, str(tmp_path))
+    runs.screen_context(inputs, warehouse)
+    run(tmp_path, "stream-vaccination-rollup")
+    for name in ("vaccination_history", "vaccination_lines"):
+        assert_same_rows(tuples(warehouse.quarantine(name).read(), "line"), zip(ragged))
+    assert inputs.vaccinations().count() == 7
+    assert tuples(inputs.vaccinations().where("location_key = 'DE'"), "date") == [(WEEK_30,)] * 2
+    rollup = warehouse.table("vaccination_rollup").read()
+    totals = tuples(rollup, "prefix", "new_persons_vaccinated")
+    assert sorted(totals) == [("DE", 0), ("FR", 15), ("FR", 99)]
+
+
+def test_an_older_file_overwrites_nothing_whichever_way_it_comes(tmp_path, warehouse):
+    def apply(command: str, day: int, count: int) -> list[tuple]:
+        deliver(tmp_path / str(day), [("France", "FRA", 9, "cases", "2020-30", count, 0)], day)
+        cli.main([command, f"--inputs={tmp_path}/{day}", f"--warehouse={warehouse.root}"])
+        return tuples(warehouse.rates.read(), "weekly_count")
+
+    assert apply("refresh-rates", 20, 200) == [(200,)]
+    assert apply("stream-rates", 2, 1) == apply("refresh-rates", 3, 2) == [(200,)]
+
+
 def test_a_report_refuses_a_parameter_that_it_would_ignore(answer):
     with pytest.raises(SystemExit, match="takes no limit"):
         answer("report", "duplicate-keys", "--limit=3")

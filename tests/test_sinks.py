@@ -13,13 +13,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from epistats import cli, schemas
-from epistats.jobs import publish
+from epistats.jobs import in_database, publish
 from epistats.operators.keys import KeyViolation
+from epistats.sinks import table as tables
 from epistats.sinks.csv_export import CsvExport
 from epistats.sinks.database import Database
 from epistats.sinks.table import LoadMismatch, Table
 from epistats.sinks.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, configured, frame, plan_of, tuples
 
 
 def pairs(spark, *rows):
@@ -28,20 +29,51 @@ def pairs(spark, *rows):
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path / "table"), max_patches=2)
+    return Table(spark, str(tmp_path / "table"), max_small_files=3)
 
 
-def test_upserts_give_the_same_rows_as_patches_and_as_rewrites(spark, table):
-    chance, patch_counts = random.Random(1), set()
-    expected = [(str(n % 20), 0) for n in range(30)] + [(None, 0)] * 2
-    table.replace(pairs(spark, *expected))
-    for step, size in enumerate([6, 0, 6, 3, 25], 1):
+def test_upserts_of_any_size_leave_plain_files_with_the_right_rows(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MASKS_PER_REWRITE", 3)
+    chance, expected = random.Random(1), [(str(n % 200), 0) for n in range(300)] + [(None, 0)] * 2
+    table.replace(pairs(spark, *expected).repartition(2))
+    for step, size in enumerate([6, 0, 60, 1, 250], 1):
         batch = {str(key): step for key in chance.sample(range(size + 3), size)}
         expected = [row for row in expected if row[0] not in batch] + list(batch.items())
         table.upsert(pairs(spark, *batch.items()), ["key"])
         assert_same_rows(tuples(table.read()), expected)
-        patch_counts.add(len(table.version().patches))
-    assert patch_counts == {0, 1, 2}
+        assert_same_rows(tuples(spark.read.parquet(table.location())), expected)
+
+
+@pytest.mark.parametrize("namespace", [None, "one_key"])
+def test_one_key_rewrites_one_file_and_shuffles_no_rows(spark, tmp_path, monkeypatch, namespace):
+    wide = Warehouse(spark, str(tmp_path), namespace=namespace).global_table
+    plans, save = [], Table._save
+    codes = spark.range(80, numPartitions=8).selectExpr("string(id) AS country_code")
+    rows = codes.unionByName(frame(spark, schemas.WIDE, []).limit(0), allowMissingColumns=True)
+    before = set(wide.replace(rows).read().inputFiles())
+    monkeypatch.setattr(Table, "_save", lambda *call: plans.append(plan_of(call[1])) or save(*call))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        after = wide.upsert(rows.where("country_code = '7'"), ["country_code"]).read()
+        assert "Exchange" not in plan_of(after)
+    assert len(plans) == 2 and not any("Exchange hashpartitioning" in plan for plan in plans)
+    (rewritten,) = before - set(after.inputFiles())
+    assert [Path(path).name for path in wide.unused_paths()] == [Path(rewritten).name]
+    assert after.count() == 80
+
+
+def test_small_files_are_gathered_and_a_late_batch_reads_only_its_dates(spark, warehouse, table):
+    def on(*days: int):
+        return spark.createDataFrame([(date(2021, 1, day),) for day in days], ["date"]).coalesce(1)
+
+    dated = tables.DatedTable(spark, f"{warehouse.root}/dated", max_small_files=2)
+    for batch in range(5):
+        dated.append(on(1, batch + 2), str(batch))
+        table.append(on(1), str(batch))
+        assert len(table.read().inputFiles()) <= 3
+    late = dated.on_dates_of(on(1, 3, 30))
+    assert sorted(day.day for (day,) in tuples(late)) == [1] * 5 + [3]
+    assert len(late.inputFiles()) == 2
+    assert (dated.read().count(), table.read().count()) == (10, 5)
 
 
 def test_failed_writes_leave_the_previous_rows(spark, table):
@@ -54,7 +86,7 @@ def test_failed_writes_leave_the_previous_rows(spark, table):
         with pytest.raises(KeyViolation):
             table.upsert(pairs(spark, *((key, 2) for key in bad_keys)), ["key"])
     assert tuples(table.read()) == [("a", 1)]
-    assert len(table.unused_folders()) == 4 and table.location() not in table.unused_folders()
+    assert len(table.unused_paths()) == 4 and table.location() not in table.unused_paths()
 
 
 def test_replacing_changes_the_schema_but_not_what_a_reader_holds(spark, table):
@@ -100,10 +132,10 @@ def test_the_view_follows_the_table_without_being_defined_again(spark, tmp_path,
     assert dict(tuples(seen, "country_code", "note")) == {"A": "new", "B": None, "C": None}
 
 
-def test_a_patched_table_can_be_shared_afterwards(spark, warehouse):
+def test_an_upserted_table_can_be_shared_afterwards(spark, warehouse):
     rows = frame(spark, schemas.WIDE, ({"country_code": code} for code in "ABC"))
     revised = rows.where("country_code = 'A'").withColumn("note", F.lit("new"))
-    assert warehouse.global_table.replace(rows).upsert(revised, ["country_code"]).version().patches
+    assert warehouse.global_table.replace(rows).upsert(revised, ["country_code"]).version().thinned
     cli.main(["publish-view", f"--warehouse={warehouse.root}", "--namespace=later"])
     seen = spark.newSession().table("later.global_view")
     assert dict(tuples(seen, "country_code", "note")) == {"A": "new", "B": None, "C": None}
@@ -172,19 +204,19 @@ def test_a_failed_database_upsert_changes_nothing_and_leaves_no_staging_table(sp
         with pytest.raises(Py4JJavaError):
             database.upsert("whole", batch, ["key"])
     assert tuples(database.read("whole")) == [("a", 1)]
-    tables = database.scan("sys.systables", ["tablename LIKE 'WHOLE%'"])
-    assert tuples(tables, "tablename") == [("WHOLE",)]
+    listed = database.scan("sys.systables", ["tablename LIKE 'WHOLE%'"])
+    assert tuples(listed, "tablename") == [("WHOLE",)]
 
 
 def test_the_databases_view_follows_the_wide_table(spark, warehouse, database):
     week = {"date": date(2020, 1, 8), "indicator": "cases"}
-    for count, codes in enumerate([["A", "A", "B", None], ["B", "C"]]):
+    for count, codes in enumerate([["A", "B"], ["B", "B", None]]):
         rows = (week | {"country_code": code, "weekly_count": count} for code in codes)
         warehouse.global_table.replace(frame(spark, schemas.WIDE, rows))
         publish.mirror_global_table(warehouse, database)
     view = database.scan("global_view", ["1 = 1"])
     assert dict(view.dtypes) == schemas.WIDE
-    assert_same_rows(tuples(view, "country_code", "weekly_count"), [("A", 0), ("B", 1), ("C", 1)])
+    assert_same_rows(tuples(view, "country_code", "weekly_count"), [("B", 1), ("B", 1), (None, 1)])
 
 
 def test_rows_inserted_twice_by_a_retried_task_are_staged_again(spark, database, monkeypatch):
@@ -198,3 +230,20 @@ def test_rows_inserted_twice_by_a_retried_task_are_staged_again(spark, database,
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
     database.replace("retried", pairs(spark, ("a", 1)), ["key"])
     assert tuples(database.read("retried")) == [("a", 1)]
+
+
+def test_imports_take_only_newer_rows_and_survive_a_stop(spark, warehouse, database, monkeypatch):
+    def import_after_writing(*microseconds: int | None) -> list[tuple]:
+        week = {"country_code": "A", "indicator": "cases", "date": date(2020, 1, 8)}
+        times = (micro and datetime(2021, 3, 14, 2, 30, 0, micro) for micro in microseconds)
+        rows = frame(spark, schemas.RATES, (week | {"updated_at": time} for time in times))
+        database.replace(database.tables.rates, rows)
+        imported = in_database.import_rates(database, warehouse).read()
+        return sorted(tuples(in_database.with_superseded(imported), "import_no", "superseded"))
+
+    assert import_after_writing(None, 5, 5) == [(1, False)] * 3
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "_commit", lambda *_: 1 / 0)
+        import_after_writing(None, 5, 5, 6)
+    for _ in range(2):
+        assert import_after_writing(None, 5, 5, 6) == [(1, False), (1, True), (1, True), (2, False)]

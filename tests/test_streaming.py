@@ -12,9 +12,9 @@ from epistats.jobs.runs import history_context
 from epistats.sources.inputs import Inputs
 from epistats.streaming import matching, rates, runner, vaccinations
 from tests import datasets
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, plan_of, tuples
 
-FEEDS = {"rates_files", "vaccinations"}
+FEEDS = {"rates_files", "vaccinations", "vaccination_files"}
 PARTS = 3
 
 STREAMS = {
@@ -27,6 +27,9 @@ STREAMS = {
     "stream_revision_alerts": lambda inputs, *target: rates.track_revisions(
         inputs.rates_files_stream(), *target
     ),
+    "stream_vaccination_files": lambda inputs, *target: vaccinations.take_in_files(
+        inputs.documents_stream("vaccination_files"), inputs.iso_codes(), *target
+    ),
     "stream_vaccination_rollup": lambda inputs, *target: vaccinations.maintain_rollup(
         inputs.vaccinations_stream(), inputs.iso_codes(), *target
     ),
@@ -117,3 +120,7 @@ def test_stream_ends_at_the_batch_answer(spark, samples, warehouse, tmp_path, mo
         set_aside, expected = warehouse.table(side_table).read(), duck.sql(statement)
         assert_same_rows(tuples(set_aside, *expected.columns), expected.fetchall())
     assert all(spark.conf.get(setting, None) is None for setting in runner.STATE_SETTINGS)
+
+
+def test_landed_documents_are_not_shuffled_before_they_are_parsed(spark, samples):
+    assert "Exchange" not in plan_of(Inputs(spark, str(samples / "sf0.001")).rates_files_stream())
