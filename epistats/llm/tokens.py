@@ -17,7 +17,7 @@ DEFAULT_FILE = "word_bpe_49k.json"
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_BYTES = 4
 
-MAX_KNOWN_WORDS = 600_000
+MAX_KNOWN_WORDS = 650_000
 
 # Latin letters that no normalisation combines with their neighbours, and marks that may end a word.
 LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x180))))
@@ -46,7 +46,7 @@ class Encoder:
         self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
         self._spelling = self._spelling_of_letters()
-        self._letters = "".join(map(chr, self._spelling))
+        self._letters = frozenset(map(chr, self._spelling))
         self.goes_by_word = self._by_word(pa.array([PROBE]))[0].as_py() == self._whole(PROBE)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -65,18 +65,20 @@ class Encoder:
 
     def _spelling_of_letters(self) -> dict[int, str]:
         """Learn how each letter reaches the model, if a word of them does so letter by letter."""
-        spelling = {ord(letter): "".join(self._as_model_sees(letter)) for letter in LETTERS}
+        letters = "".join(letter for letter in LETTERS if len(self._as_model_sees(letter)) == 1)
+        spelling = {ord(letter): self._as_model_sees(letter)[0] for letter in letters}
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        inside_words = any(not content.strip(LETTERS + CLOSING_MARKS) for content in added)
-        by_letter = self._as_model_sees(LETTERS) == [LETTERS.translate(spelling)]
+        inside_words = any(not content.strip(letters + CLOSING_MARKS) for content in added)
+        by_letter = self._as_model_sees(letters) == [letters.translate(spelling)]
         return spelling if by_letter and not inside_words else {}
 
     def _word(self, word: str) -> bytes:
         stem = word.rstrip(CLOSING_MARKS)
-        if not stem or stem.strip(self._letters):
+        if not stem or not self._letters.issuperset(stem):
             ids = self._whole(word)
         elif marks := word[len(stem) :]:
-            ids = b"".join(self._known.get(part) or self._word(part) for part in (stem, marks))
+            known = self._known.get
+            ids = (known(stem) or self._word(stem)) + (known(marks) or self._word(marks))
         else:
             pieces = self._model.tokenize(word.translate(self._spelling))
             ids = array("I", [piece.id for piece in pieces]).tobytes()

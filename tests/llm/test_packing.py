@@ -31,6 +31,12 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, by_word):
     assert list(map(unpacked, encoder.encode(pa.array(texts)[1:]))) == expected[1:]
 
 
+def test_plain_words_bypass_the_slow_part_of_the_tokenizer(monkeypatch):
+    encoder = tokens.Encoder(tokens.read_tokenizer())
+    monkeypatch.delattr(tokens.Encoder, "_whole")
+    assert all(encoder.encode(pa.array(["Plain wörds", "déjà vu"])))
+
+
 def test_pieces_that_need_different_things_are_put_together():
     demands = np.array([[5, 5, 5, 5], [1, 1, 1, 1], [5, 5, 1, 1]])
     bins, offsets = packing.fill_bins(demands, np.array([10, 4, 6]))
