@@ -198,6 +198,15 @@ def similar_pairs(
     return Links(members, _verified(_prefix_join(postings, postings), sets, exact).dropna())
 
 
+def link_counts(links: Links) -> DataFrame:
+    """Add to the members their ``n_links``, without expanding any class into pairs."""
+    sizes = links.members.groupBy("class_id").agg(F.count("*").alias("n_links"))
+    both_ways = links.pairs.select(PAIR).union(links.pairs.select(PAIR[::-1]))
+    outside = lookup(both_ways.toDF("own", "class_id"), sizes, ["class_id"]).drop("class_id")
+    totals = sizes.union(outside).groupBy("class_id").agg((F.sum("n_links") - 1).alias("n_links"))
+    return lookup(links.members, totals, ["class_id"]).fillna(0, "n_links")
+
+
 def components(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:

@@ -5,7 +5,7 @@ only its surroundings give away, such as names, street addresses and passwords.
 of a text token by token: outside, first of a span, or inside one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epistats.llm import crf, personal_examples, personal_patterns
-from epistats.llm.arrays import changes, code_points, owners, translate
+from epistats.llm.arrays import changes, code_points, owners, portions, translate
 from epistats.llm.frames import annotate, valid_text
 from epistats.llm.hashing import hash_spans
 from epistats.llm.personal_patterns import Span
 
 MAX_EXAMPLES = 10_000
 MAX_EXAMPLE_CHARS = 2_000
+PASSAGE_CHARS = 2**18
 
 # What a character is. A word's shape adds up the flags of its characters, and says more.
 LOWER, UPPER, DIGIT, MARK = 1, 2, 4, 8
@@ -139,8 +140,18 @@ def train(
     return fit([row.text for row in rows], spans)
 
 
-def tag(texts: Sequence[str], tagger: Tagger) -> list[list[Span]]:
-    """Give the spans that the field finds in each text."""
+def _passages(text: str) -> Iterator[tuple[int, str]]:
+    """Cut a text into bounded passages with their offsets, if possible between lines or words."""
+    start = 0
+    while (limit := start + PASSAGE_CHARS) < len(text):
+        end = text.rfind("\n", start, limit) + 1 or text.rfind(" ", start, limit) + 1 or limit
+        yield start, text[start:end]
+        start = end
+    yield start, text[start:]
+
+
+def _decoded(texts: Sequence[str], tagger: Tagger) -> Iterator[tuple[int, int, int, int]]:
+    """Give the text's number, the kind's number, the start and the end of every span."""
     tokens = _tokenize(texts)
     labels = crf.decode(tagger.field, _features(tokens, tagger.cues), tokens.line_lengths)
     inside = np.flatnonzero(labels)
@@ -149,9 +160,17 @@ def tag(texts: Sequence[str], tagger: Tagger) -> list[list[Span]]:
     firsts, lasts = np.compress(lasts - firsts < MAX_SPAN_TOKENS, [firsts, lasts], axis=1)
     text = owners(tokens.text_bounds, tokens.starts[firsts])
     edges = np.stack([tokens.starts[firsts], tokens.ends[lasts]]) - tokens.text_bounds[text]
+    return zip(text, (labels[firsts] - 1) // 2, *edges.tolist())
+
+
+def tag(texts: Sequence[str], tagger: Tagger) -> list[list[Span]]:
+    """Give the spans that the field finds in each text, a bounded amount of text at a time."""
+    passages = [(row, *passage) for row, text in enumerate(texts) for passage in _passages(text)]
     found: list[list[Span]] = [[] for _ in texts]
-    for row, label, start, end in zip(text, labels[firsts], *edges.tolist()):
-        found[row].append(Span(tagger.kinds[(label - 1) // 2], start, end))
+    for part in portions([len(passage) for _, _, passage in passages], 2 * PASSAGE_CHARS):
+        rows, offsets, own = zip(*passages[part])
+        for at, kind, start, end in _decoded(own, tagger):
+            found[rows[at]].append(Span(tagger.kinds[kind], offsets[at] + start, offsets[at] + end))
     return found
 
 
@@ -196,5 +215,5 @@ def with_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     spans = "array<struct<kind string, start long, end long>>"
     columns = f"matched {spans}, tagged {spans}, masked_text string"
-    searched = annotate(docs, search, columns, valid_text(), chunk_bytes=2**19)
+    searched = annotate(docs, search, columns, valid_text(), chunk_bytes=2**22)
     return searched.withColumn("masked_text", F.coalesce("masked_text", "text"))

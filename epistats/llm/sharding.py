@@ -62,3 +62,14 @@ def assign_shards(
     within = F.row_number().over(Window.partitionBy("shard", stretch).orderBy(F.xxhash64("doc_id")))
     numbered = placed.join(starts, ["shard", stretch]).withColumn("slot", F.col(start) + within - 1)
     return numbered.drop(stretch, start)
+
+
+def moves(docs: DataFrame, shards: int, grown: int, key: str = "doc_id") -> DataFrame:
+    """Give the only rows that move when ``shards`` become ``grown``, with their new ``shard``."""
+    return docs.withColumn("shard", shard_of(key, grown)).where(F.col("shard") >= shards)
+
+
+def write_shards(docs: DataFrame, path: str, shards: int, key: str = "doc_id") -> None:
+    """Write the rows, with their slots, to a new Parquet table with one folder per shard."""
+    placed = assign_shards(docs, shards, key).hint("rebalance", "shard")
+    placed.write.parquet(path, partitionBy="shard")

@@ -126,18 +126,20 @@ def rare_first(
     Documents with equal ``twins`` are that similar to each other, and equally similar to any third.
     """
     amount = total(docs, F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES)
-    parts = max(ceil(amount / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    spark = docs.sparkSession
+    parts = max(ceil(amount / block_bytes), spark.sparkContext.defaultParallelism)
+    tasks = min(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
     blocks = (
         docs.select(F.col("doc_id").cast("long"), "text", dealt(parts, "doc_id").alias("block"))
-        .repartitionById(parts, "block")
+        .repartitionById(tasks, "block")
         .groupBy("block")
     )
     answers = (
         blocks.applyInArrow(lambda block: _count_block(block, size, parts), COUNT_COLUMNS)
-        .repartitionById(parts, "bucket")
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_sum_bucket, COUNT_COLUMNS)
-        .repartitionById(parts, "block")
+        .repartitionById(tasks, "block")
         .groupBy("block")
     )
     return blocks.cogroup(answers).applyInArrow(

@@ -1,7 +1,8 @@
 """The prefix-filtered join finds exactly the links that comparing all pairs finds."""
 
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations, product
+from itertools import chain, combinations, product
 from random import Random
 
 import numpy as np
@@ -56,6 +57,8 @@ def test_classes_and_their_pairs_hold_every_link_once(spark, texts):
     expected = brute_force.links(dict(enumerate(texts)), 2, 0.6)
     assert sorted(inside + [pair for pair, _ in between]) == sorted(expected)
     assert all(similarity == pytest.approx(expected[pair]) for pair, similarity in between)
+    counted = Counter(dict(tuples(jaccard_join.link_counts(found), "doc_id", "n_links")))
+    assert counted == Counter(chain.from_iterable(expected))
 
 
 def test_rare_shingles_come_first_and_unshared_ones_are_left_out(spark):

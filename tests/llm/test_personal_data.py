@@ -66,6 +66,14 @@ def test_unseen_sentences_are_tagged_exactly_and_prose_is_left_alone():
     assert not any(personal_data.tag([*plain, "Word " * 500, "NO!! " * 500], tagger))
 
 
+def test_a_text_in_passages_gets_the_spans_that_it_gets_whole(monkeypatch):
+    text = "\n".join(row["text"] for row in personal_examples.sentences(200, seed=2))
+    text += "\n" + "x" * 5000 + " y" * 5000
+    whole = personal_data.tag(["", text], personal_data.builtin_tagger())
+    monkeypatch.setattr(personal_data, "PASSAGE_CHARS", 1000)
+    assert personal_data.tag(["", text], personal_data.builtin_tagger()) == whole
+
+
 def test_documents_are_searched_whole_and_masked(spark):
     filler = prose(Random(1), 30_000)
     masked = {

@@ -52,3 +52,12 @@ def test_frequent_null_and_repeated_keys_keep_every_row(spark):
     assert records(sharding.assign_shards(corpus(spark, []), 4)) == []
     with pytest.raises(ValueError):
         sharding.shard_of("doc_id", 0)
+
+
+def test_written_shards_grow_by_moving_rows_only_into_the_new_ones(spark, tmp_path):
+    docs, path = table(spark, enumerate("x" * 200)), str(tmp_path / "shards")
+    sharding.write_shards(docs, path, 3)
+    written = spark.read.parquet(path)
+    shards = {row["doc_id"]: row["shard"] for row in records(written)}
+    shards |= {row["doc_id"]: row["shard"] for row in records(sharding.moves(written, 3, 5))}
+    assert [*shards.values()] == [row["shard"] for row in records(sharding.assign_shards(docs, 5))]
