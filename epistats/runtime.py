@@ -94,6 +94,15 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return [step.result() for step in running]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[[], object]) -> Iterator[None]:
+    """Run a step beside a block; at the block's end, wait for it and raise if it has failed."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(step))
+        yield
+    running.result()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's helpers along with the tasks that use them, so executors needn't have it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -11,7 +11,8 @@ import json
 import logging
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import accumulate, groupby
+from functools import partial, reduce
+from itertools import accumulate, batched, groupby
 from math import ceil
 from posixpath import basename, dirname
 from typing import Self
@@ -30,8 +31,9 @@ logger = logging.getLogger(__name__)
 SMALL_FILE_BYTES = 2**22
 GATHERED_FILE_BYTES = 2**27
 
-# Rows to drop are marked in masks of 64. A rewrite broadcasts about this many masks at a time.
+# Rows to drop are marked in masks of 64. Each rewrite broadcasts about this many masks.
 MASKS_PER_REWRITE = 2**21
+REWRITES_AT_ONCE = 8
 MASK = ["_file", "_mask"]
 
 
@@ -189,15 +191,19 @@ class Table:
         counts = dict(masks.groupBy("file_name").count().collect())
         touched = [path for path in version.sizes if basename(path) in counts]
         reached = dict(zip(touched, accumulate(counts[basename(path)] for path in touched)))
-        for _, group in groupby(touched, lambda path: reached[path] // MASKS_PER_REWRITE):
-            paths = list(group)
-            own = masks.where(F.col("file_name").isin(*map(basename, paths))).drop("file_name")
-            rows = self._scan(version, paths).select("*", *_place_in_file())
-            marked = rows.join(F.broadcast(own), MASK, "left")
-            rest = marked.where("(zeroifnull(_dropped) & _bit) = 0")
-            written, kept = self._write(rest.drop(*MASK, "_bit", "_dropped"))
-            version = version.dropping(paths).adding(written if kept else Version())
-        return version
+        groups = groupby(touched, lambda path: reached[path] // MASKS_PER_REWRITE)
+        rewrites = [partial(self._rewrite, version, list(paths), masks) for _, paths in groups]
+        rest = version.dropping(touched)
+        for some in batched(rewrites, REWRITES_AT_ONCE):
+            rest = reduce(Version.adding, concurrently(self.spark, *some), rest)
+        return rest
+
+    def _rewrite(self, version: Version, paths: list[str], masks: DataFrame) -> Version:
+        own = masks.where(F.col("file_name").isin(*map(basename, paths))).drop("file_name")
+        rows = self._scan(version, paths).select("*", *_place_in_file())
+        rest = rows.join(F.broadcast(own), MASK, "left").where("(zeroifnull(_dropped) & _bit) = 0")
+        written, kept = self._write(rest.drop(*MASK, "_bit", "_dropped"))
+        return written if kept else Version()
 
     def _gathered(self, version: Version) -> Version:
         """Write small files again as few, where too many share the same subfolder name or none."""
