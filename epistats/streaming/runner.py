@@ -1,10 +1,10 @@
 """Running streams into warehouse tables."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from epistats.runtime import default_settings
 from epistats.sinks.table import Table
 
 # Takes a micro-batch and a name that is the same only when that very batch is replayed.
@@ -20,19 +20,6 @@ STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open to the streams started in a block."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler, mode: str = "append") -> None:
     """Pass everything that has landed since the checkpoint to ``handle`` in batches, then stop."""
 
@@ -41,7 +28,7 @@ def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler, mode: str =
         handle(batch, f"{query}/{number}")
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_named)
-    with _state_on_disk(stream.sparkSession):
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
