@@ -11,9 +11,13 @@ from pyspark.sql.types import StructType
 
 from epistats.llm.arrays import CHUNK_BYTES, chunks
 from epistats.operators.keys import first_per_key
-from epistats.runtime import materialize
+from epistats.runtime import default_settings, materialize
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A written table needs its shuffle files no more, and small batches spare an executor's memory.
+CHECKPOINT_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 MAX_LABELS = 512
 
@@ -65,13 +69,8 @@ def annotate(
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space, and let Spark drop the shuffles that produced them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with default_settings(rows.sparkSession, CHECKPOINT_SETTINGS):
         return materialize(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
 
 
 def total(rows: DataFrame, amount: Column) -> int:

@@ -10,14 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from epistats.llm.arrays import as_lists
-
 DEFAULT_FILE = "word_bpe_49k.json"
 
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_BYTES = 4
+NO_IDS = pa.scalar(b"", pa.large_binary())
 
-MAX_KNOWN_WORDS = 650_000
+MAX_KNOWN_PARTS = 400_000
 
 # Latin letters that no normalisation combines with their neighbours, and marks that may end a word.
 LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x180))))
@@ -31,6 +30,11 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
 
 
+def _joined(lists: pa.ListArray, ids: pa.Array) -> pa.Array:
+    """Join the ids of each list's elements."""
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids), NO_IDS)
+
+
 class Encoder:
     """Encodes texts to the same ids as the tokenizer does, without adding special tokens.
 
@@ -44,9 +48,11 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._known: dict[str, bytes] = {}
         self._spelling = self._spelling_of_letters()
         self._letters = frozenset(map(chr, self._spelling))
+        stem = f"[{''.join(sorted(self._letters)) or ' '}]+"
+        self._plain_with_marks = f"^({stem})([{CLOSING_MARKS}]+)$"
+        self._forget()
         self.goes_by_word = self._by_word(pa.array([PROBE]))[0].as_py() == self._whole(PROBE)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -72,25 +78,31 @@ class Encoder:
         by_letter = self._as_model_sees(letters) == [letters.translate(spelling)]
         return spelling if by_letter and not inside_words else {}
 
-    def _word(self, word: str) -> bytes:
-        stem = word.rstrip(CLOSING_MARKS)
-        if not stem or not self._letters.issuperset(stem):
-            ids = self._whole(word)
-        elif marks := word[len(stem) :]:
-            known = self._known.get
-            ids = (known(stem) or self._word(stem)) + (known(marks) or self._word(marks))
-        else:
-            pieces = self._model.tokenize(word.translate(self._spelling))
-            ids = array("I", [piece.id for piece in pieces]).tobytes()
-        self._known[word] = ids
-        return ids
+    def _part(self, part: str) -> bytes:
+        if not self._letters.issuperset(part):
+            return self._whole(part)
+        pieces = self._model.tokenize(part.translate(self._spelling))
+        return array("I", [piece.id for piece in pieces]).tobytes()
+
+    def _remembered(self, parts: pa.Array) -> pa.Array:
+        """Give the ids of parts of words, encoding only those that are new."""
+        if len(self._known_parts) > MAX_KNOWN_PARTS:
+            self._forget()
+        known = len(self._known_parts)
+        numbered = pa.concat_arrays([self._known_parts, parts]).dictionary_encode()
+        new = numbered.dictionary[known:].to_numpy(zero_copy_only=False)
+        new_ids = pa.array(map(self._part, new), pa.large_binary())
+        self._known_parts = numbered.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(numbered.indices[known:])
+
+    def _forget(self) -> None:
+        self._known_parts, self._known_ids = pa.array([""]), pa.array([NO_IDS])
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
-        if len(self._known) > MAX_KNOWN_WORDS:
-            self._known.clear()
-        split = pc.ascii_split_whitespace(texts)
-        words, known = split.flatten().dictionary_encode(), self._known.get
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array([known(word) or self._word(word) for word in distinct], pa.large_binary())
-        per_text = as_lists(np.asarray(split.offsets), ids.take(words.indices))
-        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary()))
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        parted = pc.replace_substring_regex(words.dictionary, self._plain_with_marks, r"\1 \2")
+        parts = pc.split_pattern(parted, " ")
+        of_words = _joined(parts, self._remembered(parts.flatten()))
+        return _joined(split, of_words.take(words.indices))
