@@ -5,7 +5,6 @@ from array import array
 from pathlib import Path
 from string import ascii_letters
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer

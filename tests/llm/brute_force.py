@@ -62,8 +62,8 @@ def contamination(texts: Iterable, items: Iterable[tuple], window: int = 13) ->
                     hit[start : start + size] = b"\1" * size
                     found |= ids
         figures = {"n_words": len(words), "n_hit": sum(hit), "hit_spans": runs(hit)}
-        verdict = any(hit) and 20 * sum(hit) >= len(words)
-        results.append(figures | {"item_ids": sorted(found), "contaminated": verdict})
+        enough = any(hit) and 20 * sum(hit) >= len(words)
+        results.append(figures | {"item_ids": sorted(found), "contaminated": enough})
     return results
 
 
