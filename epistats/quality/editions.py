@@ -35,11 +35,11 @@ def changes(old: DataFrame, new: DataFrame, rates: DataFrame) -> DataFrame:
     )
     weeks = rates.groupBy(strip("country").alias("country")).agg(F.count("*").alias("weekly_rows"))
     paired = _per_country(old, "old").join(_per_country(new, "new"), "country", "full")
-    verdicts = paired.withColumn("change", change).select(
+    compared = paired.withColumn("change", change).select(
         "country",
         "change",
         F.when(F.col("change") == "changed", listed).alias("changed_columns"),
         "old_profiles",
         "new_profiles",
     )
-    return verdicts.join(weeks, "country", "left").fillna(0)
+    return compared.join(weeks, "country", "left").fillna(0)
