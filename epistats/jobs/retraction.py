@@ -26,7 +26,7 @@ def _log(withdrawn: DataFrame, restored: DataFrame) -> DataFrame:
         .when(F.col("restored_rows").isNotNull(), "stored")
         .otherwise("deleted")
     )
-    return withdrawn.join(outcomes, list(RATES_KEY), "left").select(
+    return lookup(withdrawn, outcomes, RATES_KEY, match_nulls=True).select(
         *RATES_KEY,
         action.alias("action"),
         *(F.col(name).alias(f"withdrawn_{name}") for name in COUNTS),
@@ -54,8 +54,8 @@ def retract_delivery(
     earlier = refresh_batch(rates_feed.dated_records(feed), run_time)
     delivered = materialize(lookup(earlier, keys, RATES_KEY, "left_semi"))
     undelivered = keys.join(delivered, list(RATES_KEY), "left_anti")
-    from_history = materialize(lookup(stored, undelivered, RATES_KEY, "left_semi"))
-    restored = delivered.unionByName(from_history, allowMissingColumns=True)
+    from_history = lookup(stored, undelivered, RATES_KEY, "left_semi", match_nulls=True)
+    restored = delivered.unionByName(materialize(from_history), allowMissingColumns=True)
 
     # The log comes first: once the table has changed, it no longer tells what was withdrawn.
     log = warehouse.table(f"retractions/{day}")

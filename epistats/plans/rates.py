@@ -75,15 +75,17 @@ def file_batch(records: DataFrame, run_time: datetime) -> DataFrame:
     return stamped(newest, run_time).select(*schemas.RATES, *FILE)
 
 
-def not_outdated(batch: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+def not_outdated(
+    batch: DataFrame, records: DataFrame, stored: DataFrame, order: Sequence[str]
+) -> DataFrame:
     """Drop the rows whose key is stored from a file that comes later in ``order``.
 
-    Only stored rows fetched no earlier than the batch can win. While files arrive in order there
-    are few, and Parquet's statistics spare most of the scan.
+    Only stored rows fetched no earlier than the ``records`` behind the batch can win. While files
+    arrive in order there are few, and Parquet's statistics spare most of the scan.
     """
     if "fetched_at" not in stored.columns:
         return batch
-    rivals = stored.where(F.col("fetched_at") >= batch.agg(F.min("fetched_at")).scalar())
+    rivals = stored.where(F.col("fetched_at") >= records.agg(F.min("fetched_at")).scalar())
     origins = rivals.select(*schemas.RATES_KEY, F.struct(*order).alias("origin"))
     is_current = F.col("origin").isNull() | (F.struct(*order) >= F.col("origin"))
     newest = origins.groupBy(*schemas.RATES_KEY).agg(F.max("origin").alias("origin"))

@@ -156,7 +156,7 @@ class Table:
         return self._commit(self._gathered(self._without(current, masks).adding(written)))
 
     def exchange(self, keys: DataFrame, rows: DataFrame) -> Self:
-        """In one step, drop all rows that have one of the ``keys`` and add any ``rows``."""
+        """In one step, drop all rows with one of the ``keys``, null or not, and add ``rows``."""
         current, (written, _) = self.version(), self._write(rows)
         masks = self._masks_of(current, keys)
         return self._commit(self._gathered(self._without(current, masks).adding(written)))
@@ -178,8 +178,9 @@ class Table:
         if not version.sizes:
             return None
         places = self._scan(version).select(*keys.columns, "_metadata.file_name", *_place_in_file())
-        matches = lookup(places, keys, keys.columns, "left_semi").groupBy("file_name", *MASK)
-        return materialize(matches.agg(F.bit_or("_bit").alias("_dropped")))
+        matches = lookup(places, keys, keys.columns, "left_semi", match_nulls=True)
+        dropped = F.bit_or("_bit").alias("_dropped")
+        return materialize(matches.groupBy("file_name", *MASK).agg(dropped))
 
     def _without(self, version: Version, masks: DataFrame | None) -> Version:
         """Write the files that hold marked rows again, without those rows.

@@ -11,7 +11,7 @@ from epistats import schemas
 from epistats.functions.dates import is_week_date
 from epistats.operators.keys import fill_missing, first_per_key
 from epistats.plans import history, rates, weekly, wide
-from epistats.runtime import cached, concurrently, materialize, spread
+from epistats.runtime import cached, concurrently, materialize, meanwhile, spread
 from epistats.sinks.table import Table
 from epistats.sinks.warehouse import Warehouse
 from epistats.sources import rates_feed
@@ -31,11 +31,12 @@ def _upsert_as_files_land(
     """Upsert what ``prepare`` makes of each batch's dated records, and quarantine the others."""
 
     def apply(landed: DataFrame, batch_name: str) -> None:
-        with cached(rates_feed.parse_feed(spread(landed, "file_id"))) as feed:
-            quarantine.append(rates_feed.rejects(feed), batch_name)
+        feed = rates_feed.parse_feed(spread(landed, "file_id"))
+        set_aside = partial(quarantine.append, rates_feed.rejects(feed), batch_name)
+        with cached(feed), meanwhile(feed.sparkSession, set_aside):
             batch = prepare(rates_feed.dated_records(feed))
             if table.exists():
-                batch = rates.not_outdated(batch, table.read(), rates.FILE)
+                batch = rates.not_outdated(batch, feed, table.read(), rates.FILE)
             table.upsert(batch, schemas.RATES_KEY)
 
     drain(files, checkpoint, apply)

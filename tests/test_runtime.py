@@ -32,9 +32,14 @@ def test_a_local_session_needs_no_shared_folder(spark, monkeypatch):
     assert tuples(runtime.materialize(spark.range(1))) == [(0,)]
 
 
+def test_a_step_that_fails_beside_a_block_fails_the_block(spark):
+    with pytest.raises(ZeroDivisionError), runtime.meanwhile(spark, lambda: 1 / 0):
+        pass
+
+
 def test_a_cluster_never_falls_back_on_one_machine(spark, monkeypatch):
     pretend(spark, monkeypatch, "yarn", None)
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_DIR):
         runtime.materialize(spark.range(1))
     with pytest.raises(RuntimeError, match=database.SETTINGS_FILE):
-        database.Database.from_session(spark)
+        database.Database.for_trial(spark)
