@@ -124,13 +124,12 @@ def _logistic(evidence: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """Fit a logistic curve with a ridge penalty, giving both classes the same weight."""
-    importance = len(is_toxic) / 2 / np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
+    """Fit a logistic curve with a ridge penalty."""
     weights = np.zeros(evidence.shape[1])
     for _ in range(string_kernel.MAX_NEWTON_STEPS):
         scores = _logistic(evidence, weights)
-        slope = evidence.T @ (importance * (scores - is_toxic)) + weights
-        curvature = evidence.T * (importance * scores * (1 - scores)) @ evidence
+        slope = evidence.T @ (scores - is_toxic) + weights
+        curvature = evidence.T * (scores * (1 - scores)) @ evidence
         weights -= np.linalg.solve(curvature + np.eye(len(weights)), slope)
     return weights
 
