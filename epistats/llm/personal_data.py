@@ -29,7 +29,7 @@ PASSAGE_CHARS = 2**18
 LOWER, UPPER, DIGIT, MARK = 1, 2, 4, 8
 CAPITAL = 8
 SIZE_CLASSES = (2, 3, 4, 5, 7, 12, 17)
-MARK_SHAPES, REPEATED_MARK, ATTACHED = 128, 255, 256
+MARK_SHAPES, REPETITION, ATTACHED = 128, 255, 256
 SHAPES = 512
 
 # A token is judged with so many neighbours on each side. Frequent words count as cues.
@@ -77,10 +77,14 @@ def _tokenize(texts: Sequence[str]) -> Tokens:
     telling = np.where(held & DIGIT, sizes, np.minimum(sizes, 2))
     size_class = np.searchsorted(SIZE_CLASSES, telling, side="right")
     of_word = held + CAPITAL * (flags[starts] == UPPER) + 2 * CAPITAL * size_class
-    of_mark = np.where(sizes > 1, REPEATED_MARK, MARK_SHAPES + np.minimum(narrow[starts], 126))
+    of_mark = np.where(sizes > 1, REPETITION, MARK_SHAPES + np.minimum(narrow[starts], 126))
     shapes = np.where(held == MARK, of_mark, of_word) + ATTACHED * (flags[starts - 1] > 0)
-    line_ends = np.searchsorted(starts, np.flatnonzero(narrow == ord("\n")))
     hashes = hash_spans(narrow.tobytes().lower(), starts, ends)
+    line_ends = np.searchsorted(starts, np.flatnonzero(narrow == ord("\n")))
+    # A word that only echoes the one before it says nothing more, by its shape or as a cue.
+    is_echo = ~changes(hashes) & (held < DIGIT)
+    is_echo[line_ends[line_ends < len(starts)]] = False
+    shapes[is_echo], hashes[is_echo] = REPETITION, 0
     return Tokens(starts, ends, shapes, hashes, np.diff(line_ends, prepend=0), text_bounds)
 
 

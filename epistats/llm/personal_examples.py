@@ -2,13 +2,14 @@
 
 import re
 from random import Random
-from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 SENTENCES = 2000
 JUNK_SHARE, JUNK_WORDS = 0.03, 20
+PUNCTUATED_SHARE = 0.1
 
 # In a form, each of these signs stands for a random character. "~" is a word and "^" a name.
 SIGNS = {
@@ -17,6 +18,7 @@ SIGNS = {
     "$": ascii_uppercase + digits,
     "%": "abcdef" + digits,
     "*": ascii_letters + digits,
+    "§": punctuation,
 }
 
 # For each kind of personal data: what leads up to it, and the forms that it takes.
@@ -77,6 +79,9 @@ HARMLESS = (
     "?. ? ~",
     "~.~",
     "~.com",
+    "~.~.org/~/~",
+    "^/^-^",
+    "(#) ~",
     "^. At ~ at a ~ ~",
     "^ | ^ | ~",
     "????!! ?????????????????????!!",
@@ -88,6 +93,7 @@ HARMLESS = (
     "the key ~ dear ~",
 )
 JUNK = ("~", "^", "^", "?", "~.", "^.", "~.~", "~,~", "????!!", "?? ??,!!", "~!!!", "^ |")
+PUNCTUATED = ('"^"', '("^")', '"~"', "(~)", "[~]", "~: ~", '~ = "~"', "~.~(~_~)", "~§~", "§~§", "§")
 COMMON_WORDS = "a and as at be by for from in is it my of on or that the this to was with".split()
 
 
@@ -105,11 +111,14 @@ def _fill(form: str, random: Random) -> str:
 
 
 def _prose(random: Random) -> str:
-    """Make up to four words or, now and then, a stretch of shouting or of one word said again."""
+    """Make up to four words or, now and then, something like code or a monotonous stretch."""
     common = random.choice(COMMON_WORDS)
     if random.random() < JUNK_SHARE:
         form = random.choice((*JUNK, common, common.title()))
         return _fill(" ".join([form] * JUNK_WORDS), random)
+    if random.random() < PUNCTUATED_SHARE:
+        forms = random.choices(PUNCTUATED, k=random.randint(1, 8))
+        return _fill(random.choice((" ", " ", "", "§")).join(forms), random)
     forms = ("~", "~", "~", "~,", "~.", "~. ^", f"~. {common.title()}", common, common)
     return _fill(" ".join(random.choices(forms, k=random.randint(0, 4))), random)
 
@@ -120,9 +129,9 @@ def sentences(count: int = SENTENCES, seed: int = 0) -> list[dict]:
     for number in range(count):
         kind = random.choice(list(PERSONAL)) if number % 2 else None
         leads, forms = PERSONAL.get(kind, (("",), HARMLESS))
-        before = f"{_prose(random)} {random.choice(leads)}".lstrip()
-        value = _fill(random.choice(forms), random)
-        after = '"' * before.count('"') + f" {_prose(random)}".rstrip() + random.choice(("", "."))
+        lead, value = random.choice(leads), _fill(random.choice(forms), random)
+        before = f"{_prose(random)} {lead}".lstrip()
+        after = '"' * lead.count('"') + f" {_prose(random)}".rstrip() + random.choice(("", "."))
         span = {"kind": kind, "start": len(before), "end": len(before + value)}
         rows.append({"text": before + value + after, "spans": [span] if kind else []})
     return rows

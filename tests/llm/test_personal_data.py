@@ -63,6 +63,7 @@ def test_unseen_sentences_are_tagged_exactly_and_prose_is_left_alone():
     right = [spans == [Span(**span) for span in row["spans"]] for spans, row in zip(found, unseen)]
     assert np.mean(right) >= 0.98
     plain = [prose(Random(seed), 300).capitalize() for seed in range(20)]
+    plain += ['the "Software" (see [1])', 'df.where(f("key") > 2).show()  # and/or: `x[0]`']
     assert not any(personal_data.tag([*plain, "Word " * 500, "NO!! " * 500], tagger))
 
 
