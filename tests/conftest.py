@@ -11,7 +11,11 @@ from tests import datasets
 
 pytest.register_assert_rewrite("tests.support")
 
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Without its native library, Hadoop starts a process for every local file, so starts must be cheap.
+QUICK_START_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 def pytest_addoption(parser):

@@ -100,6 +100,30 @@ def test_match_country_names(spark, data_dir):
     assert_same_rows(found, brute_force.closest_spellings(wanted, offered))
 
 
+def test_the_register_holds_every_identifier_in_its_whole_entity(spark, data_dir):
+    def node(kind: str, value: str | None) -> str | None:
+        named = f"{kind}:{(value or '').strip()}"
+        return None if named in (f"{kind}:", "name:EU/EEA (total)", "code:-99") else named
+
+    def mentions(table: str, **kinds: str) -> set[tuple]:
+        rows = datasets.read(data_dir, table)
+        return {tuple(node(kind, row[column]) for column, kind in kinds.items()) for row in rows}
+
+    groups = mentions("rates_stored", country="name", country_code="code")
+    groups |= mentions("iso_codes", iso2="prefix", iso3="code")
+    groups |= mentions("country_profiles", country="name")
+    groups |= mentions("country_shapes", iso_a3="code")
+    for ours, theirs, _ in tuples(quality.match_country_names(spark, data_dir)):
+        groups.add((node("name", ours), node("name", theirs)))
+    edges = [(a, b) for group in groups for a in group for b in group if a and b]
+    expected = {}
+    for first in sorted({a for a, _ in edges}):
+        if first not in expected:
+            expected |= dict.fromkeys(brute_force.hops([first], edges), first)
+    found = tuples(quality.build_country_register(spark, data_dir))
+    assert_same_rows(((f"{row[0]}:{row[1]}", row[2]) for row in found), expected.items())
+
+
 def test_accents_case_and_ampersands_cost_no_edit(spark):
     rates = spark.createDataFrame([("São & Tomé ",), ("Mali",), ("Bali",), (None,)], ["country"])
     profiles = spark.createDataFrame([("SAO AND TOME",), (" Mali",), ("",)], ["country"])
