@@ -1,7 +1,7 @@
 """DataFrame steps that the operators share. Documents have a ``doc_id`` and a ``text``."""
 
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from epistats.llm.arrays import CHUNK_BYTES, chunks
+from epistats.operators.joins import lookup
 from epistats.operators.keys import first_per_key
 from epistats.runtime import default_settings, materialize
 
@@ -20,6 +21,7 @@ CHECKPOINT_SETTINGS = {
 }
 
 MAX_LABELS = 512
+MAX_COPIES = 64
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -83,6 +85,20 @@ def dealt(parts: int, *key: Column | str) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int")
 
 
+def with_salt(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add a number that tells rows apart if over ``MAX_COPIES`` share their key, null or not.
+
+    For all other rows it is null, which leaves a hash of the key as it is. Nothing in a row can
+    tell it from its copy, so the numbers are written down, and a repeated task sees the same ones.
+    """
+    crowded = rows.groupBy(*key).agg(F.count("*").alias(name)).where(F.col(name) > MAX_COPIES)
+    if not crowded.count():
+        return rows.withColumn(name, F.lit(None).cast("long"))
+    salt = F.when(F.col(name).isNotNull(), F.monotonically_increasing_id())
+    marked = lookup(rows, checkpoint(crowded), key, match_nulls=True)
+    return checkpoint(marked.withColumn(name, salt))
+
+
 def one_per_id(docs: DataFrame) -> DataFrame:
     """Of rows that share a ``doc_id``, keep one with the greatest text. Rows without an id stay.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epistats.llm.arrays import chunks
-from epistats.llm.frames import checkpoint, dealt, unused_name, valid_text
+from epistats.llm.frames import checkpoint, dealt, unused_name, valid_text, with_salt
 from epistats.llm.tokens import ID_BYTES, Encoder
 
 END_ID = 2
@@ -116,8 +116,11 @@ def pack(
     """Add each piece's ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     Pieces are dealt by ``doc_id`` and ``start`` into pools of about ``pool_size``, which are packed
-    apart, so the result doesn't depend on how the input is partitioned. A null ``length`` or
-    ``loss_tokens`` counts as 0. Columns of the two new names are replaced, and all others stay.
+    apart, so the result doesn't depend on how the input is partitioned. Only if many pieces share
+    an id, or lack one, are those dealt by their place in the input, so that no pool overflows.
+
+    A null ``length`` or ``loss_tokens`` counts as 0. Columns of the two new names are replaced, and
+    all others stay.
     """
     pieces = checkpoint(pieces.drop("sequence_id", "offset"))
     pools, pool = max(ceil(pieces.count() / pool_size), 1), unused_name(pieces, "pool")
@@ -131,7 +134,8 @@ def pack(
         return numbered.append_column("offset", [offsets]).drop_columns(pool)
 
     schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
-    pooled = pieces.withColumn(pool, dealt(pools, "doc_id", "start"))
+    key, salt = ["doc_id", "start"], unused_name(pieces, "salt")
+    pooled = with_salt(pieces, key, salt).withColumn(pool, dealt(pools, *key, salt)).drop(salt)
     return pooled.groupBy(pool).applyInArrow(pack_pool, schema)
 
 

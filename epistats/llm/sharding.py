@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epistats.llm.frames import dealt, unused_name
+from epistats.llm.frames import dealt, unused_name, with_salt
 
 # The multiplier of the linear congruential generator that the published algorithm uses.
 MULTIPLIER = np.uint64(2862933555777941757)
@@ -47,16 +47,19 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``shard``, by its ``key``, and its ``slot`` there, gapless from 0.
 
-    Rows with equal keys share a shard. Slots follow a fixed random order of ``doc_id``, in which
-    rows that share an id, or lack one, are neighbours. Columns named ``shard`` and ``slot`` are
-    replaced, and all others stay.
+    Rows with equal keys share a shard. Slots follow a fixed random order of ``doc_id``. Rows that
+    share an id, or lack one, get a slot each: side by side if they are few, and scattered if they
+    are many. Columns named ``shard`` and ``slot`` are replaced, and all others stay.
 
-    No task numbers a whole shard, however frequent a key is: ids cut each shard into ``stretches``
-    that are numbered apart and shifted by the sizes of those before.
+    No task numbers a whole shard, however frequent a key or an id is: each shard is cut into
+    ``stretches`` that are numbered apart and shifted by the sizes of those before.
     """
-    stretch, start = unused_name(docs, "stretch"), unused_name(docs, "start")
-    shard = F.coalesce(shard_of(key, shards), F.lit(0))
-    placed = docs.withColumns({"shard": shard, stretch: dealt(stretches, "doc_id", F.lit("slot"))})
+    stretch, start, salt = (unused_name(docs, name) for name in ("stretch", "start", "salt"))
+    places = {
+        "shard": F.coalesce(shard_of(key, shards), F.lit(0)),
+        stretch: dealt(stretches, "doc_id", salt, F.lit("slot")),
+    }
+    placed = with_salt(docs, ["doc_id"], salt).withColumns(places).drop(salt)
     before = F.sum("count").over(Window.partitionBy("shard").orderBy(stretch)) - F.col("count")
     starts = placed.groupBy("shard", stretch).count().select("shard", stretch, before.alias(start))
     within = F.row_number().over(Window.partitionBy("shard", stretch).orderBy(F.xxhash64("doc_id")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 CLASHING = (
     "anchor block bucket candidates chars class_id component_id content count described digest "
     "doc end fingerprint group guarantee home item key label length offset place pool room "
-    "segments size start stretch tokens twins"
+    "salt segments size start stretch tokens twins"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\n", "x", "😀", "\0", "a" * 70_000, "spam " * 20_000, "語" * 150]

@@ -82,3 +82,14 @@ def test_repeated_rows_and_missing_ids_are_examples_too(spark):
     found = records(packing.layout(table(spark, rows), definition), "offset")
     assert [(row["doc_id"], row["offset"]) for row in found] == [(1, 0), (1, 2), (None, 4)]
     assert records(packing.layout(corpus(spark, []), definition)) == []
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_pieces_of_one_frequent_id_are_dealt_over_all_pools(spark, doc_id):
+    pieces = table(spark, [(doc_id, "a")] * 1000).selectExpr(
+        "doc_id", "0L AS start", "2L AS length", "2L AS loss_tokens", "'mine' AS salt"
+    )
+    packed = records(packing.pack(pieces, Limits(tokens=8), pool_size=100))
+    assert len({(row["sequence_id"], row["offset"]) for row in packed}) == len(packed) == 1000
+    assert {row["salt"] for row in packed} == {"mine"}
+    assert np.bincount([row["sequence_id"] % 10 for row in packed]).max() < 150

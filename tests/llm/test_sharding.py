@@ -54,6 +54,14 @@ def test_frequent_null_and_repeated_keys_keep_every_row(spark):
         sharding.shard_of("doc_id", 0)
 
 
+@pytest.mark.parametrize("doc_id", [-1, None])
+def test_rows_of_one_frequent_id_are_numbered_in_all_stretches(spark, doc_id):
+    docs = table(spark, [*enumerate("x" * 600), *[(doc_id, "x")] * 300])
+    found = records(sharding.assign_shards(docs, 1, stretches=30))
+    assert len(found) == 900 and slots_are_gapless(found)
+    assert {row["slot"] // 100 for row in found if row["doc_id"] == doc_id} == set(range(9))
+
+
 def test_written_shards_grow_by_moving_rows_only_into_the_new_ones(spark, tmp_path):
     docs, path = table(spark, enumerate("x" * 200)), str(tmp_path / "shards")
     sharding.write_shards(docs, path, 3)
