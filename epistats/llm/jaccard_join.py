@@ -12,6 +12,7 @@ without its integer ``doc_id``. Rows that share an id are one document, that wit
 
 from collections.abc import Iterator
 from fractions import Fraction
+from math import inf
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epistats.llm.frames import checkpoint, one_per_id
+from epistats.llm.frames import checkpoint, one_per_id, total
 from epistats.llm.shingle_sets import rare_first
 from epistats.operators.graph import connected_components
 from epistats.operators.joins import join_exploded, lookup
@@ -31,6 +32,11 @@ THRESHOLD = 0.8
 SUFFIX_PARTS = 16
 POSTINGS_PER_KEY = 512
 
+# Until no more pairs than this are open per posting, they are tried in passes, each with so many
+# times the partners of the one before. Neither has any effect on the result.
+PAIRS_PER_POSTING = 4
+PARTNER_GROWTH = 4
+
 PAIR = ["left_id", "right_id"]
 
 
@@ -111,7 +117,8 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     If a token is the first that two sets share, their overlap is at most what either has left from
     there on. That caps the partner's size at ``reach``: at a set's first token this is the length
     filter, and further on the tighter positional one. Each token's ``hub`` is the set that reaches
-    furthest for its size, and ``keys`` says over how many join keys its list is spread.
+    furthest for its size, and ``count`` is the length of its list. Every set starts as a ``group``
+    of its own.
     """
     part, whole = threshold.as_integer_ratio()
     prefix = f"slice(tokens, 1, size(tokens) - ({part} * n_shingles - 1) div {whole})"
@@ -121,7 +128,7 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
         "n_shingles AS size",
         "size(tokens) AS shared",
         f"posexplode({prefix}) AS (place, token)",
-    ).select("token", F.struct("doc_id", "size", reach).alias("own"))
+    ).select("token", F.struct("doc_id", "size", reach, F.expr("doc_id AS group")).alias("own"))
     own = F.col("own")
     lists = postings.groupBy("token").agg(
         F.count("*").alias("count"),
@@ -131,51 +138,90 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     listed = lookup(postings, lists.where("count > 1").hint("merge"), ["token"], "inner")
     hopeful = listed.where("own.reach >= least_size AND own.size <= most_reach")
-    keys = F.ceil(F.col("count") / POSTINGS_PER_KEY).alias("keys")
-    return checkpoint(hopeful.select("token", "own", "hub", keys))
-
-
-def _pair_with(other: str) -> list[Column]:
-    ids = (F.col("own.doc_id"), F.col(f"{other}.doc_id"))
-    return [F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id")]
+    return checkpoint(hopeful.select("token", "own", "hub", "count"))
 
 
 def _candidates(rows: DataFrame, other: str) -> DataFrame:
-    """Give the distinct pairs of ``own`` and ``other`` postings in each other's reach."""
+    """Give the distinct pairs of ``own`` and ``other`` from two groups, in each other's reach."""
     in_reach = f"own.size <= {other}.reach AND {other}.size <= own.reach"
-    passing = rows.where(f"own.doc_id != {other}.doc_id AND {in_reach}")
-    return passing.select(_pair_with(other)).distinct()
+    passing = rows.where(f"own.group != {other}.group AND {in_reach}")
+    ids = ("own.doc_id", f"{other}.doc_id")
+    return passing.select(F.least(*ids), F.greatest(*ids)).toDF(*PAIR).distinct()
 
 
 def _prefix_join(probes: DataFrame, postings: DataFrame) -> DataFrame:
     """Give the candidate pairs of probes and postings on the same token; long lists are salted."""
-    every_key = F.explode(F.sequence(F.lit(0), F.col("keys") - 1)).alias("key")
-    own_key = F.pmod(F.xxhash64("own.doc_id"), F.col("keys")).alias("key")
+    keys = F.ceil(F.col("count") / POSTINGS_PER_KEY)
+    every_key = F.explode(F.sequence(F.lit(0), keys - 1)).alias("key")
+    own_key = F.pmod(F.xxhash64("own.doc_id"), keys).alias("key")
     left = probes.select("token", "own", every_key)
     right = postings.select("token", own_key, F.col("own").alias("other"))
     return _candidates(join_exploded(left, right, ["token", "key"]), "other")
 
 
-def _spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Give enough links to connect all that is connected.
+def _groups(tried: DataFrame) -> DataFrame:
+    """Give each ``node`` that has a link among the tried pairs its ``component``."""
+    links = tried.dropna().select(PAIR)
+    return connected_components(links.union(links.select(PAIR[::-1])).toDF("source", "target"))
+
+
+def _still_open(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Bring the postings' groups up to date, and keep the lists that span several groups.
+
+    A posting ``is_loose`` unless its group is the largest on its list, so every pair from two
+    groups has a loose end.
+    """
+    own = F.col("own")
+    known = lookup(postings.withColumn("node", own.doc_id), groups, ["node"])
+    regrouped = own.withField("group", F.coalesce("component", "node")).alias("own")
+    postings = checkpoint(known.select("token", regrouped))
+    present = postings.groupBy("token", own.group.alias("group")).count()
+    lists = present.groupBy("token").agg(
+        F.count("*").alias("groups"),
+        F.sum("count").alias("count"),
+        F.max(F.struct("count", "group")).group.alias("largest"),
+    )
+    listed = lookup(postings, lists.where("groups > 1").hint("merge"), ["token"], "inner")
+    is_loose = (own.group != F.col("largest")).alias("is_loose")
+    return checkpoint(listed.select("token", "own", "count", is_loose))
+
+
+def _among_some(postings: DataFrame, partners: float) -> DataFrame:
+    """Give the candidate pairs of each loose posting with about ``partners`` others of its list."""
+    luck = F.xxhash64("own.doc_id") / 2.0**64 + 0.5
+    drawn = postings.where(luck * F.col("count") <= partners)
+    shortened = {"count": F.least("count", F.lit(partners))}
+    loose = postings.where("is_loose")
+    return _prefix_join(loose.withColumns(shortened), drawn.withColumns(shortened))
+
+
+def _linked_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Give each linked ``node`` its ``component``, without looking for links inside a group.
 
-    Every posting is first tried against its token's hub. Two that are linked to the hub needn't be
-    compared, so a large family of near copies costs about one verification per member. Only the
-    postings that are left over probe the whole list.
+    Every posting is tried against its token's hub, which gathers a family of near copies in about
+    one verification per member. Those that stay loose try ever more of their lists, until they
+    have joined the largest group or tried all. So the passes are few, and no link between groups
+    is missed.
     """
     postings = _postings(sets, threshold)
     tried = _verified(_candidates(postings, "hub"), sets, threshold)
-    spokes = postings.where("own.doc_id != hub.doc_id").select("*", *_pair_with("hub"))
-    loose = spokes.join(tried.dropna(), PAIR, "left_anti")
-    rest = _verified(_prefix_join(loose, postings).join(tried, PAIR, "left_anti"), sets, threshold)
-    return tried.union(rest).dropna().select(PAIR)
+    affordable, partners = PAIRS_PER_POSTING * postings.count(), 1
+    postings, groups = postings.where("own.doc_id != hub.doc_id"), _groups(tried)
+    while partners < inf:
+        postings = _still_open(postings, groups)
+        open_pairs = total(postings.where("is_loose"), F.col("count").cast("double"))
+        if not open_pairs:
+            break
+        partners = partners * PARTNER_GROWTH if open_pairs > affordable else inf
+        untried = _among_some(postings, partners).join(tried, PAIR, "left_anti")
+        tried = tried.union(_verified(untried, sets, threshold))
+        postings, groups = postings.where(F.col("count") > partners), _groups(tried)
+    return groups
 
 
 def _components(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     members, sets = _classes(docs, size, threshold)
-    links = _spanning_links(sets, threshold)
-    edges = links.union(links.select(PAIR[::-1])).toDF("source", "target")
-    nodes = connected_components(edges)
+    nodes = _linked_groups(sets, threshold)
     smallest = nodes.groupBy("component").agg(F.min("node").alias("component_id"))
     named = lookup(nodes, smallest, ["component"]).selectExpr("node AS class_id", "component_id")
     component = F.coalesce("component_id", "class_id").alias("component_id")

@@ -3,6 +3,7 @@
 from collections import Counter
 from fractions import Fraction
 from itertools import chain, combinations, product
+from math import comb
 from random import Random
 
 import numpy as np
@@ -34,8 +35,10 @@ def texts() -> list[str | None]:
     return made
 
 
-def test_components_follow_links_of_any_length(spark, texts, monkeypatch):
+@pytest.mark.parametrize("at_once", [0, 1000])
+def test_components_follow_links_of_any_length(spark, texts, monkeypatch, at_once):
     monkeypatch.setattr(jaccard_join, "POSTINGS_PER_KEY", 4)
+    monkeypatch.setattr(jaccard_join, "PAIRS_PER_POSTING", at_once)
     links = brute_force.links(dict(enumerate(texts)), 4, 0.85)
     expected = brute_force.components(range(len(texts)), links)
     found = records(jaccard_join.components(corpus(spark, texts), 4, 0.85))
@@ -76,8 +79,10 @@ def test_the_suffix_filter_never_understates_an_overlap():
         assert len(np.intersect1d(left, right)) <= bound <= min(len(left), len(right))
 
 
-def test_a_large_family_costs_about_one_verification_a_member(spark, monkeypatch):
-    words, verified, counts = prose(Random(2), 400).split(), jaccard_join._verified, []
+@pytest.fixture
+def verifications(monkeypatch) -> list[int]:
+    """Note how many pairs each step of the join verifies."""
+    verified, counts = jaccard_join._verified, []
 
     def counted(*arguments):
         pairs = verified(*arguments)
@@ -85,10 +90,26 @@ def test_a_large_family_costs_about_one_verification_a_member(spark, monkeypatch
         return pairs
 
     monkeypatch.setattr(jaccard_join, "_verified", counted)
+    return counts
+
+
+def test_a_large_family_costs_about_one_verification_a_member(spark, verifications):
+    words = prose(Random(2), 400).split()
     family = [" ".join(words[:gap] + words[gap + 1 :]) for gap in range(300)]
     kept = records(jaccard_join.drop_near_duplicates(corpus(spark, [None, None, *family])))
     assert [row["doc_id"] for row in kept] == [0, 1, 2] and kept_own_columns(kept)
-    assert sum(counts) < 10 * len(family)
+    assert sum(verifications) < 10 * len(family)
+
+
+def test_a_family_at_the_edge_of_the_threshold_is_not_compared_pair_by_pair(spark, verifications):
+    random, words = Random(3), [f"w{number}" for number in range(100)]
+    family = [" ".join(random.sample(words, 87)) for _ in range(400)]
+    links = brute_force.links(dict(enumerate(family)), 1, 0.8)
+    expected = brute_force.components(range(len(family)), links)
+    found = jaccard_join.components(corpus(spark, family), 1, 0.8)
+    assert len(links) < comb(len(family), 2) / 3
+    assert dict(tuples(found, "doc_id", "component_id")) == expected
+    assert sum(verifications) < 30 * len(family)
 
 
 def test_repeated_and_missing_ids_and_an_empty_table(spark):
