@@ -5,6 +5,7 @@ column of ``features``. Label 0 means "outside", and stands before and after eve
 sequences advance together, one token per step.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,11 @@ from epistats.llm.arrays import bounds_of, ranges
 OUTSIDE = 0
 FORBIDDEN = -1e4
 
-PART, OVERLAP = 160, 32
+# A long sequence is decoded in parts of so many tokens at once, without any effect on the result.
+PART = 160
+
+# Trained weights are multiples of this, so that paths are summed without rounding.
+QUANTUM = 2.0**-10
 
 EPOCHS = 50
 FIRST_STEP, LONGEST_STEP = 0.05, 0.5
@@ -44,34 +49,48 @@ def emissions(field: Field, features: np.ndarray) -> np.ndarray:
     return scores
 
 
+def _unroll(
+    step: Callable[[np.ndarray, np.ndarray], np.ndarray], edge: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """Give each token the vector that follows by ``step`` from the one before, or from ``edge``.
+
+    So as not to run on alone, a long sequence is entered at every part, as if it began there. Each
+    run goes on into the trail of the one ahead and corrects it until both agree (Maleki, Musuvathi
+    and Mytkowicz, "Parallelizing dynamic programming through rank convergence", 2014).
+    """
+    bounds, parts = bounds_of(lengths), -(-lengths // PART)
+    tokens = np.repeat(bounds[:-1], parts) + PART * ranges(0, parts)
+    lasts, trail = np.repeat(bounds[1:] - 1, parts), np.empty((bounds[-1], len(edge)), edge.dtype)
+    heads, taken = np.repeat(edge[:, None], len(tokens), axis=1), 0
+    while len(tokens):
+        heads, goes_on = step(heads, tokens), tokens < lasts
+        if taken >= PART:
+            goes_on &= (trail[tokens] != heads.T).any(axis=1)
+        trail[tokens], taken = heads.T, taken + 1
+        heads, tokens, lasts = heads.compress(goes_on, axis=1), tokens[goes_on] + 1, lasts[goes_on]
+    return trail
+
+
 def viterbi(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """Give the labels of the likeliest path through every sequence of emission scores."""
-    steps, best = _steps(lengths), []
-    for tokens in steps:
-        if best:
-            arriving = (best[-1][:, None, : len(tokens)] + moves[:, :, None]).max(axis=0)
-        else:
-            arriving = np.repeat(moves[OUTSIDE, :, None], len(tokens), axis=1)
+
+    def advance(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        arriving = (before[:, None, :] + moves[:, :, None]).max(axis=0)
         arriving += scores.take(tokens, axis=0).T
-        best.append(arriving)
-    labels, following = np.empty(len(scores), np.intp), np.full(len(lengths), OUTSIDE)
-    for tokens in reversed(steps):
-        leaving = best.pop() + moves.take(following[: len(tokens)], axis=1)
-        labels[tokens] = following[: len(tokens)] = leaving.argmax(axis=0)
-    return labels
+        return arriving - arriving[OUTSIDE]
+
+    def retrace(following: np.ndarray, from_end: np.ndarray) -> np.ndarray:
+        leaving = best.take(-1 - from_end, axis=0) + moves.T.take(following[0], axis=0)
+        return leaving.argmax(axis=1)[None]
+
+    only_outside = np.where(np.arange(len(moves)) == OUTSIDE, 0, -np.inf).astype(scores.dtype)
+    best = _unroll(advance, only_outside, lengths)
+    return _unroll(retrace, np.array([OUTSIDE]), lengths[::-1])[::-1, 0]
 
 
 def decode(field: Field, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Label all tokens. So as not to run on alone, a long sequence goes in overlapping parts."""
-    bounds, counts = bounds_of(lengths), -(-lengths // PART)
-    sequence = np.repeat(np.arange(len(lengths)), counts)
-    starts = bounds[sequence] + PART * ranges(0, counts)
-    firsts = np.maximum(starts - OVERLAP, bounds[sequence])
-    sizes = np.minimum(starts + PART + OVERLAP, bounds[sequence + 1]) - firsts
-    tokens = ranges(firsts, sizes)
-    labels = viterbi(emissions(field, features).take(tokens, axis=0), sizes, field.transitions)
-    place = tokens - np.repeat(starts, sizes)
-    return labels[(place >= 0) & (place < PART)]
+    """Label all tokens by the likeliest path through each whole sequence."""
+    return viterbi(emissions(field, features), lengths, field.transitions)
 
 
 def expectations(
@@ -126,4 +145,4 @@ def fit(
         steps = np.minimum(steps * np.select([trend > 0, trend < 0], [1.2, 0.5], 1), LONGEST_STEP)
         last_slope = slope * (trend >= 0)
         weights += steps * np.sign(last_slope)
-    return Field(*(part.astype(np.float32) for part in field))
+    return Field(*((np.rint(part / QUANTUM) * QUANTUM).astype(np.float32) for part in field))

@@ -36,16 +36,18 @@ SHAPES = 512
 CONTEXT = 2
 MIN_CUE_LINES = 8
 
-# A longer span is the field drifting along monotonous text, not one piece of personal data.
-MAX_SPAN_TOKENS = 16
+# A span of more than so many times the longest labelled one is the field drifting along monotonous
+# text, not one piece of personal data.
+SPAN_SLACK = 2.0
 
 
 class Tagger(NamedTuple):
-    """A trained field with the ``kinds`` that it knows and the sorted hashes of its cue words."""
+    """A trained field, its ``kinds``, its cues' sorted hashes and its longest credible span."""
 
     kinds: Sequence[str]
     cues: np.ndarray
     field: crf.Field
+    max_span_tokens: float
 
 
 class Tokens(NamedTuple):
@@ -103,15 +105,18 @@ def _features(tokens: Tokens, cues: np.ndarray) -> np.ndarray:
     return np.concatenate(columns).T
 
 
-def fit(texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> Tagger:
+def fit(
+    texts: Sequence[str], spans: Sequence[Sequence[Span]], span_slack: float = SPAN_SLACK
+) -> Tagger:
     """Train on texts and the spans of each. Kind ``k`` has the labels ``2k + 1`` and ``2k + 2``."""
     tokens = _tokenize(texts)
     kinds = sorted({span.kind for of_text in spans for span in of_text})
-    labels = np.full(len(tokens.starts), crf.OUTSIDE)
+    labels, longest = np.full(len(tokens.starts), crf.OUTSIDE), 1
     for offset, of_text in zip(tokens.text_bounds, spans):
         for span in of_text:
             first, end = np.searchsorted(tokens.starts, [offset + span.start, offset + span.end])
             labels[first:end] = 2 * kinds.index(span.kind) + 1 + (np.arange(first, end) > first)
+            longest = max(longest, end - first)
     lines = np.split(tokens.hashes, np.cumsum(tokens.line_lengths))
     words, counts = np.unique(np.concatenate([*map(np.unique, lines)]), return_counts=True)
     is_word = tokens.shapes < MARK_SHAPES
@@ -120,7 +125,7 @@ def fit(texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> Tagger:
     allowed = (after == crf.OUTSIDE) | (after % 2 == 1) | ((before + 1) // 2 == after // 2)
     count = (2 * CONTEXT + 1) * (SHAPES + len(cues) + 1)
     field = crf.fit(_features(tokens, cues), tokens.line_lengths, labels, count, allowed)
-    return Tagger(kinds, cues, field)
+    return Tagger(kinds, cues, field, span_slack * longest)
 
 
 @cache
@@ -131,17 +136,23 @@ def builtin_tagger() -> Tagger:
 
 
 def train(
-    examples: DataFrame, max_rows: int = MAX_EXAMPLES, max_chars: int = MAX_EXAMPLE_CHARS
+    examples: DataFrame,
+    max_rows: int = MAX_EXAMPLES,
+    max_chars: int = MAX_EXAMPLE_CHARS,
+    span_slack: float = SPAN_SLACK,
 ) -> Tagger:
     """Train on a table of ``text`` and ``spans``, which lists ``kind``, ``start`` and ``end``.
 
     At most ``max_rows`` random rows are used, among those of up to ``max_chars`` characters. Null
     texts are passed over, and spans that are null in any part count as none.
+
+    The tagger will believe spans of up to ``span_slack`` times the tokens of the longest labelled
+    one, or all spans if that is infinite.
     """
     usable = examples.select("text", "spans").where(F.length("text") <= max_chars)
     rows = usable.orderBy(F.xxhash64("text", "spans")).limit(max_rows).collect()
     spans = [[span for span in row.spans or () if span and None not in [*span]] for row in rows]
-    return fit([row.text for row in rows], spans)
+    return fit([row.text for row in rows], spans, span_slack)
 
 
 def _passages(text: str) -> Iterator[tuple[int, str]]:
@@ -161,7 +172,7 @@ def _decoded(texts: Sequence[str], tagger: Tagger) -> Iterator[tuple[int, int, i
     inside = np.flatnonzero(labels)
     opens = (labels[inside] % 2 == 1) | changes(inside - np.arange(len(inside)))
     firsts, lasts = inside[opens], inside[np.roll(opens, -1)]
-    firsts, lasts = np.compress(lasts - firsts < MAX_SPAN_TOKENS, [firsts, lasts], axis=1)
+    firsts, lasts = np.compress(lasts - firsts < tagger.max_span_tokens, [firsts, lasts], axis=1)
     text = owners(tokens.text_bounds, tokens.starts[firsts])
     edges = np.stack([tokens.starts[firsts], tokens.ends[lasts]]) - tokens.text_bounds[text]
     return zip(text, (labels[firsts] - 1) // 2, *edges.tolist())

@@ -49,12 +49,24 @@ def test_viterbi_and_the_expectations_agree_with_trying_every_path():
     assert found[1] == pytest.approx(pairs)
 
 
-def test_a_long_sequence_decodes_in_parts_as_it_does_whole():
-    random, lengths = np.random.default_rng(2), np.array([1000, 0, 7, crf.PART + 1])
-    field = crf.Field(random.normal(size=(50, 4)), random.normal(size=(4, 4)))
-    features = random.integers(50, size=(lengths.sum(), 3))
-    whole = crf.viterbi(crf.emissions(field, features), lengths, field.transitions)
-    assert crf.decode(field, features, lengths).tolist() == whole.tolist()
+@pytest.mark.parametrize("stickiness", [0, 30, 300])
+def test_a_long_sequence_decodes_in_parts_as_it_does_whole(monkeypatch, stickiness):
+    random, lengths = np.random.default_rng(2), np.array([3000, 0, 7, crf.PART, crf.PART + 1])
+    moves = random.normal(size=(4, 4)) + stickiness * np.eye(4)
+    field = crf.Field(random.normal(size=(5000, 4)), moves)
+    features = random.integers(5000, size=(lengths.sum(), 3))
+    in_parts = crf.decode(field, features, lengths)
+    monkeypatch.setattr(crf, "PART", lengths.max())
+    assert in_parts.tolist() == crf.decode(field, features, lengths).tolist()
+
+
+def test_one_token_can_decide_the_labels_of_many_parts():
+    scores, moves = np.zeros((5 * crf.PART, 3)), np.where(np.eye(3), 0.0, -50.0)
+    scores[:, crf.OUTSIDE] = -100
+    for place, label in product([0, 2 * crf.PART, -1], [1, 2]):
+        hinted = scores.copy()
+        hinted[place, label] = 1
+        assert set(crf.viterbi(hinted, np.array([len(scores)]), moves)) == {label}
 
 
 def test_unseen_sentences_are_tagged_exactly_and_prose_is_left_alone():
@@ -104,3 +116,12 @@ def test_a_table_of_examples_teaches_a_new_kind(spark):
     tagger = personal_data.train(examples)
     assert personal_data.tag(["my badge K777 opens it"], tagger) == [[("badge", 9, 13)]]
     assert personal_data.tag(["badge B001"], personal_data.train(examples.limit(0))) == [[]]
+
+
+def test_spans_as_long_as_the_labelled_ones_are_found():
+    random = Random(3)
+    codes = [" ".join(str(random.randrange(1000, 9999)) for _ in range(24)) for _ in range(31)]
+    texts = [f"recovery code {code} keep it safe" for code in codes]
+    span = Span("code", 14, 14 + len(codes[0]))
+    tagger = personal_data.fit(texts[1:], [[span]] * 30)
+    assert personal_data.tag(texts[:1], tagger) == [[span]]
