@@ -6,7 +6,7 @@ it (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Fingerprints of document
 those of the benchmark, and every hit is extended word by word in both directions.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -19,6 +19,7 @@ from epistats.llm.arrays import (
     as_lists,
     bounds_of,
     changes,
+    chunks,
     leftmost_minima,
     merge_spans,
     owners,
@@ -27,7 +28,7 @@ from epistats.llm.arrays import (
 )
 from epistats.llm.frames import annotate, checkpoint, total, unused_name
 from epistats.llm.hashing import Words, hash_runs, split_words
-from epistats.operators.joins import join_exploded, lookup
+from epistats.operators.joins import lookup
 
 WINDOW = 13
 WORDS_PER_HIT = 20
@@ -38,6 +39,11 @@ SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 HITS_AT_ONCE = 2**15
 
+COVERAGE_COLUMNS = "n_words long, n_hit long, hit_spans array<struct<start long, end long>>"
+
+# Columns of 64-bit numbers, a portion at a time. The first says which text a row belongs to.
+Entries = Iterator[tuple[np.ndarray, ...]]
+
 
 class Benchmark(NamedTuple):
     """The items' words and ids and, by guaranteed length, sorted fingerprints with positions."""
@@ -63,14 +69,20 @@ def _guarantees(items: Words, window: int) -> np.ndarray:
     return np.where(sizes >= window, window, (1 << np.frexp(sizes)[1].astype(np.int64)) // 2)
 
 
+def _winnow_items(items: Words, window: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Give each guarantee with the fingerprints, and their positions, of the items that have it."""
+    guarantees = _guarantees(items, window)
+    for guarantee in np.unique(guarantees[guarantees > 0]).tolist():
+        hashes, positions = winnow(items, guarantee)
+        own = guarantees[owners(items.bounds, positions)] == guarantee
+        yield guarantee, hashes[own], positions[own]
+
+
 def _index(items: pa.Table, window: int) -> Benchmark:
     items = items.group_by(["item_id", "text"]).aggregate([]).sort_by("item_id")
-    words = split_words(items["text"].combine_chunks(), SEPARATORS)
-    guarantees, fingerprints = _guarantees(words, window), {}
-    for guarantee in np.unique(guarantees[guarantees > 0]).tolist():
-        hashes, positions = winnow(words, guarantee)
-        own = np.flatnonzero(guarantees[owners(words.bounds, positions)] == guarantee)
-        order = own[np.argsort(hashes[own])]
+    words, fingerprints = split_words(items["text"].combine_chunks(), SEPARATORS), {}
+    for guarantee, hashes, positions in _winnow_items(words, window):
+        order = np.argsort(hashes)
         fingerprints[guarantee] = hashes[order], positions[order]
     return Benchmark(words, items["item_id"].combine_chunks(), fingerprints)
 
@@ -95,6 +107,18 @@ def _surroundings(words: Words, positions: np.ndarray, window: int) -> tuple[np.
     return text, words.hashes.take(around, mode="clip"), inside
 
 
+def _coverage(words: Words, starts: np.ndarray, ends: np.ndarray) -> dict[str, object]:
+    """Count and list by text the merged spans of words, each shifted by its text's number."""
+    offsets = words.bounds + np.arange(len(words.bounds))
+    span_bounds, own_offset = np.searchsorted(starts, offsets), offsets[owners(offsets, starts)]
+    spans = pa.StructArray.from_arrays([starts - own_offset, ends - own_offset], ["start", "end"])
+    return {
+        "n_words": np.diff(words.bounds),
+        "n_hit": np.diff(bounds_of(ends - starts)[span_bounds]),
+        "hit_spans": as_lists(span_bounds, spans),
+    }
+
+
 def _overlaps(texts: pa.Array, benchmark: Benchmark, window: int) -> dict[str, object]:
     """Extend every hit, and keep those that reach a whole window or a whole shorter item."""
     words, item_sizes = split_words(texts, SEPARATORS), np.diff(benchmark.words.bounds)
@@ -112,48 +136,110 @@ def _overlaps(texts: pa.Array, benchmark: Benchmark, window: int) -> dict[str, o
             np.append(ends, (ours + doc + forth)[whole]),
         )
         pairs = np.union1d(pairs, (doc << 32 | item)[whole])
-    numbers = np.arange(len(words.bounds))
-    offsets = words.bounds + numbers
-    span_bounds, own_offset = np.searchsorted(starts, offsets), offsets[owners(offsets, starts)]
-    spans = pa.StructArray.from_arrays([starts - own_offset, ends - own_offset], ["start", "end"])
-    item_ids = benchmark.ids.take(pairs & (2**32 - 1))
-    return {
-        "n_words": np.diff(words.bounds),
-        "n_hit": np.diff(bounds_of(ends - starts)[span_bounds]),
-        "hit_spans": as_lists(span_bounds, spans),
-        "item_ids": as_lists(np.searchsorted(pairs >> 32, numbers), item_ids),
-    }
+    id_bounds = np.searchsorted(pairs >> 32, np.arange(len(words.bounds)))
+    item_ids = as_lists(id_bounds, benchmark.ids.take(pairs & (2**32 - 1)))
+    return _coverage(words, starts, ends) | {"item_ids": item_ids}
 
 
-def _fingerprinted(rows: DataFrame, window: int, guarantees: list[int] | None = None) -> DataFrame:
-    """Add each text's fingerprints at all given ``guarantees``, or else at its own one."""
+def _entries(rows: DataFrame, find: Callable[..., Entries], *names: str) -> DataFrame:
+    """List under the first column, as ``key``, what ``find`` makes of the words and the rest."""
 
-    def fingerprint(texts: pa.Array) -> dict[str, object]:
-        words = split_words(texts, SEPARATORS)
-        own, found = _guarantees(words, window), [np.zeros((2, 0), np.int64)]
-        for guarantee in np.unique(own[own > 0]).tolist() if guarantees is None else guarantees:
-            hashes, positions = winnow(words, guarantee)
-            entries = np.stack([owners(words.bounds, positions), hashes.view(np.int64)])
-            found.append(entries if guarantees else entries[:, own[entries[0]] == guarantee])
-        text, hashes = np.concatenate(found, axis=1)
-        bounds = bounds_of(np.bincount(text, minlength=len(texts)))
-        return {"guarantee": own, "fingerprint": as_lists(bounds, hashes[np.argsort(text)])}
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch["text"]):
+                keys, texts, *others = batch[part].columns
+                for text, *numbers in find(split_words(texts, SEPARATORS), *others):
+                    signed = (column.view(np.int64) for column in numbers)
+                    yield pa.record_batch([keys.take(text), *signed], ["key", *names])
 
-    listed = annotate(rows, fingerprint, "guarantee long, fingerprint array<long>", F.col("text"))
-    return listed.withColumn("fingerprint", F.explode("fingerprint")).drop("text")
+    columns = ", ".join(f"{name} long" for name in names)
+    return rows.mapInArrow(list_entries, f"key {rows.dtypes[0][1]}, {columns}")
 
 
-def _with_candidates(docs: DataFrame, items: DataFrame, window: int, name: str) -> DataFrame:
-    """Add, by shuffling fingerprints, the items with which each document shares one."""
-    digest, key = F.xxhash64("text"), unused_name(docs, "digest")
-    items = items.withColumn("item", digest)
-    theirs = checkpoint(_fingerprinted(items.select("item", "text"), window))
+def _unnested(lists: pa.Array) -> list[np.ndarray]:
+    """Give the row of every struct in a column of lists, and then each of its fields."""
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
+    return [rows, *(field.to_numpy() for field in lists.flatten().flatten())]
+
+
+def _windows(words: Words, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Give the text, start, end and hash of those of the windows that lie inside one text."""
+    starts = np.intersect1d(starts, np.flatnonzero(words.remaining() >= length))
+    text = owners(words.bounds, starts)
+    within = starts - words.bounds[text]
+    return text, within, within + length, hash_runs(words.hashes, length)[starts]
+
+
+def _item_windows(items: Words, window: int) -> Entries:
+    sizes = np.diff(items.bounds)
+    lengths = np.repeat(np.minimum(sizes, window), sizes)
+    for length in np.unique(lengths).tolist():
+        yield _windows(items, np.flatnonzero(lengths == length), length)
+
+
+def _windows_around(words: Words, hits: pa.Array) -> Entries:
+    text, positions, lengths = _unnested(hits)
+    for length in np.unique(lengths).tolist():
+        own = (words.bounds[text] + positions)[lengths == length]
+        yield _windows(words, own[:, None] - np.arange(length), length)
+
+
+def _shuffled_hits(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """List by ``key`` where texts have a fingerprint of the items, and how long a window is due.
+
+    Items that share a fingerprint count once for each length of window, however many they are.
+    """
+
+    def of_items(words: Words) -> Entries:
+        for guarantee, hashes, positions in _winnow_items(words, window):
+            item = owners(words.bounds, positions)
+            length = np.minimum(np.diff(words.bounds)[item], window)
+            yield item, hashes, np.full_like(item, guarantee), length
+
+    def of_texts(words: Words) -> Entries:
+        for guarantee in guarantees:
+            hashes, positions = winnow(words, guarantee)
+            text = owners(words.bounds, positions)
+            yield text, hashes, positions - words.bounds[text]
+
+    theirs = _entries(items, of_items, "fingerprint", "guarantee", "length").drop("key")
+    theirs = checkpoint(theirs.distinct())
     guarantees = theirs.agg(F.collect_set("guarantee")).first()[0]
-    ours = _fingerprinted(docs.select(digest.alias(key), "text"), window, guarantees).distinct()
-    pairs = join_exploded(ours, theirs, ["fingerprint"]).select(key, "item").distinct()
-    shared = F.collect_list(F.struct("item_id", "text")).alias(name)
-    candidates = lookup(pairs, items, ["item"], "inner").groupBy(key).agg(shared)
-    return lookup(docs.withColumn(key, digest), candidates, [key]).drop(key)
+    ours = _entries(texts, of_texts, "fingerprint", "position")
+    hits = lookup(ours, theirs.hint("merge"), ["fingerprint"], "inner").groupBy("key")
+    return checkpoint(hits.agg(F.collect_set(F.struct("position", "length")).alias("hits")))
+
+
+def _shuffled_overlaps(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Extend hits to the windows around them, and join those with the windows of the items.
+
+    A text thus meets an item only if they share a whole window, and not for a common phrase.
+    """
+
+    def cover(texts: pa.Array, spans: pa.Array) -> dict[str, object]:
+        words, (text, starts, ends) = split_words(texts, SEPARATORS), _unnested(spans)
+        offsets = words.bounds[text] + text
+        return _coverage(words, *merge_spans(starts + offsets, ends + offsets))
+
+    # Texts that share a short hash only try each other's hits in vain; results need a long one.
+    texts = docs.select(F.xxhash64("text").alias("key"), "text")
+    digest, fields = F.unhex(F.sha2("text", 256)), ("start", "end", "window")
+    hit = lookup(texts, _shuffled_hits(texts, items, window), ["key"], "inner")
+    ours = _entries(hit.withColumn("key", digest), _windows_around, *fields)
+    theirs = _entries(items, partial(_item_windows, window=window), *fields)
+    theirs = checkpoint(theirs.selectExpr("window", "key AS item_id").distinct())
+    known = theirs.select("window").distinct()
+    shared = checkpoint(lookup(ours, known, ["window"], "left_semi").distinct())
+    spans, ids = F.collect_set(F.struct("start", "end")), F.collect_set(F.struct("item_id"))
+    key, found = unused_name(docs, "digest"), unused_name(docs, "found")
+    per_text = (
+        lookup(shared, theirs, ["window"], "inner")
+        .groupBy(F.col("key").alias(key))
+        .agg(F.struct(spans.alias("spans"), F.array_sort(ids.item_id).alias("ids")).alias(found))
+    )
+    joined = lookup(docs.withColumn(key, digest), checkpoint(per_text), [key])
+    covered = annotate(joined, cover, COVERAGE_COLUMNS, F.col("text"), F.col(found).spans)
+    return covered.withColumn("item_ids", F.coalesce(F.col(found).ids, F.array())).drop(key, found)
 
 
 def with_contamination(
@@ -177,23 +263,13 @@ def with_contamination(
     A benchmark of up to ``max_shipped_bytes`` is indexed once and sent to the tasks, so nothing is
     shuffled. A larger one is joined by a shuffle of fingerprints, with the same result.
     """
-    items, text = benchmark.select("item_id", "text"), F.col("text")
-    columns = (
-        "n_words long, n_hit long, hit_spans array<struct<start long, end long>>, "
-        f"item_ids array<{dict(items.dtypes)['item_id']}>"
-    )
+    items = benchmark.select("item_id", "text")
     if total(items, F.octet_length(F.concat_ws(" ", *items.columns)) + 1) <= max_shipped_bytes:
         search = partial(_overlaps, benchmark=_index(items.toArrow(), window), window=window)
-        found = annotate(docs, search, columns, text)
+        columns = f"{COVERAGE_COLUMNS}, item_ids array<{dict(items.dtypes)['item_id']}>"
+        found = annotate(docs, search, columns, F.col("text"))
     else:
-
-        def search(texts: pa.Array, candidates: pa.Array) -> dict[str, object]:
-            own_items = pa.Table.from_struct_array(candidates.flatten())
-            return _overlaps(texts, _index(own_items, window), window)
-
-        name = unused_name(docs, "candidates")
-        paired = _with_candidates(docs, items, window, name)
-        found = annotate(paired, search, columns, text, F.col(name)).drop(name)
+        found = _shuffled_overlaps(docs, items, window)
     contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") * words_per_hit >= F.col("n_words"))
     listed_once = found.withColumn("item_ids", F.array_distinct("item_ids"))
     return listed_once.withColumn("contaminated", contaminated)

@@ -7,6 +7,7 @@ import pytest
 
 from epistats.llm import decontamination
 from epistats.llm.hashing import split_words
+from epistats.operators.joins import lookup
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, corpus, kept_own_columns, prose, records, table
 from tests.support import plan_of
@@ -50,6 +51,23 @@ def test_empty_tables_and_items_without_an_id(spark, shipped):
     assert records(search(spark, ["a word"], unnamed, shipped))[0]["item_ids"] == [None]
 
 
+def test_a_phrase_of_all_items_and_documents_does_not_pair_them(spark, monkeypatch):
+    random, joins = Random(3), []
+    phrase = prose(random, 12)
+    items = [(number, f"{phrase} item{number} {prose(random, 9)}") for number in range(300)]
+    texts = [f"{prose(random, 9)} {phrase} text{number}" for number in range(300)] + [items[7][1]]
+
+    def recorded(*arguments):
+        joins.append(lookup(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(decontamination, "lookup", recorded)
+    found = records(search(spark, texts, items, shipped=-1))
+    assert [row["item_ids"] for row in found] == [[]] * 300 + [[7]]
+    sizes = [joined.count() for joined in joins]
+    assert len(texts) / 2 < sizes[0] and max(sizes) < 10 * len(texts)
+
+
 def test_few_fingerprints_are_kept_and_a_small_benchmark_needs_no_shuffle(spark):
     words = split_words(pa.array([prose(Random(2), 8000)]), decontamination.SEPARATORS)
     assert len(decontamination.winnow(words, 13)[0]) == pytest.approx(2000, rel=0.1)
