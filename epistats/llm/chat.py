@@ -12,9 +12,12 @@ from itertools import chain, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epistats.llm.frames import bind
+from epistats.llm.frames import bind, checkpoint
+from epistats.operators.joins import lookup
+from epistats.operators.ranking import with_position
+from epistats.runtime import materialize_counted
 
-TURNS_PER_STRETCH = 1024
+TURNS_PER_PART = 1024
 
 
 @dataclass(frozen=True)
@@ -103,58 +106,97 @@ def _tidy(turns: DataFrame) -> DataFrame:
     return turns.select("conv_id", place, *filled)
 
 
-def check_order(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
-    """Run the template's machine over the roles of each conversation.
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each tidy turn's ``part``, from 0. Only conversations of several parts are sorted."""
+    if turns_per_part < 1:
+        raise ValueError(f"A part can't hold {turns_per_part} turns")
+    sizes = turns.groupBy("conv_id").count()
+    long, any_long = materialize_counted(sizes.where(F.col("count") > turns_per_part))
+    whole = turns.withColumn("part", F.lit(0).cast("long"))
+    if not any_long:
+        return whole
+    of_short = lookup(whole, long, ["conv_id"], "left_anti", match_nulls=True)
+    of_long = lookup(turns, long, ["conv_id"], "left_semi", match_nulls=True)
+    told_apart = checkpoint(of_long.withColumn("copy", F.monotonically_increasing_id()))
+    ordered = with_position(told_apart, told_apart.columns)
+    starts = checkpoint(ordered.groupBy("conv_id").agg(F.min("position").alias("start")))
+    placed = lookup(ordered, starts, ["conv_id"], match_nulls=True)
+    part = F.expr(f"(position - start) div {turns_per_part}")
+    return of_short.union(placed.select(*turns.columns, part))
+
+
+def _gathered(*columns: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*columns)))
 
-    Gives ``conv_id``, ``is_valid`` and ``first_misplaced``, the number from 0 of the first turn
-    whose role may not speak then. That is null for a conversation that merely ends too soon.
 
-    A long conversation is cut into stretches. Each is run from every state, wherever it lies, and
-    only those outcomes are chained.
+def _progress(state: Column, accepted: Column) -> Column:
+    return F.struct(state.alias("state"), accepted.cast("long").alias("accepted"))
+
+
+def _run(roles: Column, start: Column, template: Template) -> Column:
+    """Give the ``state`` that some roles lead to, and how many of them were ``accepted``.
+
+    States go by number. A misplaced role leads to one beyond the template's, which is never left.
     """
-    states, roles = list(template.transitions), list(template.roles)
+    states, known = list(template.transitions), list(template.roles)
     stuck = len(states)
     table = [
         states.index(options[role]) if role in options else stuck
         for options in [*template.transitions.values(), {}]
-        for role in [None, *roles]
+        for role in [None, *known]
     ]
 
-    def progress(state: Column, accepted: Column) -> Column:
-        return F.struct(state.alias("state"), accepted.cast("long").alias("accepted"))
+    def take_turn(so_far: Column, role: Column) -> Column:
+        number = F.array_position(F.lit(known), role).cast("int")
+        state = F.lit(table)[so_far.state * (len(known) + 1) + number]
+        return _progress(state, so_far.accepted + (state != stuck).cast("int"))
 
-    def take_turn(so_far: Column, turn: Column) -> Column:
-        state = F.lit(table)[so_far.state * (len(roles) + 1) + turn.number]
-        return progress(state, so_far.accepted + (state != stuck).cast("int"))
+    return F.aggregate(roles, _progress(start, F.lit(0)), take_turn)
 
-    def take_stretch(so_far: Column, stretch: Column) -> Column:
-        outcome = stretch.outcomes[so_far.state]
-        return progress(outcome.state, so_far.accepted + outcome.accepted)
 
-    def from_every_state(ordered: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(stuck)),
-            lambda state: F.aggregate(ordered, progress(state, F.lit(0)), take_turn),
-        )
+def _judged(end: Column, template: Template) -> list[Column]:
+    states = list(template.transitions)
+    return [
+        end.state.isin(sorted(map(states.index, template.accepting))).alias("is_valid"),
+        F.when(end.state == len(states), end.accepted).alias("first_misplaced"),
+    ]
 
-    number = F.array_position(F.lit(roles), F.col("role")).cast("int").alias("number")
-    stretch = F.struct("place.unnumbered", F.expr(f"place.turn div {TURNS_PER_STRETCH}"))
-    ordered = F.sort_array(F.collect_list(F.struct("place", "role", number)))
-    stretches = F.sort_array(F.collect_list(F.struct("stretch", "outcomes")))
-    ends = (
-        _tidy(turns)
-        .groupBy("conv_id", stretch.alias("stretch"))
-        .agg(bind(ordered, from_every_state).alias("outcomes"))
+
+def _check_parts(turns: DataFrame, template: Template) -> DataFrame:
+    """Run each part from every state, wherever it lies, and chain only those outcomes."""
+
+    def from_every_state(roles: Column) -> Column:
+        states = F.sequence(F.lit(0), F.lit(len(template.transitions)))
+        return F.transform(states, lambda state: _run(roles, state, template))
+
+    def take_part(so_far: Column, part: Column) -> Column:
+        outcome = part.outcomes[so_far.state]
+        return _progress(outcome.state, so_far.accepted + outcome.accepted)
+
+    end = F.aggregate(_gathered("part", "outcomes"), _progress(F.lit(0), F.lit(0)), take_part)
+    return (
+        turns.groupBy("conv_id", "part")
+        .agg(bind(_gathered("place", "role").role, from_every_state).alias("outcomes"))
         .groupBy("conv_id")
-        .agg(F.aggregate(stretches, progress(F.lit(0), F.lit(0)), take_stretch).alias("end"))
-    )
-    return ends.select(
-        "conv_id",
-        F.col("end.state").isin(sorted(map(states.index, template.accepting))).alias("is_valid"),
-        F.when(F.col("end.state") == stuck, F.col("end.accepted")).alias("first_misplaced"),
+        .agg(end.alias("end"))
+        .select("conv_id", *_judged(F.col("end"), template))
     )
 
 
+def check_order(
+    turns: DataFrame, template: Template = INSTRUCT, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Run the template's machine over the roles of each conversation.
+
+    Gives ``conv_id``, ``is_valid`` and ``first_misplaced``, the number from 0 of the first turn
+    whose role may not speak then. That is null for a conversation that merely ends too soon.
+
+    Texts aren't read, and no more than ``turns_per_part`` turns are gathered, whatever their
+    numbers are. That has no effect on the result.
+    """
+    return _check_parts(_in_parts(_tidy(turns).drop("text"), turns_per_part), template)
+
+
 def _segment(text: Column | str, loss: bool = False) -> Column:
     return F.struct(F.lit(text).alias("text"), F.lit(loss).alias("loss"))
 
@@ -175,20 +217,45 @@ def segments(role: Column, text: Column, template: Template = INSTRUCT) -> Colum
     return written
 
 
+def _written(turns: Column, begins: Column, template: Template) -> Column:
+    of_turns = F.transform(turns, lambda turn: segments(turn.role, turn.text, template))
+    beginning = F.array_repeat(_segment(template.beginning), begins.cast("int"))
+    return F.concat(beginning, F.flatten(of_turns)).alias("segments")
+
+
 def format_conversations(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
-    """Add each conversation's ``segments`` and their whole ``text`` to :func:`check_order`.
+    """Give each conversation's ``segments`` and whole ``text``, judged as by :func:`check_order`.
 
     A conversation in a wrong order is written like any other, for the caller to keep or drop. Each
-    becomes one row; for one too long for that, apply :func:`segments` turn by turn.
+    becomes one row, in one shuffle; if any may be too long for that, use :func:`format_in_parts`.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("place", "role", "text")))
-    of_turns = F.transform(ordered, lambda turn: segments(turn.role, turn.text, template))
-    whole = F.concat(F.array(_segment(template.beginning)), F.flatten(of_turns))
-    # Wrapped, a null id matches itself, and the join reuses the shuffle that gathered the texts.
-    key = F.struct("conv_id").alias("key")
-    written = _tidy(turns).groupBy(key).agg(whole.alias("segments"))
-    checked = check_order(turns, template).select(key, "*").join(written, "key").drop("key")
-    return checked.withColumn("text", F.array_join("segments.text", ""))
+    written = _written(F.col("turns"), F.lit(True), template)
+    return (
+        _tidy(turns)
+        .groupBy("conv_id")
+        .agg(_gathered("place", "role", "text").alias("turns"))
+        .withColumn("end", _run(F.col("turns.role"), F.lit(0), template))
+        .select("conv_id", *_judged(F.col("end"), template), written)
+        .withColumn("text", F.array_join("segments.text", ""))
+    )
+
+
+def format_in_parts(
+    turns: DataFrame, template: Template = INSTRUCT, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Format conversations of any length, with one row for each ``turns_per_part`` turns.
+
+    In the order of ``part``, from 0, the rows add up to that of :func:`format_conversations`, and
+    each bears the judgement of the whole conversation. No task gathers a conversation's texts.
+    """
+    parted = _in_parts(_tidy(turns), turns_per_part)
+    parts = parted.groupBy("conv_id", "part").agg(_gathered("place", "role", "text").alias("turns"))
+    return (
+        lookup(parts, _check_parts(parted, template), ["conv_id"], match_nulls=True)
+        .withColumn("segments", _written(F.col("turns"), F.col("part") == 0, template))
+        .withColumn("text", F.array_join("segments.text", ""))
+        .drop("turns")
+    )
 
 
 def learned_text(written: Column, template: Template = INSTRUCT) -> Column:

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import replace
+from functools import partial
 from itertools import product
 from random import Random
 
@@ -61,7 +62,11 @@ def test_any_text_and_role_read_back_unchanged_without_python(spark):
         assert row["learned"] == "".join(text for role, text in own if role == "assistant")
 
 
-def test_the_machine_judges_every_order_alike_across_stretches(spark):
+@pytest.mark.parametrize(
+    "judge",
+    [chat.check_order, partial(chat.check_order, turns_per_part=2), chat.format_conversations],
+)
+def test_the_machine_judges_every_order_alike_whole_and_in_parts(spark, judge):
     roles = [*INSTRUCT.roles, None]
     orders = [order for size in range(1, 5) for order in product(roles, repeat=size)]
     orders += [("user", "assistant") * 1500, ("user", "assistant") * 900 + ("system", "user")]
@@ -70,7 +75,7 @@ def test_the_machine_judges_every_order_alike_across_stretches(spark):
         for key, order in enumerate(orders)
         for number, role in enumerate(order)
     ]
-    found = records(chat.check_order(turns(spark, rows)), "conv_id")
+    found = records(judge(turns(spark, rows)), "conv_id")
     assert [(row["is_valid"], row["first_misplaced"]) for row in found] == list(map(walk, orders))
 
 
@@ -83,6 +88,23 @@ def test_ties_repeats_and_nulls_have_a_fixed_order(spark):
     assert records(chat.format_conversations(turns(spark, [])), "conv_id") == []
 
 
+def test_parts_are_bounded_and_add_up_to_the_whole_conversation(spark):
+    rows = [(1, number, ("user", "assistant")[number % 2], f"</s>{number}") for number in range(34)]
+    rows += [(None, None, "user", "again")] * 25 + [(2, 7, "user", str(n)) for n in range(20)]
+    rows += [(3, 0, "user", None), (3, 1, "assistant", "")]
+    parts = records(chat.format_in_parts(turns(spark, rows[::-1]), turns_per_part=10), "part")
+    sizes = {1: [10, 10, 10, 4], 2: [10, 10], 3: [2], None: [10, 10, 5]}
+    for whole in records(chat.format_conversations(turns(spark, rows)), "conv_id"):
+        own = [part for part in parts if part["conv_id"] == whole["conv_id"]]
+        assert [len(part["segments"]) // 3 for part in own] == sizes.pop(whole["conv_id"])
+        assert [segment for part in own for segment in part["segments"]] == whole["segments"]
+        assert "".join(part["text"] for part in own) == whole["text"]
+        for name in ("is_valid", "first_misplaced"):
+            assert {part[name] for part in own} == {whole[name]}
+    assert not sizes
+    assert records(chat.format_in_parts(turns(spark, [])), "part") == []
+
+
 @pytest.mark.parametrize(
     "change",
     [
