@@ -3,7 +3,7 @@
 Edges have the columns ``source`` and ``target`` and are given in both directions. A Spark job
 per hop would be slow on a map, whose paths are long. So in each pass the tasks solve blocks of a
 bounded number of edges completely, and shuffles carry the results between blocks. The outcome of
-every pass is written to shared storage.
+every pass is written to shared storage, and its working tables are then removed.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epistats.operators.ranking import with_position
-from epistats.runtime import materialize, materialize_counted, ship_with_tasks
+from epistats.runtime import materialize, materialize_counted, release, ship_with_tasks
 
 EDGES_PER_BLOCK = 50_000
 
@@ -87,7 +87,10 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
         merges.append(materialize(_merge_neighbours(edges, seed, blocks, edges_per_block)))
         if blocks <= 1:
             break
-        edges, remaining = materialize_counted(_contract(edges, merges[-1]))
+        contracted, remaining = materialize_counted(_contract(edges, merges[-1]))
+        release(edges)
+        edges = contracted
+    release(edges)
     components = merges.pop()
     for earlier in reversed(merges):
         followed = earlier.join(components.toDF("component", "later"), "component", "left")
@@ -146,9 +149,13 @@ def hops_from(
     frontier, improved = materialize_counted(origins.select("node", path))
     known = frontier
     while improved:
-        found = _walk(blocks, materialize(frontier.select("node", "path.*").join(index, "node")))
+        starts = materialize(frontier.select("node", "path.*").join(index, "node"))
+        found = _walk(blocks, starts)
         no_better = F.expr("node = known_node AND path >= known_path")
         better = found.join(known.toDF("known_node", "known_path"), no_better, "left_anti")
         frontier, improved = materialize_counted(better)
         known = known.union(frontier)
+        release(starts)
+    release(blocks)
+    release(index)
     return known.groupBy("node").agg(F.min("path").alias("path")).select("node", "path.*")

@@ -5,6 +5,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_materialized: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
+
 
 def session_builder(app_name: str = "epistats") -> SparkSession.Builder:
     """Start a session builder with the recommended settings; results don't depend on them."""
@@ -50,14 +53,18 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a folder that every executor can reach and that lasts as long as the application."""
+def _shared_folder(spark: SparkSession, label: str) -> files.TemporaryFolder:
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return files.make_temporary_folder(spark, shared, f"epistats-{label}")
+    return files.TemporaryFolder(spark, shared, f"epistats-{label}")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a folder that every executor can reach and that lasts as long as the application."""
+    return _shared_folder(spark, label).path
 
 
 def materialize(rows: DataFrame, folder_column: str | None = None) -> DataFrame:
@@ -66,10 +73,21 @@ def materialize(rows: DataFrame, folder_column: str | None = None) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and later joins are
     planned from the true size of the rows. Each value of ``folder_column`` gets its own folder.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    folder = _shared_folder(rows.sparkSession, "step")
+    path = f"{folder.path}/rows"
     rows.write.parquet(path, partitionBy=folder_column)
-    return spark.read.schema(rows.schema).parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _materialized[written] = folder
+    return written
+
+
+def release(rows: DataFrame) -> None:
+    """Free the scratch space of materialized rows that nothing will read again.
+
+    Only the very DataFrame that :func:`materialize` returned counts; any other is left alone.
+    """
+    if folder := _materialized.pop(rows, None):
+        folder.remove()
 
 
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:

@@ -3,6 +3,7 @@
 import pytest
 
 from epistats import runtime
+from epistats.operators import graph
 from epistats.sinks import database
 from tests.support import tuples
 
@@ -27,6 +28,26 @@ def test_steps_are_written_to_the_shared_folder(spark, monkeypatch, tmp_path):
     assert all(str(tmp_path) in file for file in rows.inputFiles())
 
 
+def test_only_a_materialized_step_itself_is_released(spark, monkeypatch, tmp_path):
+    pretend(spark, monkeypatch, "yarn", str(tmp_path))
+    rows = runtime.materialize(spark.range(1))
+    for other in (rows.select("id"), spark.read.parquet(*rows.inputFiles())):
+        runtime.release(other)
+    assert tuples(rows) == [(0,)]
+    for _ in range(2):
+        runtime.release(rows)
+        assert list(tmp_path.iterdir()) == []
+
+
+def test_graph_passes_leave_only_what_their_result_reads(spark, monkeypatch, tmp_path):
+    pretend(spark, monkeypatch, "yarn", str(tmp_path))
+    path = spark.range(60).selectExpr("id AS source", "id + 1 AS target")
+    found = graph.connected_components(path.union(path.select("target", "source")), 20)
+    assert len({component for _, component in tuples(found)}) == 1
+    read = " ".join(found.inputFiles())
+    assert all(folder.name in read for folder in tmp_path.iterdir())
+
+
 def test_a_local_session_needs_no_shared_folder(spark, monkeypatch):
     pretend(spark, monkeypatch, "local[2]", None)
     assert tuples(runtime.materialize(spark.range(1))) == [(0,)]
