@@ -11,6 +11,7 @@ from epistats.llm import decontamination, jaccard_join, packing, personal_data,
 from epistats.llm.corpus import read_table, training_labels
 from epistats.llm.frames import checkpoint
 from epistats.llm.tokens import read_tokenizer
+from epistats.runtime import release
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
@@ -64,8 +65,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on the corpus's documents, each writing Parquet for the next to read."""
+    """Run all stages on the corpus's documents, each writing Parquet for the next to read.
+
+    A stage's table is removed once the next is written, so at most two of them exist at a time.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
+        written = checkpoint(stage(spark, docs, sf_dir))
+        release(docs)
+        docs = written
     return docs
