@@ -1,5 +1,7 @@
 """From daily reports per location to figures per country."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from epistats.operators.keys import lowest_per_key
 from epistats.schemas import DOSES, UNKNOWN_CODE, VACCINATION_MEASURES
 
 COUNTRY_DAY = ("date", "prefix")
+LOCATION_DAY = ("location_key", "date")
 LATE_AFTER_DAYS = 14
 
 
@@ -77,27 +80,55 @@ def national_reports(reports: DataFrame, iso_codes: DataFrame, *totals: Column)
     return national.join(codes, "location_key")
 
 
+def _reported_doses(reports: DataFrame) -> DataFrame:
+    usable = reports.where(is_placed() & F.col(DOSES).isNotNull())
+    return usable.select(*LOCATION_DAY, F.col(DOSES).alias("doses"))
+
+
 def daily_doses(reports: DataFrame) -> DataFrame:
     """Sum ``doses`` per location and day, which also shrinks a hot location to one row a day."""
-    usable = reports.where(is_placed() & F.col(DOSES).isNotNull())
-    return usable.groupBy("location_key", "date").agg(F.sum(DOSES).alias("doses"))
+    return _reported_doses(reports).groupBy(*LOCATION_DAY).agg(F.sum("doses").alias("doses"))
+
+
+def daily_doses_by_country(reports: DataFrame, reports_per_task: int) -> DataFrame:
+    """Give :func:`daily_doses` with the ``prefix``, in tasks that hold whole days of a country.
+
+    Nearly every report is a group of its own, so a task's memory follows its number of rows. That
+    number is therefore set from a count, not left to file splits and compressed shuffle sizes.
+    A hot location is summed per split before its rows meet.
+    """
+    cores = reports.sparkSession.sparkContext.defaultParallelism
+    tasks, doses = max(ceil(reports.count() / reports_per_task), cores), F.sum("doses")
+    return (
+        _reported_doses(reports)
+        .withColumn("split", F.spark_partition_id())
+        .repartition(tasks, *LOCATION_DAY, "split")
+        .groupBy(*LOCATION_DAY, "split")
+        .agg(doses.alias("doses"))
+        .withColumn("prefix", locations.prefix("location_key"))
+        .repartition(tasks, *COUNTRY_DAY)
+        .groupBy("prefix", *LOCATION_DAY)
+        .agg(doses.alias("doses"))
+    )
 
 
 def beside_children(daily: DataFrame) -> DataFrame:
     """Put each location's ``own_doses`` beside the ``child_doses`` of its direct ``children``.
 
     Either may be null. Every row counts once for itself and once for its parent, so one
-    aggregation does the work of a self-join.
+    aggregation does the work of a self-join. Both have the same ``prefix``, so the rows of
+    :func:`daily_doses_by_country` aren't shuffled again.
     """
     key, is_own = F.col("location_key"), F.col("level") == 0
     counted_for = F.posexplode(F.array(key, locations.parent(key))).alias("level", "location_key")
     return (
-        daily.select("date", "doses", counted_for)
+        daily.select(*COUNTRY_DAY, "doses", counted_for)
         .where(key.isNotNull())
-        .groupBy("location_key", "date")
+        .groupBy("prefix", *LOCATION_DAY)
         .agg(
             F.sum(F.when(is_own, F.col("doses"))).alias("own_doses"),
             F.sum(F.when(~is_own, F.col("doses"))).alias("child_doses"),
             F.count_if(~is_own).alias("children"),
         )
+        .drop("prefix")
     )

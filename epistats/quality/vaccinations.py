@@ -10,7 +10,7 @@ from epistats.operators.joins import lookup
 from epistats.operators.ranking import exact_median
 from epistats.plans.vaccinations import (
     beside_children,
-    daily_doses,
+    daily_doses_by_country,
     delay_days,
     is_late,
     is_placed,
@@ -21,6 +21,7 @@ from epistats.schemas import DOSES, VACCINATION_MEASURES, VACCINATION_REPORT
 
 OUTLIER_FACTOR = 10.0
 MIN_REPORTS_PER_MONTH = 7
+REPORTS_PER_TASK = 2**19
 
 
 def feed_health(reports: DataFrame, iso_codes: DataFrame) -> DataFrame:
@@ -82,10 +83,14 @@ def outliers(
     return judged.where(doses > factor * F.col("median_doses")).drop("month")
 
 
-def hierarchy_mismatches(reports: DataFrame) -> DataFrame:
-    """List the days on which a location's doses aren't the sum of its direct subdivisions'."""
+def hierarchy_mismatches(reports: DataFrame, reports_per_task: int = REPORTS_PER_TASK) -> DataFrame:
+    """List the days on which a location's doses aren't the sum of its direct subdivisions'.
+
+    ``reports_per_task`` bounds the memory of a task and has no effect on the result.
+    """
+    daily = daily_doses_by_country(reports, reports_per_task)
     difference = F.col("own_doses") - F.col("child_doses")
-    compared = beside_children(daily_doses(reports)).withColumn("difference", difference)
+    compared = beside_children(daily).withColumn("difference", difference)
     return compared.where(F.col("difference") != 0)
 
 
