@@ -167,26 +167,31 @@ def _merged_repeats(excerpts: DataFrame, groups: int, length: int) -> DataFrame:
         return pa.table({"doc_id": group["doc_id"].take(row), "start": start, "end": end})
 
     grouped = excerpts.withColumn("group", dealt(groups, "home")).groupBy("group")
-    return grouped.applyInArrow(find_repeats, SPAN_COLUMNS)
+    return grouped.applyInArrow(find_repeats, SPAN_COLUMNS).withColumn("withdrawn", F.lit(False))
 
 
 def _fold_copies(excerpts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give the first of all excerpts with the same content, and the spans of the others."""
+    """Give the first of all excerpts with the same content, and spans that cover the others.
+
+    Every excerpt gives its span, and each first one gives it once more as ``withdrawn``. The two
+    cancel out in their document, so the many copies needn't be matched against the few firsts.
+    """
     first = F.min(F.struct(*PIECE)).alias("first")
     firsts = checkpoint(excerpts.groupBy("content").agg(first).select("first.*", "content"))
-    spans = excerpts.select(*PIECE, (F.col("offset") + F.length("content")).alias("end"))
-    copies = spans.join(firsts.select(*PIECE), list(PIECE), "left_anti")
-    return firsts, copies.withColumnRenamed("offset", "start")
+    span = ("doc_id", "offset AS start", "offset + length(content) AS end")
+    spans = excerpts.selectExpr(*span, "false AS withdrawn")
+    return firsts, spans.union(firsts.selectExpr(*span, "true AS withdrawn"))
 
 
 def _repeated_spans(docs: DataFrame, length: int, max_occurrences: int) -> DataFrame:
-    """List byte spans, possibly overlapping, that together cover just the repeated windows."""
+    """List byte spans that, less the ``withdrawn`` ones, cover just the repeated windows."""
     pieces = docs.select(
         F.col("doc_id").cast("long"),
         F.lit(0).alias("offset"),
         F.col("text").cast("binary").alias("content"),
     ).dropna()
-    found = [docs.sparkSession.range(0).selectExpr("id AS doc_id", "id AS start", "id AS end")]
+    nothing = docs.sparkSession.range(0)
+    found = [nothing.selectExpr("id AS doc_id", "id AS start", "id AS end", "false AS withdrawn")]
     stride = max((length - SEED_BYTES + 1) // 2, 1)
     while True:
         seen, has_home = Observation(), F.col("home").isNotNull()
@@ -208,11 +213,18 @@ def _repeated_spans(docs: DataFrame, length: int, max_occurrences: int) -> DataF
         stride = max(stride // STRIDE_DIVISOR, 1)
 
 
+def _covered(spans: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge a document's spans, of which each withdrawn one cancels an equal one."""
+    start, end, withdrawn = (field.to_numpy(zero_copy_only=False) for field in spans.flatten())
+    # A span and its reverse close wherever they open, which leaves only two empty spans.
+    starts, ends = merge_spans(np.where(withdrawn, end, start), np.where(withdrawn, start, end))
+    return starts[starts < ends], ends[starts < ends]
+
+
 def _cut_out(contents: pa.Array, spans: pa.Array) -> dict[str, list]:
     removed, kept = [[] for _ in contents], [None] * len(contents)
     for row in np.flatnonzero(spans.is_valid()):
-        edges = (spans[row].values.field(name).to_numpy() for name in ("start", "end"))
-        starts, ends = (edge.tolist() for edge in merge_spans(*edges))
+        starts, ends = (edge.tolist() for edge in _covered(spans[row].values))
         content = contents[row].as_py()
         removed[row] = list(zip(starts, ends))
         kept[row] = b"".join(content[a:b] for a, b in zip([0, *ends], [*starts, None]))
@@ -237,7 +249,8 @@ def remove_repeats(
     """
     docs = one_per_id(docs.drop("removed", "kept"))
     spans = _repeated_spans(docs, min_length, max_occurrences)
-    per_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("removed"))
+    span = F.struct("start", "end", "withdrawn")
+    per_doc = spans.groupBy("doc_id").agg(F.collect_list(span).alias("removed"))
     content, removed = F.coalesce("text", F.lit("")).cast("binary"), F.col("removed")
     cut = annotate(
         docs.join(checkpoint(per_doc), "doc_id", "left"),

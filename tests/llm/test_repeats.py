@@ -5,6 +5,7 @@ from os.path import commonprefix
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from epistats.llm import bwt, repeats
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, corpus, kept_own_columns, prose, records, table
+from tests.support import plan_of
 
 STRINGS = st.lists(st.text("ab\0", max_size=25).map(str.encode), min_size=1, max_size=6)
 
@@ -66,3 +68,26 @@ def test_ids_decide_the_order_and_rows_without_one_stand_apart(spark):
     found = records(repeats.remove_repeats(table(spark, rows)))
     assert [row["kept"].decode() for row in found] == [text, "", text]
     assert records(repeats.remove_repeats(corpus(spark, []))) == []
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(1, 8), st.booleans()), min_size=1))
+def test_a_withdrawn_span_cancels_its_equal_and_no_other(drawn):
+    spans = [(start, start + size, False) for start, size, _ in drawn]
+    spans += [(start, start + size, True) for start, size, withdrawn in drawn if withdrawn]
+    covered = np.zeros(40, dtype=bool)
+    for start, size, withdrawn in drawn:
+        covered[start : start + size] |= not withdrawn
+    kind = pa.struct({"start": pa.int64(), "end": pa.int64(), "withdrawn": pa.bool_()})
+    edges = np.column_stack(repeats._covered(pa.array(spans, kind))).ravel()
+    assert edges.tolist() == np.flatnonzero(np.diff(covered, prepend=False)).tolist()
+
+
+def test_many_copies_are_folded_without_a_join(spark):
+    excerpts = spark.range(500).selectExpr("id AS doc_id", "3 AS offset", "X'6162' AS content")
+    firsts, spans = repeats._fold_copies(excerpts)
+    assert "Join" not in plan_of(spans)
+    assert records(firsts) == [{"doc_id": 0, "offset": 3, "content": b"ab"}]
+    given, withdrawn = (spans.where(x).drop("withdrawn") for x in ("NOT withdrawn", "withdrawn"))
+    copies = [{"doc_id": doc_id, "start": 3, "end": 5} for doc_id in range(1, 500)]
+    assert records(given.exceptAll(withdrawn)) == copies
