@@ -36,6 +36,9 @@ MASKS_PER_REWRITE = 2**21
 REWRITES_AT_ONCE = 8
 MASK = ["_file", "_mask"]
 
+# Spark judges a batch by its files, in which millions of keys can look small enough to broadcast.
+MAX_BROADCAST_KEYS = 2**18
+
 
 class LoadMismatch(RuntimeError):
     """What was read back from a write isn't what should have been written."""
@@ -148,10 +151,11 @@ class Table:
         Columns that only one side has are null on the other. Only files that lose a row are
         written again.
         """
-        current, (written, _) = self.version(), self._write(batch)
+        current, (written, sent) = self.version(), self._write(batch)
         keys = self._scan(written).select(*key)
+        wanted = keys.hint("merge") if sent > MAX_BROADCAST_KEYS else keys
         _, masks = concurrently(
-            self.spark, lambda: require_key(keys, key), lambda: self._masks_of(current, keys)
+            self.spark, lambda: require_key(keys, key), lambda: self._masks_of(current, wanted)
         )
         return self._commit(self._gathered(self._without(current, masks).adding(written)))
 
@@ -257,6 +261,17 @@ class Table:
         return self
 
 
+class JoinedTable(Table):
+    """A table of joined rows, stored in the order in which the joins leave them.
+
+    A large join leaves the rows of a key together, so the columns that it added repeat in runs,
+    which Parquet writes, stores and reads cheaply. A sort by date would scatter those runs.
+    """
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
 class SideTable(Table):
     """A table of the few rows filtered from a large input, gathered so as to avoid tiny files."""
 

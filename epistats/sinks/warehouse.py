@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epistats import files, schemas
 from epistats.runtime import scratch_folder
-from epistats.sinks.table import DatedTable, SideTable, Table
+from epistats.sinks.table import DatedTable, JoinedTable, SideTable, Table
 
 
 def quoted(*parts: str) -> str:
@@ -51,7 +51,7 @@ class Warehouse:
     @property
     def global_table(self) -> Table:
         """The wide table. The view follows each of its changes."""
-        return Table(self.spark, f"{self.root}/global_table", self._point_view_at)
+        return JoinedTable(self.spark, f"{self.root}/global_table", self._point_view_at)
 
     @property
     def withdrawn_days(self) -> Table:
